@@ -79,15 +79,21 @@ def struct_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def column_names(ddl: str) -> list[str]:
-    """Column names of a DDL column list, without needing a Spark session."""
-    names, depth, start = [], 0, 0
+def _split_ddl(ddl: str) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs of a DDL column list, without a Spark session."""
+    out, depth, start = [], 0, 0
     for i, ch in enumerate(ddl + ","):
         if ch in "<(":
             depth += 1
         elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
-            names.append(ddl[start:i].split()[0])
+            name, typ = ddl[start:i].strip().split(" ", 1)
+            out.append((name.strip("`"), typ.strip()))
             start = i + 1
-    return names
+    return out
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a DDL column list."""
+    return [name for name, _ in _split_ddl(ddl)]
