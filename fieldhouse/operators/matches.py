@@ -381,3 +381,25 @@ def team_score_stats(raw: DataFrame) -> DataFrame:
             F.avg("conceded").alias("avg_conceded"),
         )
     )
+
+
+def approx_teams_per_event(raw: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct teams and exact parsed rows per year and event.
+
+    Teams are counted with mergeable HyperLogLog sketches (``2**lg_k``
+    registers, about 1.6% relative error at the default); small counts are
+    held exactly by the sketch's list and set modes.  Sketches fold
+    map-side, so a championship event with a large share of the rows costs
+    no more shuffle than any other.
+    """
+    parsed = parse_match_keys(raw)
+    rows = parsed.groupBy("year", "event").agg(F.count(F.lit(1)).alias("rows"))
+    teams = (
+        slot_rows(parsed, keep=("year", "event"))
+        .where(F.col("team").isNotNull())
+        .groupBy("year", "event")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("team", lg_k)).alias("teams"))
+    )
+    return rows.join(teams, ["year", "event"], "left").select(
+        "year", "event", F.coalesce(F.col("teams"), F.lit(0)).cast("long").alias("teams"), "rows"
+    )
