@@ -23,11 +23,18 @@ from pyspark.sql import functions as F
 
 from fieldhouse.schemas import AIRPORTS, FARES, RAW_EVENTS, RAW_MATCHES, RAW_TEAMS, ROUTES, _split_ddl
 
+# An unquoted empty field is NULL and a quoted one ("") an empty string.
+# The reader maps unquoted empty fields to ``nullValue`` and quoted ones to
+# ``emptyValue``; a marker that never occurs in text keeps the two apart.
+_NULL_MARKER = "\u0000"
+
 _KEEP_TEXT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "mode": "FAILFAST",
     "escape": '"',
+    "nullValue": _NULL_MARKER,
+    "emptyValue": "",
 }
 
 
