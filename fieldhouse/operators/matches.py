@@ -403,3 +403,22 @@ def approx_teams_per_event(raw: DataFrame, lg_k: int = 12) -> DataFrame:
     return rows.join(teams, ["year", "event"], "left").select(
         "year", "event", F.coalesce(F.col("teams"), F.lit(0)).cast("long").alias("teams"), "rows"
     )
+
+
+def team_components(raw: DataFrame) -> DataFrame:
+    """Teams grouped into components linked by playing in one match row.
+
+    Each row links its distinct teams to the row's smallest team, which
+    keeps the edge list linear in the rows; the component label is the
+    smallest team string of the component.
+    """
+    from fieldhouse.operators.graph import connected_components
+
+    teams = F.array_distinct(F.filter(F.array(*SLOTS), lambda x: x.isNotNull()))
+    per_row = parse_match_keys(raw).select(teams.alias("t")).where(F.size("t") > 0)
+    hub = F.array_min("t")
+    edges = per_row.select(hub.alias("u"), F.explode("t").alias("v")).where(F.col("u") != F.col("v")).distinct()
+    nodes = per_row.select(F.explode("t").alias("node")).distinct()
+    labels = connected_components(edges, nodes)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("team"), "component", "size")
