@@ -129,7 +129,13 @@ def read_inferred(spark: SparkSession, path: str, overrides: dict[str, str] | No
     ``overrides`` maps column names to the types to use instead; the file
     is then read again with those columns fixed and the rest inferred.
     """
-    base = spark.read.options(**_KEEP_TEXT).option("header", True).option("multiLine", True)
+    base = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     inferred = base.option("inferSchema", True).csv(path)
     if not overrides:
         return inferred
