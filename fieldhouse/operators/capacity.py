@@ -8,7 +8,7 @@ over capacity?
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.dimensions import eligible_events, point
@@ -125,3 +125,115 @@ def top_venues(venues: DataFrame, k: int = 50) -> DataFrame:
     return venues.orderBy(
         F.desc("nearby_teams"), F.asc("code"), F.asc("week"), F.asc("name"), F.asc_nulls_first("capacity")
     ).limit(k)
+
+
+def _venues(events: DataFrame) -> DataFrame:
+    """Located eligible event rows pooled into venue-and-date groups, each
+    named by its smallest code and start date, with summed capacity."""
+    return (
+        events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy("lat", "lon", "date_start")
+        .agg(
+            F.min("event_code").alias("code"),
+            F.sum(F.col("capacity_total").cast("long")).alias("cap"),
+        )
+        .select(
+            F.concat_ws("|", "code", F.col("date_start").cast("string")).alias("venue"),
+            "code",
+            F.col("lat").alias("vlat"),
+            F.col("lon").alias("vlon"),
+            "cap",
+        )
+    )
+
+
+def balanced_assignment(
+    teams: DataFrame,
+    events: DataFrame,
+    country: str = "US",
+    season: int = 2017,
+    strict: bool = False,
+) -> DataFrame:
+    """Send each team to its nearest venue, then move teams off venues that
+    are over capacity until none is.
+
+    A deferred-acceptance loop, one round per step: every over-capacity
+    venue keeps the teams nearest to it (ties by team) up to its capacity
+    and turns the rest away; each turned-away team then asks the nearest
+    venue with room that has not turned it away before.  A venue may be
+    asked by more teams than it has room for; the next round settles that
+    by distance again, so a nearer team can displace a farther one.  Every
+    round records at least one refusal, so the loop ends; a team that no
+    venue with room will take is left unplaced (NULL).  Venues of unknown
+    capacity keep their teams and take no one else.
+
+    The per-venue cut uses ``row_number() <= K`` with a literal ``K`` (the
+    largest capacity), which Spark trims per partition before the shuffle,
+    so a popular venue never gathers all of its teams in one task.  State
+    is checkpointed every round.
+    """
+    from fieldhouse import runtime
+    from fieldhouse.functions.geo import planar_distance
+    from fieldhouse.operators.nearest import pair_table
+
+    us = country_teams(teams, country).select(
+        F.concat_ws("", F.lit("frc"), F.col("team_number_yearly")).alias("teamid"),
+        "fk_program_seasons",
+        "lat",
+        "lon",
+    ).withColumn("tkey", F.concat_ws("|", "teamid", "fk_program_seasons"))
+    venues = runtime.cut_lineage(_venues(eligible_events(events, country, season, strict)))
+    cands = venues.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
+    first = nearest_neighbours(us, cands, PLANAR).select("lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist"))
+    start = us.join(first, ["lat", "lon"], "left")
+    base = runtime.cut_lineage(start.select("tkey", "teamid", "fk_program_seasons", "lat", "lon", F.col("venue").alias("first_venue")))
+    assign = runtime.cut_lineage(start.where(F.col("venue").isNotNull()).select("tkey", "lat", "lon", "venue", "dist"))
+    refused = None
+    caps = venues.select("venue", "cap")
+    while True:
+        load = assign.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
+        over = load.join(caps, "venue").where(F.col("cap").isNotNull() & (F.col("n") > F.col("cap")))
+        over = runtime.cut_lineage(over)
+        if over.isEmpty():
+            break
+        k = int(over.agg(F.max("cap")).first()[0])
+        crowded = assign.join(over.select("venue", "cap"), "venue")
+        w = Window.partitionBy("venue").orderBy("dist", "tkey")
+        kept = crowded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k).where(F.col("rn") <= F.col("cap"))
+        turned = runtime.cut_lineage(
+            crowded.join(kept.select("tkey"), "tkey", "left_anti").select("tkey", "lat", "lon", "venue")
+        )
+        new_refusals = turned.select("tkey", "venue")
+        refused = runtime.cut_lineage(new_refusals if refused is None else refused.unionByName(new_refusals))
+        staying = assign.join(turned.select("tkey"), "tkey", "left_anti")
+        left = staying.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
+        room = (
+            caps.where(F.col("cap").isNotNull())
+            .join(left, "venue", "left")
+            .where(F.col("cap") - F.coalesce(F.col("n"), F.lit(0)) > 0)
+            .join(venues.select("venue", "vlat", "vlon"), "venue")
+        )
+        asks = (
+            pair_table(turned.select("tkey", "lat", "lon"), room.select(F.col("venue").alias("to"), "vlat", "vlon"))
+            .join(refused.select("tkey", F.col("venue").alias("to")), ["tkey", "to"], "left_anti")
+            .withColumn("d", planar_distance("lat", "lon", "vlat", "vlon"))
+            .groupBy("tkey", "lat", "lon")
+            .agg(F.min(F.struct("d", "to")).alias("b"))
+            .select("tkey", "lat", "lon", F.col("b.to").alias("venue"), F.col("b.d").alias("dist"))
+        )
+        assign = runtime.cut_lineage(staying.unionByName(asks))
+    named = venues.select("venue", "code")
+    return (
+        base.join(assign.select("tkey", "venue", "dist"), "tkey", "left")
+        .join(named.withColumnRenamed("venue", "first_venue").withColumnRenamed("code", "nearest_code"), "first_venue", "left")
+        .join(named, "venue", "left")
+        .select(
+            "teamid",
+            "fk_program_seasons",
+            "nearest_code",
+            F.col("code").alias("event_code"),
+            "venue",
+            (F.col("first_venue").isNotNull() & ~F.col("venue").eqNullSafe(F.col("first_venue"))).alias("moved"),
+            F.col("dist").alias("distance"),
+        )
+    )

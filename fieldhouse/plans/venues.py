@@ -209,3 +209,9 @@ VENUE_CAPACITY_SQL = _VENUES
 VENUE_CAPACITY_REPORT_SQL = f"""{_VENUES}
 ORDER BY nearby_teams DESC, code, week, name, capacity NULLS FIRST LIMIT 50
 """
+
+
+def capacity_balanced_assignment(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """US teams sent to their nearest venue, then moved off over-capacity
+    venues to the nearest venues with room until no venue is over."""
+    return C.balanced_assignment(_teams(spark, root), _events(spark, root), strict=strict)
