@@ -46,6 +46,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _both_ways(moved.unionByName(own))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest node, the
+    fixed point of the rounds: each node with a smaller neighbour has that
+    one neighbour only, and it has no smaller neighbour itself."""
+    deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("m"))
+    leaves = deg.where(F.col("m") < F.col("u"))
+    bad_leaf = leaves.where(F.col("n") > 1)
+    centres = deg.select(F.col("u").alias("m"), (F.col("m") < F.col("u")).alias("has_smaller"))
+    bad_centre = leaves.join(centres, "m").where(F.col("has_smaller"))
+    return bad_leaf.isEmpty() and bad_centre.isEmpty()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label each node of ``nodes`` (column ``node``) with the smallest node
     of its component in the undirected graph ``edges`` (columns ``u, v``).
@@ -53,11 +65,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Returns ``node, component``.  Isolated nodes are their own component.
     """
     e = runtime.cut_lineage(_both_ways(edges))
-    while True:
-        nxt = runtime.cut_lineage(_small_star(_large_star(e)))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            break
-        e = nxt
+    while not _is_star_forest(e):
+        e = runtime.cut_lineage(_small_star(_large_star(e)))
     # Converged: every component is a star around its smallest node.
     label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return nodes.join(label.withColumnRenamed("u", "node"), "node", "left").select(
