@@ -80,16 +80,20 @@ def nearest_neighbours(
     candidates: DataFrame,
     metric: str = PLANAR,
     broadcast_limit: int = runtime.BROADCAST_ROW_LIMIT,
+    candidates_small: bool | None = None,
 ) -> DataFrame:
     """Nearest candidate of every distinct located point.
 
     ``points`` has ``lat, lon``; ``candidates`` has ``key, clat, clon``.
     Returns ``lat, lon, key, distance, key_lat, key_lon``: one row per
     distinct point with both coordinates, provided any candidate is located.
+    ``candidates_small`` passes on a size check the caller already made.
     """
     pts = _located_points(points)
     cands = _located_candidates(candidates)
-    if runtime.row_count_at_most(cands, broadcast_limit):
+    if candidates_small is None:
+        candidates_small = runtime.row_count_at_most(cands, broadcast_limit)
+    if candidates_small:
         return _arg_min(pts.crossJoin(F.broadcast(cands)), metric)
     return _grid_nearest(pts, cands, metric)
 
@@ -176,15 +180,21 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str) -> DataFrame:
 
 
 def pair_table(
-    left: DataFrame, right: DataFrame, broadcast_limit: int = runtime.BROADCAST_ROW_LIMIT
+    left: DataFrame,
+    right: DataFrame,
+    broadcast_limit: int = runtime.BROADCAST_ROW_LIMIT,
+    right_small: bool | None = None,
 ) -> DataFrame:
     """Every row of ``left`` with every row of ``right``.
 
     Used only where the result is defined as all pairs.  ``right`` should
     be the dimension side; it is broadcast when its row count is proven
     small, so the large side is never shuffled.  Without that bound Spark
-    falls back to its blocked Cartesian product.
+    falls back to its blocked Cartesian product.  ``right_small`` passes on
+    a size check the caller already made (for example on a superset).
     """
-    if runtime.row_count_at_most(right, broadcast_limit):
+    if right_small is None:
+        right_small = runtime.row_count_at_most(right, broadcast_limit)
+    if right_small:
         return left.crossJoin(F.broadcast(right))
     return left.crossJoin(right)

@@ -28,15 +28,9 @@ def _airport_candidates(airports: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def nearest_airport_by(
-    rows: DataFrame, key: str, airports: DataFrame, fares: DataFrame
-) -> DataFrame:
-    """Nearest served airport per distinct ``key`` over all of the key's
-    located rows.  Keys without a located row get NULL airport and miles.
-
-    Returns ``key, airport, geodistance, airport_lat, airport_lon``.
-    """
-    best = nearest_neighbours(rows, _airport_candidates(airports, fares), HAVERSINE)
+def _per_key(rows: DataFrame, key: str, best: DataFrame) -> DataFrame:
+    """Fold per-point nearest airports into one per distinct ``key``: the
+    closest over all of the key's located rows, ties by airport code."""
     per_key = (
         rows.select(key, "lat", "lon")
         .join(best, ["lat", "lon"])
@@ -53,6 +47,37 @@ def nearest_airport_by(
     )
 
 
+def nearest_airport_by(
+    rows: DataFrame, key: str, airports: DataFrame, fares: DataFrame
+) -> DataFrame:
+    """Nearest served airport per distinct ``key`` over all of the key's
+    located rows.  Keys without a located row get NULL airport and miles.
+
+    Returns ``key, airport, geodistance, airport_lat, airport_lon``.
+    """
+    return _per_key(rows, key, nearest_neighbours(rows, _airport_candidates(airports, fares), HAVERSINE))
+
+
+def nearest_airports(
+    teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame
+) -> tuple[DataFrame, DataFrame, bool]:
+    """Nearest served airports of team numbers and of competition event
+    codes, from one search.
+
+    The served airports are found once (one pass over the fares) and
+    stored; team and event locations are searched together; the per-point
+    answer is stored too, so the later joins reuse it instead of repeating
+    the search.  The third value says whether the served airports passed the
+    broadcast size check; any set of their codes is then small as well.
+    """
+    cands = runtime.cut_lineage(_airport_candidates(airports, fares))
+    small = runtime.row_count_at_most(cands, runtime.BROADCAST_ROW_LIMIT)
+    comp = competition_events(events)
+    points = teams.select("lat", "lon").unionByName(comp.select("lat", "lon"))
+    best = runtime.cut_lineage(nearest_neighbours(points, cands, HAVERSINE, candidates_small=small))
+    return _per_key(teams, "team_number_yearly", best), _per_key(comp, "event_code", best), small
+
+
 def nearest_team_airport(teams: DataFrame, airports: DataFrame, fares: DataFrame) -> DataFrame:
     """Nearest served airport per team number."""
     return nearest_airport_by(teams, "team_number_yearly", airports, fares)
@@ -70,7 +95,9 @@ def route_fares(fares: DataFrame) -> DataFrame:
     )
 
 
-def _airport_pair_fares(team_air: DataFrame, event_air: DataFrame, fares: DataFrame) -> DataFrame:
+def _airport_pair_fares(
+    team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Mean fare for every (team airport, event airport) pair in use.
 
     Fares are first cut to the origins and destinations in use (semi joins
@@ -87,7 +114,7 @@ def _airport_pair_fares(team_air: DataFrame, event_air: DataFrame, fares: DataFr
         .groupBy("origin", "dest")
         .agg(F.avg("mktfare").alias("avg_fare"))
     )
-    return pair_table(origins, dests).join(used, ["origin", "dest"], "left")
+    return pair_table(origins, dests, right_small=small).join(used, ["origin", "dest"], "left")
 
 
 def team_event_flight_costs(
@@ -95,9 +122,8 @@ def team_event_flight_costs(
 ) -> DataFrame:
     """Mean fare for every team number and competition event code that both
     have a nearest served airport; NULL where the route has no fare."""
-    team_air = runtime_keep(nearest_team_airport(teams, airports, fares))
-    event_air = runtime_keep(nearest_event_airport(events, airports, fares))
-    pairs = _airport_pair_fares(team_air, event_air, fares)
+    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
+    pairs = _airport_pair_fares(team_air, event_air, fares, small)
     t = team_air.where("airport IS NOT NULL").select(
         F.col("team_number_yearly").alias("team"), F.col("airport").alias("origin")
     )
@@ -109,12 +135,6 @@ def team_event_flight_costs(
     )
 
 
-def runtime_keep(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate used several times in one plan, so
-    the nearest-airport search runs once rather than once per use."""
-    return runtime.cut_lineage(df)
-
-
 def flight_cost(
     team: str,
     event_code: str,
@@ -144,8 +164,9 @@ def airport_catchment(
 ) -> DataFrame:
     """Per airport: team numbers and event codes that have it as nearest,
     and the largest team distance to it."""
-    t = nearest_team_airport(teams, airports, fares).where("airport IS NOT NULL")
-    e = nearest_event_airport(events, airports, fares).where("airport IS NOT NULL")
+    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
+    t = team_air.where("airport IS NOT NULL")
+    e = event_air.where("airport IS NOT NULL")
     tc = t.groupBy("airport").agg(
         F.count(F.lit(1)).alias("teams"), F.max("geodistance").alias("max_team_miles")
     )
@@ -167,9 +188,8 @@ def cheapest_event_per_team(
     The choice depends only on the team's airport, so it is made once per
     origin airport and then handed to that airport's teams.
     """
-    team_air = runtime_keep(nearest_team_airport(teams, airports, fares))
-    event_air = runtime_keep(nearest_event_airport(events, airports, fares))
-    pairs = _airport_pair_fares(team_air, event_air, fares).where("avg_fare IS NOT NULL")
+    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
+    pairs = _airport_pair_fares(team_air, event_air, fares, small).where("avg_fare IS NOT NULL")
     e = event_air.where("airport IS NOT NULL").select("event_code", F.col("airport").alias("dest"))
     per_origin = (
         pairs.join(e, "dest")
@@ -244,9 +264,8 @@ def event_travel_budget(
     ``assignment`` holds ``team_number_yearly, event_code`` rows, such as
     the nearest-event assignment of the venue study.
     """
-    team_air = runtime_keep(nearest_team_airport(teams, airports, fares))
-    event_air = runtime_keep(nearest_event_airport(events, airports, fares))
-    pair_fares = _airport_pair_fares(team_air, event_air, fares).select("origin", "dest", "avg_fare")
+    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
+    pair_fares = _airport_pair_fares(team_air, event_air, fares, small).select("origin", "dest", "avg_fare")
     pairs = assignment.where("event_code IS NOT NULL").select("team_number_yearly", "event_code").distinct()
     priced = (
         pairs.join(team_air.select("team_number_yearly", F.col("airport").alias("origin")), "team_number_yearly", "left")
