@@ -7,9 +7,10 @@ key.  It never builds a full Cartesian product of two large tables:
 1. Points and candidates are first reduced to distinct coordinates (a
    candidate location keeps its smallest key, which is exactly the tie
    rule).
-2. When the candidate side is proven small (a bounded row count), it is
-   broadcast and every point is compared with every candidate inside its
-   own task; the arg-min then folds map-side.
+2. When the candidate side is proven small (at most ``BRUTE_FORCE_LIMIT``
+   rows, a few thousand), it is broadcast and every point is compared with
+   every candidate inside its own task; the arg-min then folds map-side.
+   The bound keeps both the broadcast and the work per point small.
 3. Otherwise both sides are bucketed into grid cells of side ``c`` and
    equi-joined on neighbouring cells (3 x 3 cells in the plane, 3 x 3 x 3
    cells of 3-D unit vectors on the sphere, which needs no special case at
@@ -34,6 +35,11 @@ from fieldhouse.functions.geo import haversine_miles, planar_distance, unit_vect
 PLANAR = "planar"
 HAVERSINE = "haversine"
 
+# Most candidates compared with every point by brute force; above this the
+# grid search is used, whose candidate cells Spark still broadcasts while
+# they are small, so points are never shuffled for the search.
+BRUTE_FORCE_LIMIT = 2048
+
 # Relative slack on the exactness test, far above rounding error of the
 # cell arithmetic and far below any real distance difference.
 _SLACK = 1e-9
@@ -79,7 +85,7 @@ def nearest_neighbours(
     points: DataFrame,
     candidates: DataFrame,
     metric: str = PLANAR,
-    broadcast_limit: int = runtime.BROADCAST_ROW_LIMIT,
+    broadcast_limit: int = BRUTE_FORCE_LIMIT,
     candidates_small: bool | None = None,
 ) -> DataFrame:
     """Nearest candidate of every distinct located point.
@@ -87,7 +93,8 @@ def nearest_neighbours(
     ``points`` has ``lat, lon``; ``candidates`` has ``key, clat, clon``.
     Returns ``lat, lon, key, distance, key_lat, key_lon``: one row per
     distinct point with both coordinates, provided any candidate is located.
-    ``candidates_small`` passes on a size check the caller already made.
+    ``candidates_small`` passes on the outcome of that size check when the
+    caller already made it.
     """
     pts = _located_points(points)
     cands = _located_candidates(candidates)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldhouse import runtime
 from fieldhouse.functions.geo import haversine_miles
 from fieldhouse.operators.dimensions import active_airports, competition_events, served_airports
-from fieldhouse.operators.nearest import HAVERSINE, nearest_neighbours, pair_table
+from fieldhouse.operators.nearest import BRUTE_FORCE_LIMIT, HAVERSINE, nearest_neighbours, pair_table
 
 
 def _airport_candidates(airports: DataFrame, fares: DataFrame) -> DataFrame:
@@ -71,10 +71,11 @@ def nearest_airports(
     broadcast size check; any set of their codes is then small as well.
     """
     cands = runtime.cut_lineage(_airport_candidates(airports, fares))
-    small = runtime.row_count_at_most(cands, runtime.BROADCAST_ROW_LIMIT)
+    n = runtime.bounded_count(cands, runtime.BROADCAST_ROW_LIMIT)
+    small, brute = n <= runtime.BROADCAST_ROW_LIMIT, n <= BRUTE_FORCE_LIMIT
     comp = competition_events(events)
     points = teams.select("lat", "lon").unionByName(comp.select("lat", "lon"))
-    best = runtime.cut_lineage(nearest_neighbours(points, cands, HAVERSINE, candidates_small=small))
+    best = runtime.cut_lineage(nearest_neighbours(points, cands, HAVERSINE, candidates_small=brute))
     return _per_key(teams, "team_number_yearly", best), _per_key(comp, "event_code", best), small
 
 

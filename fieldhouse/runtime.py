@@ -62,3 +62,9 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     answer is no.
     """
     return df.limit(limit + 1).count() <= limit
+
+
+def bounded_count(df: DataFrame, limit: int) -> int:
+    """The row count of ``df`` if it is at most ``limit``, else ``limit + 1``;
+    never reads more than ``limit + 1`` rows."""
+    return df.limit(limit + 1).count()

@@ -71,3 +71,17 @@ def test_ties_go_to_smaller_key(spark):
     )
     for limit in (0, 100):
         assert nearest_neighbours(pts, cands, PLANAR, limit).first().key == "A"
+
+
+@pytest.mark.parametrize("metric", [PLANAR, HAVERSINE])
+def test_grid_equals_brute_force_on_tables(spark, tables, metric):
+    teams = spark.read.parquet(f"{tables}/team_profiles.parquet")
+    airports = spark.read.parquet(f"{tables}/airport_records.parquet").selectExpr(
+        "airport AS key", "latitude AS clat", "longitude AS clon"
+    )
+    cols = ["lat", "lon", "key", "distance"]
+    brute = sorted(tuple(r) for r in nearest_neighbours(teams, airports, metric, 10_000).select(cols).collect())
+    grid = sorted(tuple(r) for r in nearest_neighbours(teams, airports, metric, 0).select(cols).collect())
+    assert len(brute) == len(grid) > 0
+    for x, y in zip(brute, grid):
+        assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], rel=1e-12)
