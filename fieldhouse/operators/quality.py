@@ -115,11 +115,13 @@ def merge_results(batch: DataFrame, target: str, buckets: int = 64) -> None:
         touched = incoming.select("bucket").distinct()
         current = spark.read.parquet(target).join(touched, "bucket", "left_semi")
         incoming = incoming.unionByName(current)
-    merged = runtime.cut_lineage(
-        latest_results(incoming).withColumn("bucket", bucket)
-    )
+    # Reduce to one row per key first (map-side combined, so a key reported
+    # very often stays cheap), store it, then gather each bucket into one
+    # file; the second shuffle only moves one row per key.
+    merged = runtime.cut_lineage(latest_results(incoming).withColumn("bucket", bucket))
     (
-        merged.write.mode("overwrite")
+        merged.repartition("bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(target)

@@ -48,7 +48,8 @@ def upsert_by_key(batch: DataFrame, target: str, keys: Sequence[str], buckets: i
         incoming = incoming.unionByName(kept)
     merged = runtime.cut_lineage(incoming)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(target)
