@@ -186,7 +186,12 @@ def balanced_assignment(
     cands = venues.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
     first = nearest_neighbours(us, cands, PLANAR).select("lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist"))
     start = us.join(first, ["lat", "lon"], "left")
-    base = runtime.cut_lineage(start.select("tkey", "teamid", "fk_program_seasons", "lat", "lon", F.col("venue").alias("first_venue")))
+    base = runtime.cut_lineage(
+        start.select(
+            "tkey", "teamid", "fk_program_seasons", "lat", "lon",
+            F.col("venue").alias("first_venue"), F.col("dist").alias("first_distance"),
+        )
+    )
     assign = runtime.cut_lineage(start.where(F.col("venue").isNotNull()).select("tkey", "lat", "lon", "venue", "dist"))
     refused = None
     caps = venues.select("venue", "cap")
@@ -235,5 +240,38 @@ def balanced_assignment(
             "venue",
             (F.col("first_venue").isNotNull() & ~F.col("venue").eqNullSafe(F.col("first_venue"))).alias("moved"),
             F.col("dist").alias("distance"),
+            "first_venue",
+            "first_distance",
         )
     )
+
+
+def venue_overflow(assignment: DataFrame) -> DataFrame:
+    """Per venue that teams had to leave: teams sent there first, teams that
+    stayed, teams moved elsewhere or left unplaced, the venues they went to
+    and the mean extra distance (degrees) of the moved teams."""
+    moved_any = assignment.groupBy("first_venue").agg(F.max(F.col("moved").cast("int")).alias("m"))
+    touched = assignment.join(moved_any.where("m = 1").select("first_venue"), "first_venue").where(
+        F.col("first_venue").isNotNull()
+    )
+    gone = F.col("moved")
+    return touched.groupBy(F.col("first_venue").alias("venue"), "nearest_code").agg(
+        F.count(F.lit(1)).alias("first_choice_teams"),
+        F.count(F.when(~gone, F.lit(1))).alias("stayed"),
+        F.count(F.when(gone & F.col("venue").isNotNull(), F.lit(1))).alias("moved"),
+        F.count(F.when(gone & F.col("venue").isNull(), F.lit(1))).alias("unplaced"),
+        F.countDistinct(F.when(gone, F.col("venue"))).alias("destinations"),
+        F.avg(F.when(gone & F.col("venue").isNotNull(), F.col("distance") - F.col("first_distance"))).alias(
+            "avg_extra_distance"
+        ),
+    ).select(
+        "venue",
+        F.col("nearest_code").alias("code"),
+        "first_choice_teams",
+        "stayed",
+        "moved",
+        "unplaced",
+        "destinations",
+        "avg_extra_distance",
+    )
+

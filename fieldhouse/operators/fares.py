@@ -180,3 +180,28 @@ def origin_fare_means_sampled(
     sample = located.join(rates, "origin").where(F.rand(seed) < F.col("rate"))
     est = sample.groupBy("origin").agg(F.avg("mktfare").alias("est_fare"))
     return counts.join(est, "origin").select("origin", "rows", "est_fare")
+
+
+def fare_outliers(fares: DataFrame, factor: float = 10.0, accuracy: int = 10_000) -> DataFrame:
+    """Routes whose fares include values ``factor`` times their median.
+
+    The median per route is an approximate percentile (rank error at most
+    ``fares / accuracy``); the route table it produces is bounded by the
+    airport pairs, so the join back to the fare rows is cheap.  One row per
+    route with at least one such fare: fares, median, outlier rows and the
+    largest fare-to-median ratio.
+    """
+    priced = fares.where(F.col("mktfare").isNotNull())
+    medians = priced.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("fares"), F.percentile_approx("mktfare", 0.5, accuracy).alias("median_fare")
+    )
+    high = F.col("mktfare") > F.col("median_fare") * F.lit(factor)
+    return (
+        priced.join(medians.where(F.col("median_fare") > 0), ["origin", "dest"])
+        .where(high)
+        .groupBy("origin", "dest", "fares", "median_fare")
+        .agg(
+            F.count(F.lit(1)).alias("outliers"),
+            F.max(F.col("mktfare") / F.col("median_fare")).alias("max_ratio"),
+        )
+    )

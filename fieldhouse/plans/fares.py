@@ -58,6 +58,11 @@ def approx_route_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return FA.route_fare_quantiles(_fares(spark, root))
 
 
+def route_fare_outliers(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    """Routes with fares at least ``factor`` times their median fare."""
+    return FA.fare_outliers(_fares(spark, root), factor)
+
+
 def approx_origin_fare_means(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
     return FA.origin_fare_means_sampled(_fares(spark, root), fraction)
 

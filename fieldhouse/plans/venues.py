@@ -214,4 +214,15 @@ ORDER BY nearby_teams DESC, code, week, name, capacity NULLS FIRST LIMIT 50
 def capacity_balanced_assignment(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """US teams sent to their nearest venue, then moved off over-capacity
     venues to the nearest venues with room until no venue is over."""
-    return C.balanced_assignment(_teams(spark, root), _events(spark, root), strict=strict)
+    return C.balanced_assignment(_teams(spark, root), _events(spark, root), strict=strict).drop(
+        "first_venue", "first_distance"
+    )
+
+
+def venue_overflow_report(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """For each venue the balanced assignment had to empty partly: how many
+    teams stayed, moved or found no place, and how much farther the moved
+    teams travel."""
+    return C.venue_overflow(
+        C.balanced_assignment(_teams(spark, root), _events(spark, root), strict=strict)
+    )

@@ -45,3 +45,15 @@ def test_small_case(spark):
         "frc3": ("A", "B", True),
         "frc4": ("A", "B", True),
     }
+
+
+def test_overflow_report_adds_up(spark, tables):
+    teams, events = read_table(spark, tables, TEAM_PROFILES), read_table(spark, tables, EVENT_LISTINGS)
+    out = C.balanced_assignment(teams, events)
+    report = C.venue_overflow(out).collect()
+    moved = out.where("moved").count()
+    assert sum(r.moved + r.unplaced for r in report) == moved
+    for r in report:
+        assert r.stayed + r.moved + r.unplaced == r.first_choice_teams
+        assert r.moved + r.unplaced > 0
+        assert r.avg_extra_distance is None or r.avg_extra_distance >= 0

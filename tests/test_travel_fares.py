@@ -33,3 +33,23 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, tables, job, sql):
     assert_matches_sql(job(spark, tables), tables, sql)
+
+
+def test_fare_outliers(spark, tables):
+    got = FP.route_fare_outliers(spark, tables).collect()
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW fare_markets AS SELECT * FROM read_parquet('{tables}/fare_markets.parquet')")
+    for r in got:
+        fares = sorted(
+            x[0] for x in con.execute(
+                "SELECT mktfare FROM fare_markets WHERE origin = ? AND dest = ? AND mktfare IS NOT NULL",
+                [r.origin, r.dest],
+            ).fetchall()
+        )
+        assert len(fares) == r.fares
+        assert r.median_fare in fares
+        rank = fares.index(r.median_fare)
+        assert abs(rank - 0.5 * len(fares)) <= max(1, 0.01 * len(fares)) + fares.count(r.median_fare)
+        assert r.outliers == sum(1 for f in fares if f > 10 * r.median_fare) > 0
