@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldhouse.operators.matches import BLUE_SLOTS, RED_SLOTS, parse_match_keys, team_records
+from fieldhouse.operators.matches import BLUE_SLOTS, RED_SLOTS, parse_match_keys, slot_rows, team_records
 
 FEATURES = ("red_prior", "blue_prior", "prior_gap", "red_known", "blue_known")
 
@@ -99,3 +99,29 @@ def fit_outcome_model(raw: DataFrame, holdout_share: float = 0.2) -> DataFrame:
         F.lit(float(model.intercept)).alias("intercept"),
         F.array(*[F.lit(c) for c in coefs]).alias("coefficients"),
     )
+
+
+def event_strength(raw: DataFrame) -> DataFrame:
+    """Per year and event: its distinct teams, their mean smoothed win rate
+    over earlier seasons, and how many of them have an earlier season.
+
+    Built from the same per-(team, season) history as the outcome model, so
+    the work is one pass over the slots plus aggregates per team and season.
+    """
+    prior = prior_records(raw)
+    present = (
+        slot_rows(parse_match_keys(raw), keep=("year", "event"))
+        .where(F.col("team").isNotNull())
+        .select("year", "event", "team")
+        .distinct()
+    )
+    rate = (F.col("prior_wins") + 1) / (F.col("prior_plays") + 2)
+    return (
+        present.join(prior, ["team", "year"])
+        .groupBy("year", "event")
+        .agg(
+            F.count(F.lit(1)).alias("teams"),
+            F.avg(rate).alias("avg_prior_win_rate"),
+            F.count(F.when(F.col("prior_plays") > 0, F.lit(1))).alias("known_teams"),
+        )
+    )

@@ -131,7 +131,7 @@ slots AS (
   UNION ALL SELECT year, event, posted_at, blue3, blue_won, bluescore, redscore FROM parsed
 )"""
 
-_WITH_SLOTS = f"WITH {PARSED_MATCHES_CTE},{SLOT_ROWS_CTE}"
+WITH_MATCH_SLOTS = f"WITH {PARSED_MATCHES_CTE},{SLOT_ROWS_CTE}"
 
 PARSE_MATCH_KEYS_SQL = f"""
 WITH {PARSED_MATCHES_CTE}
@@ -161,11 +161,11 @@ SELECT matchid, year, event, level, match,
 FROM parsed
 """
 
-TEAM_PLAYS_SQL = f"""{_WITH_SLOTS}
+TEAM_PLAYS_SQL = f"""{WITH_MATCH_SLOTS}
 SELECT team, count(*) AS plays FROM slots GROUP BY team
 """
 
-TEAM_WINS_SQL = f"""{_WITH_SLOTS}
+TEAM_WINS_SQL = f"""{WITH_MATCH_SLOTS}
 SELECT team, count(*) AS wins FROM slots WHERE won GROUP BY team
 """
 
@@ -175,29 +175,29 @@ records AS (
   FROM slots WHERE team IS NOT NULL GROUP BY team
 )"""
 
-WIN_PCT_SQL = f"""{_WITH_SLOTS},{_RECORDS}
+WIN_PCT_SQL = f"""{WITH_MATCH_SLOTS},{_RECORDS}
 SELECT team, CAST(wins AS DOUBLE) / plays * 100.0 AS win_pct, plays AS matches, wins AS match_wins
 FROM records WHERE plays > 30 AND wins >= 1
 """
 
-BEST_WIN_RATE_SQL = f"""{_WITH_SLOTS},{_RECORDS}
+BEST_WIN_RATE_SQL = f"""{WITH_MATCH_SLOTS},{_RECORDS}
 SELECT team, CAST(wins AS DOUBLE) / plays * 100.0 AS win_pct, plays AS matches, wins AS match_wins
 FROM records WHERE plays > 30 AND wins >= 1
 ORDER BY win_pct DESC, team LIMIT 25
 """
 
-WORST_WIN_RATE_SQL = f"""{_WITH_SLOTS},{_RECORDS}
+WORST_WIN_RATE_SQL = f"""{WITH_MATCH_SLOTS},{_RECORDS}
 SELECT team, CAST(wins AS DOUBLE) / plays * 100.0 AS win_pct, plays AS matches, wins AS match_wins
 FROM records WHERE plays > 30 AND wins >= 1
 ORDER BY win_pct, team LIMIT 25
 """
 
-MOST_WINS_SQL = f"""{_WITH_SLOTS}
+MOST_WINS_SQL = f"""{WITH_MATCH_SLOTS}
 SELECT team, count(*) AS wins FROM slots WHERE won AND team IS NOT NULL
 GROUP BY team ORDER BY wins DESC, team LIMIT 25
 """
 
-SEASON_LEADERBOARD_SQL = f"""{_WITH_SLOTS},
+SEASON_LEADERBOARD_SQL = f"""{WITH_MATCH_SLOTS},
 rec AS (
   SELECT year, team, count(*) AS plays, CAST(sum(CAST(won AS INTEGER)) AS BIGINT) AS wins
   FROM slots WHERE team IS NOT NULL GROUP BY year, team
@@ -232,7 +232,7 @@ WHERE redscore IS NOT NULL AND bluescore IS NOT NULL AND redscore >= 0 AND blues
 GROUP BY year, level
 """
 
-TEAM_EVENT_PARTICIPATION_SQL = f"""{_WITH_SLOTS}
+TEAM_EVENT_PARTICIPATION_SQL = f"""{WITH_MATCH_SLOTS}
 SELECT year, event, team, count(*) AS plays, CAST(sum(CAST(won AS INTEGER)) AS BIGINT) AS wins,
        max(posted_at) AS last_posted
 FROM slots WHERE team IS NOT NULL GROUP BY year, event, team
@@ -272,7 +272,7 @@ FROM pairs WHERE team_a < team_b
 GROUP BY team_a, team_b
 """
 
-TEAM_SCORE_STATS_SQL = f"""{_WITH_SLOTS}
+TEAM_SCORE_STATS_SQL = f"""{WITH_MATCH_SLOTS}
 SELECT team, count(*) AS scored_matches, avg(score) AS avg_score, max(score) AS max_score,
        avg(conceded) AS avg_conceded
 FROM slots

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.operators import graph as G
+from fieldhouse.plans.league import WITH_MATCH_SLOTS
 from fieldhouse.operators import matches as M
 from fieldhouse.operators import outcome as O
 from fieldhouse.operators import ratings as R
@@ -45,3 +46,27 @@ def team_offensive_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return O.fit_outcome_model(read_table(spark, root, MATCH_ROWS))
+
+
+def event_strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """How strong each event's field was, by its teams' earlier seasons."""
+    return O.event_strength(read_table(spark, root, MATCH_ROWS))
+
+
+EVENT_STRENGTH_SQL = f"""{WITH_MATCH_SLOTS},
+per_year AS (
+  SELECT year, team, count(*) AS plays, sum(CAST(won AS INTEGER)) AS wins
+  FROM slots WHERE team IS NOT NULL GROUP BY year, team
+),
+prior AS (
+  SELECT team, year,
+         coalesce(sum(plays) OVER (PARTITION BY team ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pp,
+         coalesce(sum(wins) OVER (PARTITION BY team ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pw
+  FROM per_year
+),
+present AS (SELECT DISTINCT year, event, team FROM slots WHERE team IS NOT NULL)
+SELECT p.year, p.event, count(*) AS teams, avg((pw + 1.0) / (pp + 2.0)) AS avg_prior_win_rate,
+       count_if(pp > 0) AS known_teams
+FROM present p JOIN prior r ON r.team = p.team AND r.year = p.year
+GROUP BY p.year, p.event
+"""

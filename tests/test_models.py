@@ -104,3 +104,9 @@ def test_outcome_model_beats_nothing_worse_than_chance(spark, data_root):
     assert res.train_rows > 0 and res.test_rows > 0
     assert 0.0 <= res.accuracy <= 1.0 and 0.0 <= res.auc <= 1.0
     assert len(res.coefficients) == 5
+
+
+def test_event_strength_matches_sql(spark, tables):
+    from compare import assert_matches_sql
+
+    assert_matches_sql(MP.event_strength_of_schedule(spark, tables), tables, MP.EVENT_STRENGTH_SQL)
