@@ -155,12 +155,17 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str) -> DataFrame:
     found: list[DataFrame] = []
     while True:
         final = c >= whole
-        cand_cells = cands.select("key", "clat", "clon", *[e.alias(n) for e, n in zip(cells(c, "clat", "clon"), cnames)])
-        home = cells(c, "lat", "lon")
+        # Candidates are copied into every neighbouring cell and each point
+        # looks only in its own cell: the same pairs as searching the
+        # neighbourhood, but the copies are made on the smaller side, and
+        # while those copies are small Spark broadcasts them, so points are
+        # never shuffled for the search.
+        home_c = cells(c, "clat", "clon")
         around = F.array(
-            *[F.struct(*[(h + d).alias(n) for h, d, n in zip(home, o, cnames)]) for o in offsets]
+            *[F.struct(*[(h + d).alias(n) for h, d, n in zip(home_c, o, cnames)]) for o in offsets]
         )
-        pt_cells = remaining.select("lat", "lon", F.inline(around))
+        cand_cells = cands.select("key", "clat", "clon", F.inline(around))
+        pt_cells = remaining.select("lat", "lon", *[e.alias(n) for e, n in zip(cells(c, "lat", "lon"), cnames)])
         best = _arg_min(pt_cells.join(cand_cells, cnames), metric)
         if final:
             found.append(best)
