@@ -20,6 +20,7 @@ from fieldhouse.sources.search import (
     first_location,
     listing_fields,
     search_hits,
+    sorted_listing,
 )
 
 FEED_COLUMNS = (
@@ -64,7 +65,7 @@ def season_team_listing(
     """The team listing from saved ``teams`` pages: filtered to ``program``
     and ``seasons``, 17 fields, sorted by team number as text."""
     docs = listing_fields(search_hits(pages, TEAM_DOC, "teams"), RAW_TEAMS)
-    return season_teams(docs, seasons, program).orderBy(F.asc_nulls_last("team_number_yearly"))
+    return sorted_listing(season_teams(docs, seasons, program), "team_number_yearly")
 
 
 def season_event_listing(pages: DataFrame, year: int | None, program: str = "FRC") -> DataFrame:
@@ -73,7 +74,7 @@ def season_event_listing(pages: DataFrame, year: int | None, program: str = "FRC
     if year is None:
         raise ValueError("the event listing needs a season year")
     docs = listing_fields(search_hits(pages, EVENT_DOC, "events"), RAW_EVENTS)
-    return season_events(docs, year, program).orderBy(F.asc_nulls_last("event_name"))
+    return sorted_listing(season_events(docs, year, program), "event_name")
 
 
 TEAM_LISTING_FIELDS = tuple(column_names(RAW_TEAMS))

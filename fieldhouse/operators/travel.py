@@ -256,6 +256,23 @@ def flight_cost_with_estimate(
     )
 
 
+def flight_costs(
+    pairs: DataFrame, teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame
+) -> DataFrame:
+    """Mean fare for a table of ``team_number_yearly, event_code`` pairs,
+    from the team's nearest served airport to the event's; pairs without an
+    airport or a fare keep a NULL fare.  Gives ``team, event_code, origin,
+    dest, avg_fare``."""
+    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
+    pair_fares = _airport_pair_fares(team_air, event_air, fares, small).select("origin", "dest", "avg_fare")
+    return (
+        pairs.join(team_air.select("team_number_yearly", F.col("airport").alias("origin")), "team_number_yearly", "left")
+        .join(event_air.select("event_code", F.col("airport").alias("dest")), "event_code", "left")
+        .join(pair_fares, ["origin", "dest"], "left")
+        .select(F.col("team_number_yearly").alias("team"), "event_code", "origin", "dest", "avg_fare")
+    )
+
+
 def event_travel_budget(
     assignment: DataFrame, teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame
 ) -> DataFrame:
@@ -265,14 +282,8 @@ def event_travel_budget(
     ``assignment`` holds ``team_number_yearly, event_code`` rows, such as
     the nearest-event assignment of the venue study.
     """
-    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
-    pair_fares = _airport_pair_fares(team_air, event_air, fares, small).select("origin", "dest", "avg_fare")
     pairs = assignment.where("event_code IS NOT NULL").select("team_number_yearly", "event_code").distinct()
-    priced = (
-        pairs.join(team_air.select("team_number_yearly", F.col("airport").alias("origin")), "team_number_yearly", "left")
-        .join(event_air.select("event_code", F.col("airport").alias("dest")), "event_code", "left")
-        .join(pair_fares, ["origin", "dest"], "left")
-    )
+    priced = flight_costs(pairs, teams, events, airports, fares)
     return priced.groupBy("event_code").agg(
         F.count(F.lit(1)).alias("teams"),
         F.count("avg_fare").alias("priced"),

@@ -73,3 +73,15 @@ def test_streams_restart_without_loss(spark, tmp_path):
     assert got["frc0"] == (3, 3) and got["frc1"] == (3, 0) and got["frc5"] == (1, 0)
     assert spark.read.parquet(raw_sink).count() == 12
     assert spark.read.parquet(raw_sink).where(F.col("matchid") == "2030aa_qm0").count() == 3
+
+
+def test_read_search_pages_keeps_repeats(spark, tmp_path):
+    from fieldhouse.sources.search import read_search_pages
+
+    # Invented responses with one document repeated on the next page.
+    doc = {"team_number_yearly": "7", "team_nickname": "Seven "}
+    for i in range(2):
+        body = {"took": 1, "hits": {"total": 2, "hits": [{"_id": "x", "_source": doc}]}}
+        (tmp_path / f"p{i}.json").write_text(json.dumps(body), encoding="utf-8")
+    rows = read_search_pages(spark, str(tmp_path), TEAM_DOC, "teams").collect()
+    assert [(r.team_number_yearly, r.team_nickname) for r in rows] == [("7", "Seven "), ("7", "Seven ")]
