@@ -19,7 +19,9 @@ key.  It never builds a full Cartesian product of two large tables:
    neighbouring cell.  The rest are retried with a four times larger cell;
    once a cell spans the whole domain every candidate is a neighbour, so the
    last round is exact as well.  Between rounds the unresolved points are
-   checkpointed to the shared folder.
+   checkpointed to the shared folder.  The first cell side is shrunk until
+   no cell holds more than ``CELL_OCCUPANCY`` candidates, so hot spots are
+   searched finely and the pairs per point stay bounded there.
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ HAVERSINE = "haversine"
 # they are small, so points are never shuffled for the search.
 BRUTE_FORCE_LIMIT = 2048
 
+# Most candidates one grid cell may hold at the first round.  The first
+# cell side is shrunk until no cell holds more, so a dense hot spot (even a
+# large share of all candidates in one place) is searched with fine cells
+# and each point meets at most 9 (plane) or 27 (sphere) such cells.
+CELL_OCCUPANCY = 256
+
 # Relative slack on the exactness test, far above rounding error of the
 # cell arithmetic and far below any real distance difference.
 _SLACK = 1e-9
@@ -87,6 +95,7 @@ def nearest_neighbours(
     metric: str = PLANAR,
     broadcast_limit: int = BRUTE_FORCE_LIMIT,
     candidates_small: bool | None = None,
+    cell_occupancy: int = CELL_OCCUPANCY,
 ) -> DataFrame:
     """Nearest candidate of every distinct located point.
 
@@ -102,7 +111,7 @@ def nearest_neighbours(
         candidates_small = runtime.row_count_at_most(cands, broadcast_limit)
     if candidates_small:
         return _arg_min(pts.crossJoin(F.broadcast(cands)), metric)
-    return _grid_nearest(pts, cands, metric)
+    return _grid_nearest(pts, cands, metric, cell_occupancy)
 
 
 # -- grid search -------------------------------------------------------------
@@ -140,7 +149,25 @@ def _start_cell(cands: DataFrame, metric: str) -> float:
     return 2.0 * math.sqrt(area / max(n, 1))
 
 
-def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str) -> DataFrame:
+def _fitting_cell(cands: DataFrame, metric: str, c: float, cell_occupancy: int) -> float:
+    """Shrink ``c`` fourfold until no cell holds more than ``cell_occupancy``
+    candidates.  Each probe is one aggregate over the (deduplicated)
+    candidates; at most a few dozen probes reach any real coordinate spacing."""
+    cells = _planar_cells if metric == PLANAR else _sphere_cells
+    for _ in range(40):
+        busiest = (
+            cands.groupBy(*cells(c, "clat", "clon"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.max("n"))
+            .first()[0]
+        )
+        if busiest is None or busiest <= cell_occupancy:
+            break
+        c /= 4
+    return c
+
+
+def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy: int = CELL_OCCUPANCY) -> DataFrame:
     dims = 2 if metric == PLANAR else 3
     cells = _planar_cells if metric == PLANAR else _sphere_cells
     # A cell side from which every candidate is a neighbour of every point.
@@ -150,7 +177,7 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str) -> DataFrame:
     for _ in range(dims):
         offsets = [o + (d,) for o in offsets for d in (-1, 0, 1)]
 
-    c = min(_start_cell(cands, metric), whole)
+    c = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy)
     remaining = pts
     found: list[DataFrame] = []
     while True:

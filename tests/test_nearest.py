@@ -85,3 +85,23 @@ def test_grid_equals_brute_force_on_tables(spark, tables, metric):
     assert len(brute) == len(grid) > 0
     for x, y in zip(brute, grid):
         assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], rel=1e-12)
+
+
+@pytest.mark.parametrize("metric", [PLANAR, HAVERSINE])
+def test_dense_hot_spot_is_refined(spark, metric):
+    # Invented points: most candidates and points crowd into one tiny area.
+    rows = _points(spark, 400, 5, clustered=True)
+    pts = spark.createDataFrame(rows, "lat double, lon double")
+    cands = spark.createDataFrame(
+        [(f"H{i:04d}", 40 + (i % 37) * 1e-4, -75 + (i // 37) * 1e-4) for i in range(600)]
+        + [(f"S{i:03d}", la, lo) for i, (la, lo) in enumerate(_points(spark, 50, 6))],
+        "key string, clat double, clon double",
+    )
+    brute = sorted(tuple(r) for r in nearest_neighbours(pts, cands, metric, 10_000).select("lat", "lon", "key", "distance").collect())
+    grid = sorted(
+        tuple(r)
+        for r in nearest_neighbours(pts, cands, metric, 0, cell_occupancy=8).select("lat", "lon", "key", "distance").collect()
+    )
+    assert len(brute) == len(grid)
+    for x, y in zip(brute, grid):
+        assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], rel=1e-12)
