@@ -319,3 +319,29 @@ def team_event_distances(teams: DataFrame, events: DataFrame) -> DataFrame:
         "event_code",
         haversine_miles("tlat", "tlon", "elat", "elon").alias("miles"),
     )
+
+
+def team_travel_burden(teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame) -> DataFrame:
+    """Per team row: its nearest eligible event (planar degrees, the venue
+    study's rule) and its nearest served airport (haversine miles), to spot
+    teams far from any venue or airport.  Both are exact nearest-neighbour
+    searches over distinct locations; rows without coordinates get NULLs."""
+    from fieldhouse.operators.dimensions import eligible_events
+    from fieldhouse.operators.nearest import PLANAR
+
+    ev = eligible_events(events).select(
+        F.col("event_code").alias("key"), F.col("lat").alias("clat"), F.col("lon").alias("clon")
+    )
+    near_ev = nearest_neighbours(teams, ev, PLANAR).select(
+        "lat", "lon", F.col("key").alias("event_code"), F.col("distance").alias("event_degrees")
+    )
+    cands = runtime.cut_lineage(_airport_candidates(airports, fares))
+    near_air = nearest_neighbours(teams, cands, HAVERSINE).select(
+        "lat", "lon", F.col("key").alias("airport"), F.col("distance").alias("airport_miles")
+    )
+    return (
+        teams.select("team_number_yearly", "fk_program_seasons", "lat", "lon")
+        .join(near_ev, ["lat", "lon"], "left")
+        .join(near_air, ["lat", "lon"], "left")
+        .select("team_number_yearly", "fk_program_seasons", "event_code", "event_degrees", "airport", "airport_miles")
+    )

@@ -289,3 +289,36 @@ FROM team_profiles t
 CROSS JOIN airport_records a
 WHERE a.airport_is_closed IS FALSE AND a.airport_is_latest IS TRUE
 """
+
+
+def team_travel_burden(spark: SparkSession, root: str) -> DataFrame:
+    """How far each team row is from its nearest eligible event and its
+    nearest served airport."""
+    return T.team_travel_burden(*_inputs(spark, root))
+
+
+TEAM_TRAVEL_BURDEN_SQL = f"""
+WITH {SERVED_CTE},
+elig AS (SELECT * FROM event_listings
+         WHERE (countrycode = 'US' AND event_season = 2017 AND event_subtype_moniker = 'Regional')
+            OR event_subtype_moniker = 'District Event'),
+ev AS (
+  SELECT t.team_number_yearly, t.fk_program_seasons, e.event_code,
+         sqrt((t.lat - e.lat) * (t.lat - e.lat) + (t.lon - e.lon) * (t.lon - e.lon)) AS d,
+         row_number() OVER (PARTITION BY t.team_number_yearly, t.fk_program_seasons
+                            ORDER BY sqrt((t.lat - e.lat) * (t.lat - e.lat) + (t.lon - e.lon) * (t.lon - e.lon)), e.event_code) AS rn
+  FROM team_profiles t JOIN elig e
+    ON t.lat IS NOT NULL AND t.lon IS NOT NULL AND e.lat IS NOT NULL AND e.lon IS NOT NULL
+),
+air AS (
+  SELECT r.team_number_yearly, r.fk_program_seasons, s.airport, {_MILES} AS m,
+         row_number() OVER (PARTITION BY r.team_number_yearly, r.fk_program_seasons ORDER BY {_MILES}, s.airport) AS rn
+  FROM team_profiles r JOIN served s
+    ON r.lat IS NOT NULL AND r.lon IS NOT NULL AND s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+)
+SELECT t.team_number_yearly, t.fk_program_seasons, ev.event_code, ev.d AS event_degrees,
+       air.airport, air.m AS airport_miles
+FROM team_profiles t
+LEFT JOIN ev ON ev.team_number_yearly = t.team_number_yearly AND ev.fk_program_seasons = t.fk_program_seasons AND ev.rn = 1
+LEFT JOIN air ON air.team_number_yearly = t.team_number_yearly AND air.fk_program_seasons = t.fk_program_seasons AND air.rn = 1
+"""

@@ -17,6 +17,7 @@ CASES = [
     (TP.flight_cost_with_estimate, TP.FLIGHT_COST_WITH_ESTIMATE_SQL),
     (TP.event_travel_budget, TP.EVENT_TRAVEL_BUDGET_SQL),
     (TP.team_event_distances, TP.TEAM_EVENT_DISTANCES_SQL),
+    (TP.team_travel_burden, TP.TEAM_TRAVEL_BURDEN_SQL),
     (TP.build_event_airport_table, TP.EVENT_AIRPORT_TABLE_SQL),
     (TP.build_team_airport_table, TP.TEAM_AIRPORT_TABLE_SQL),
     (FP.route_avg_fare, FP.ROUTE_AVG_FARE_SQL),
