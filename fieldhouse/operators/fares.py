@@ -167,7 +167,9 @@ def origin_fare_means_sampled(
     large origins are read at the base rate.  Per-origin counts are exact and
     come from one aggregate, which also sets the rates.
     """
-    located = fares.where(F.col("mktfare").isNotNull())
+    # The draw is made on the scan output, whose row order is fixed by the
+    # input splits, so a retried task draws the same sample.
+    located = fares.where(F.col("mktfare").isNotNull()).withColumn("_u", F.rand(seed))
     counts = fares.groupBy("origin").agg(
         F.count(F.lit(1)).alias("rows"), F.count("mktfare").alias("n_fares")
     ).where(F.col("n_fares") >= min_fares)
@@ -177,7 +179,7 @@ def origin_fare_means_sampled(
             "rate"
         ),
     )
-    sample = located.join(rates, "origin").where(F.rand(seed) < F.col("rate"))
+    sample = located.join(rates, "origin").where(F.col("_u") < F.col("rate"))
     est = sample.groupBy("origin").agg(F.avg("mktfare").alias("est_fare"))
     return counts.join(est, "origin").select("origin", "rows", "est_fare")
 

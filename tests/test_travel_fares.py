@@ -54,3 +54,20 @@ def test_fare_outliers(spark, tables):
         rank = fares.index(r.median_fare)
         assert abs(rank - 0.5 * len(fares)) <= max(1, 0.01 * len(fares)) + fares.count(r.median_fare)
         assert r.outliers == sum(1 for f in fares if f > 10 * r.median_fare) > 0
+
+
+def test_sampled_origin_means_within_bound(spark, data_root):
+    import os
+
+    root = os.path.join(data_root, "sf0.1")
+    got = {r.origin: (r.rows, r.est_fare) for r in FP.approx_origin_fare_means(spark, root).collect()}
+    import duckdb
+
+    con = duckdb.connect()
+    exact = con.execute(
+        f"""SELECT origin, count(*), avg(mktfare), count(mktfare) FROM read_parquet('{root}/fare_markets.parquet')
+            GROUP BY origin HAVING count(mktfare) >= 1000"""
+    ).fetchall()
+    assert set(got) == {o for o, *_ in exact}
+    within = sum(1 for o, n, mean, _ in exact if got[o][0] == n and abs(got[o][1] - mean) <= 0.02 * abs(mean))
+    assert within >= 0.95 * len(exact)

@@ -33,3 +33,21 @@ def test_views_and_mileage_function(spark, tables):
     plays = spark.sql("SELECT sum(plays) FROM most_plays").first()[0]
     assert plays == 6 * spark.sql("SELECT count(*) FROM matches").first()[0]
     assert W.register_sql_views(spark, tables).count() > 0
+
+
+def test_refresh_tables_overwrites(spark, tmp_path):
+    from fieldhouse.sources.snapshots import refresh_tables
+
+    df = spark.range(5).withColumnRenamed("id", "n")
+    root = str(tmp_path / "snap")
+    refresh_tables({"numbers": df}, root)
+    again = refresh_tables({"numbers": df}, root)
+    assert again["numbers"].count() == 5
+
+
+def test_with_geodistance_adds_miles(spark):
+    from fieldhouse.functions.geo import with_geodistance
+
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (None, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
+    got = [r.geodistance for r in with_geodistance(df, "a", "b", "c", "d").collect()]
+    assert got[0] == pytest.approx(69.170323, abs=1e-6) and got[1] is None
