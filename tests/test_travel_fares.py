@@ -71,3 +71,25 @@ def test_sampled_origin_means_within_bound(spark, data_root):
     assert set(got) == {o for o, *_ in exact}
     within = sum(1 for o, n, mean, _ in exact if got[o][0] == n and abs(got[o][1] - mean) <= 0.02 * abs(mean))
     assert within >= 0.95 * len(exact)
+
+
+def test_route_quantiles_within_rank_tolerance(spark, tables):
+    import bisect
+
+    import duckdb
+
+    got = {(r.origin, r.dest): (r.fares, r.p50, r.p90) for r in FP.approx_route_fare_quantiles(spark, tables).collect()}
+    rows = duckdb.connect().execute(
+        f"""SELECT origin, dest, list(mktfare ORDER BY mktfare) FROM read_parquet('{tables}/fare_markets.parquet')
+            WHERE mktfare IS NOT NULL GROUP BY origin, dest"""
+    ).fetchall()
+    assert len(rows) == len(got)
+    for origin, dest, fares in rows:
+        n, p50, p90 = got[(origin, dest)]
+        assert n == len(fares)
+        slack = max(1, 0.01 * n)
+        for q, v in ((0.5, p50), (0.9, p90)):
+            lo, hi = bisect.bisect_left(fares, v), bisect.bisect_right(fares, v)
+            assert lo < hi, "the estimate is one of the route's fares"
+            target = q * n
+            assert lo - slack <= target <= hi + slack
