@@ -102,12 +102,20 @@ def _airport_pair_fares(
     """Mean fare for every (team airport, event airport) pair in use.
 
     Fares are first cut to the origins and destinations in use (semi joins
-    against small distinct code lists), then averaged per pair.
+    against small distinct code lists), then averaged per pair.  Each code
+    appears once, with one location, even if two active records share it.
     """
-    origins = team_air.select(F.col("airport").alias("origin"), F.col("airport_lat").alias("o_lat"),
-                              F.col("airport_lon").alias("o_lon")).where("origin IS NOT NULL").distinct()
-    dests = event_air.select(F.col("airport").alias("dest"), F.col("airport_lat").alias("d_lat"),
-                             F.col("airport_lon").alias("d_lon")).where("dest IS NOT NULL").distinct()
+
+    def codes(df: DataFrame, name: str, lat: str, lon: str) -> DataFrame:
+        return (
+            df.where(F.col("airport").isNotNull())
+            .groupBy(F.col("airport").alias(name))
+            .agg(F.min(F.struct("airport_lat", "airport_lon")).alias("p"))
+            .select(name, F.col("p.airport_lat").alias(lat), F.col("p.airport_lon").alias(lon))
+        )
+
+    origins = codes(team_air, "origin", "o_lat", "o_lon")
+    dests = codes(event_air, "dest", "d_lat", "d_lon")
     used = (
         fares.join(origins.select("origin"), "origin", "left_semi")
         .join(dests.select("dest"), "dest", "left_semi")

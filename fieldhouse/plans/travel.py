@@ -192,10 +192,14 @@ FROM t FULL OUTER JOIN e ON t.airport = e.airport
 
 FLIGHT_COSTS_CTE = f"""{NEAREST_CTE},
 route AS (SELECT origin, dest, avg(mktfare) AS avg_fare FROM fare_markets WHERE mktfare IS NOT NULL GROUP BY origin, dest),
+oloc AS (SELECT airport, min({{'lat': alat, 'lon': alon}}) AS p FROM team_air WHERE airport IS NOT NULL GROUP BY airport),
+dloc AS (SELECT airport, min({{'lat': alat, 'lon': alon}}) AS p FROM event_air WHERE airport IS NOT NULL GROUP BY airport),
 costs AS (
   SELECT t.team_number_yearly AS team, e.event_code, t.airport AS origin, e.airport AS dest, r.avg_fare,
-         t.alat AS o_lat, t.alon AS o_lon, e.alat AS d_lat, e.alon AS d_lon
+         o.p.lat AS o_lat, o.p.lon AS o_lon, d.p.lat AS d_lat, d.p.lon AS d_lon
   FROM team_air t CROSS JOIN event_air e
+  JOIN oloc o ON o.airport = t.airport
+  JOIN dloc d ON d.airport = e.airport
   LEFT JOIN route r ON r.origin = t.airport AND r.dest = e.airport
   WHERE t.airport IS NOT NULL AND e.airport IS NOT NULL
 )"""
