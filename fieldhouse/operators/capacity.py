@@ -218,14 +218,27 @@ def balanced_assignment(
             .where(F.col("cap") - F.coalesce(F.col("n"), F.lit(0)) > 0)
             .join(venues.select("venue", "vlat", "vlon"), "venue")
         )
-        asks = (
-            pair_table(turned.select("tkey", "lat", "lon"), room.select(F.col("venue").alias("to"), "vlat", "vlon"))
+        # Most turned-away teams take the nearest venue with room, found by
+        # the exact nearest-neighbour search; only teams whose nearest one
+        # already refused them compare all venues with room.
+        room = runtime.cut_lineage(room)
+        room_cands = room.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
+        nearest = nearest_neighbours(turned, room_cands, PLANAR).select(
+            "lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist")
+        )
+        first_ask = turned.select("tkey", "lat", "lon").join(nearest, ["lat", "lon"])
+        refused_pairs = refused.select("tkey", "venue")
+        direct = first_ask.join(refused_pairs, ["tkey", "venue"], "left_anti")
+        blocked = first_ask.join(refused_pairs, ["tkey", "venue"], "left_semi").select("tkey", "lat", "lon")
+        searched = (
+            pair_table(blocked, room.select(F.col("venue").alias("to"), "vlat", "vlon"))
             .join(refused.select("tkey", F.col("venue").alias("to")), ["tkey", "to"], "left_anti")
             .withColumn("d", planar_distance("lat", "lon", "vlat", "vlon"))
             .groupBy("tkey", "lat", "lon")
             .agg(F.min(F.struct("d", "to")).alias("b"))
             .select("tkey", "lat", "lon", F.col("b.to").alias("venue"), F.col("b.d").alias("dist"))
         )
+        asks = direct.select("tkey", "lat", "lon", "venue", "dist").unionByName(searched)
         assign = runtime.cut_lineage(staying.unionByName(asks))
     named = venues.select("venue", "code")
     return (
