@@ -392,16 +392,16 @@ def approx_teams_per_event(raw: DataFrame, lg_k: int = 12) -> DataFrame:
     map-side, so a championship event with a large share of the rows costs
     no more shuffle than any other.
     """
-    parsed = parse_match_keys(raw)
-    rows = parsed.groupBy("year", "event").agg(F.count(F.lit(1)).alias("rows"))
-    teams = (
-        slot_rows(parsed, keep=("year", "event"))
-        .where(F.col("team").isNotNull())
+    # Every parsed row yields exactly six slot rows (NULL slots included), so
+    # one aggregate over the slots gives both the sketch and the row count;
+    # the sketch skips NULL slots.
+    return (
+        slot_rows(parse_match_keys(raw), keep=("year", "event"))
         .groupBy("year", "event")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("team", lg_k)).alias("teams"))
-    )
-    return rows.join(teams, ["year", "event"], "left").select(
-        "year", "event", F.coalesce(F.col("teams"), F.lit(0)).cast("long").alias("teams"), "rows"
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("team", lg_k)).cast("long").alias("teams"),
+            (F.count(F.lit(1)) / 6).cast("long").alias("rows"),
+        )
     )
 
 
