@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldhouse import runtime
+from fieldhouse.functions.geo import planar_distance
 from fieldhouse.operators.dimensions import eligible_events, point
-from fieldhouse.operators.nearest import PLANAR, nearest_neighbours
+from fieldhouse.operators.nearest import PLANAR, nearest_neighbours, pair_table
 
 
 def nearest_event(
@@ -172,10 +174,6 @@ def balanced_assignment(
     so a popular venue never gathers all of its teams in one task.  State
     is checkpointed every round.
     """
-    from fieldhouse import runtime
-    from fieldhouse.functions.geo import planar_distance
-    from fieldhouse.operators.nearest import pair_table
-
     us = country_teams(teams, country).select(
         F.concat_ws("", F.lit("frc"), F.col("team_number_yearly")).alias("teamid"),
         "fk_program_seasons",

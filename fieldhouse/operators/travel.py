@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fieldhouse import runtime
 from fieldhouse.functions.geo import haversine_miles
-from fieldhouse.operators.dimensions import active_airports, competition_events, served_airports
-from fieldhouse.operators.nearest import BRUTE_FORCE_LIMIT, HAVERSINE, nearest_neighbours, pair_table
+from fieldhouse.operators.dimensions import active_airports, competition_events, eligible_events, served_airports
+from fieldhouse.operators.nearest import BRUTE_FORCE_LIMIT, HAVERSINE, PLANAR, nearest_neighbours, pair_table
 
 
 def _airport_candidates(airports: DataFrame, fares: DataFrame) -> DataFrame:
@@ -334,9 +334,6 @@ def team_travel_burden(teams: DataFrame, events: DataFrame, airports: DataFrame,
     study's rule) and its nearest served airport (haversine miles), to spot
     teams far from any venue or airport.  Both are exact nearest-neighbour
     searches over distinct locations; rows without coordinates get NULLs."""
-    from fieldhouse.operators.dimensions import eligible_events
-    from fieldhouse.operators.nearest import PLANAR
-
     ev = eligible_events(events).select(
         F.col("event_code").alias("key"), F.col("lat").alias("clat"), F.col("lon").alias("clon")
     )
