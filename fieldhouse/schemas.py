@@ -79,7 +79,7 @@ def struct_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def _split_ddl(ddl: str) -> list[tuple[str, str]]:
+def split_ddl(ddl: str) -> list[tuple[str, str]]:
     """``(name, type)`` pairs of a DDL column list, without a Spark session."""
     out, depth, start = [], 0, 0
     for i, ch in enumerate(ddl + ","):
@@ -96,4 +96,4 @@ def _split_ddl(ddl: str) -> list[tuple[str, str]]:
 
 def column_names(ddl: str) -> list[str]:
     """Column names of a DDL column list."""
-    return [name for name, _ in _split_ddl(ddl)]
+    return [name for name, _ in split_ddl(ddl)]

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.schemas import AIRPORTS, FARES, RAW_EVENTS, RAW_MATCHES, RAW_TEAMS, ROUTES, _split_ddl
+from fieldhouse.schemas import AIRPORTS, FARES, RAW_EVENTS, RAW_MATCHES, RAW_TEAMS, ROUTES, split_ddl
 
 # An unquoted empty field is NULL and a quoted one ("") an empty string.
 # The reader maps unquoted empty fields to ``nullValue`` and quoted ones to
@@ -39,7 +39,7 @@ _KEEP_TEXT = {
 
 
 def _text_schema(ddl: str) -> str:
-    return ", ".join(f"`{name}` string" for name, _ in _split_ddl(ddl))
+    return ", ".join(f"`{name}` string" for name, _ in split_ddl(ddl))
 
 
 def _strict_cast(c: Column, typ: str, name: str) -> Column:
@@ -75,7 +75,7 @@ def read_typed_csv(
     for k, v in options.items():
         reader = reader.option(k, v)
     text = reader.schema(_text_schema(ddl)).csv(path)
-    cols = [_strict_cast(F.col(f"`{n}`"), t, n) for n, t in _split_ddl(ddl) if n not in drop]
+    cols = [_strict_cast(F.col(f"`{n}`"), t, n) for n, t in split_ddl(ddl) if n not in drop]
     return text.select(*cols)
 
 
@@ -110,7 +110,7 @@ def read_routes(spark: SparkSession, path: str) -> DataFrame:
     """The quarterly route table; every field is required."""
     df = read_typed_csv(spark, path, ROUTES, multi_line=False)
     missing = F.lit(False)
-    for name, _ in _split_ddl(ROUTES):
+    for name, _ in split_ddl(ROUTES):
         missing = missing | F.col(name).isNull()
     guard = F.when(missing, F.raise_error(F.lit("route row with an empty field"))).otherwise(F.lit(True))
     return df.where(guard)
