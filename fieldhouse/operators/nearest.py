@@ -19,16 +19,17 @@ key.  It never builds a full Cartesian product of two large tables:
    neighbouring cell.  The rest are retried with a four times larger cell;
    once a cell spans the whole domain every candidate is a neighbour, so the
    last round is exact as well.  Between rounds the unresolved points are
-   checkpointed to the shared folder.  The first cell side is shrunk until
-   no cell holds more than ``CELL_OCCUPANCY`` candidates, so hot spots are
-   searched finely and the pairs per point stay bounded there.
+   checkpointed to the shared folder.  Candidates sit in leaf cells that
+   hold at most ``CELL_OCCUPANCY`` of them, and a point only opens the
+   leaves that can hold its nearest candidate, so a dense hot spot costs
+   its neighbours a few leaf boxes rather than all of its candidates.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
@@ -167,33 +168,74 @@ def _fitting_cell(cands: DataFrame, metric: str, c: float, cell_occupancy: int)
     return c
 
 
+def _coords(metric: str, lat: str, lon: str) -> list[Column]:
+    """Search coordinates: (lat, lon) degrees in the plane, unit vectors on
+    the sphere (where straight-line distance grows with great-circle miles)."""
+    if metric == PLANAR:
+        return [F.col(lat), F.col(lon)]
+    return list(unit_vector(lat, lon))
+
+
 def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy: int = CELL_OCCUPANCY) -> DataFrame:
+    """Exact nearest candidates through a two-level grid.
+
+    Leaf cells have the side ``c0`` at which no cell holds more than
+    ``cell_occupancy`` candidates.  Round ``k`` searches coarse cells of side
+    ``c = c0 * 4**k`` (leaf cells nest exactly inside them).  A point first
+    meets the occupied leaf cells of its 3 x 3 (x 3) coarse neighbourhood,
+    not their candidates: the smallest farthest-corner distance to a
+    non-empty leaf bounds its nearest distance, so only leaves whose nearest
+    corner lies within that bound are opened.  A point whose best candidate
+    lies within ``c`` is exact; the rest go to the next round.
+    """
     dims = 2 if metric == PLANAR else 3
-    cells = _planar_cells if metric == PLANAR else _sphere_cells
     # A cell side from which every candidate is a neighbour of every point.
     whole = 360.0 if metric == PLANAR else 2.0
-    cnames = [f"g{i}" for i in range(dims)]
+    leaf = [f"l{i}" for i in range(dims)]
+    coarse = [f"g{i}" for i in range(dims)]
     offsets = [()]
     for _ in range(dims):
         offsets = [o + (d,) for o in offsets for d in (-1, 0, 1)]
 
-    c = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy)
-    remaining = pts
+    c0 = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy)
+    # Leaf boxes are widened a little so that rounding in the cell
+    # arithmetic can only make the distance bounds looser, never wrong.
+    margin = c0 * 1e-6
+
+    def leaf_ids(lat: str, lon: str) -> list[Column]:
+        return [F.floor(v / c0).alias(n) for v, n in zip(_coords(metric, lat, lon), leaf)]
+
+    cand_leaf = runtime.cut_lineage(cands.select("key", "clat", "clon", *leaf_ids("clat", "clon")))
+    leaves = runtime.cut_lineage(cand_leaf.groupBy(*leaf).agg(F.count(F.lit(1)).alias("n")))
+    remaining = runtime.cut_lineage(pts.select("lat", "lon", *leaf_ids("lat", "lon")))
     found: list[DataFrame] = []
+    ratio = 1
     while True:
+        c = c0 * ratio
         final = c >= whole
-        # Candidates are copied into every neighbouring cell and each point
-        # looks only in its own cell: the same pairs as searching the
-        # neighbourhood, but the copies are made on the smaller side, and
-        # while those copies are small Spark broadcasts them, so points are
-        # never shuffled for the search.
-        home_c = cells(c, "clat", "clon")
-        around = F.array(
-            *[F.struct(*[(h + d).alias(n) for h, d, n in zip(home_c, o, cnames)]) for o in offsets]
+        home = [F.floor(F.col(n) / ratio) for n in leaf]
+        around = F.array(*[F.struct(*[(h + d).alias(g) for h, d, g in zip(home, o, coarse)]) for o in offsets])
+        leaf_near = leaves.select(*leaf, F.inline(around))
+        pt_coarse = remaining.select(
+            "lat", "lon", *[F.floor(F.col(n) / ratio).alias(g) for n, g in zip(leaf, coarse)]
+        )
+        met = pt_coarse.join(leaf_near, coarse)
+        gaps, fars = [], []
+        for x, n in zip(_coords(metric, "lat", "lon"), leaf):
+            lo = F.col(n) * c0 - margin
+            hi = (F.col(n) + 1) * c0 + margin
+            gaps.append(F.greatest(lo - x, F.lit(0.0), x - hi))
+            fars.append(F.greatest(F.abs(x - lo), F.abs(x - hi)))
+        nearest_corner = F.sqrt(sum(g * g for g in gaps))
+        farthest_corner = F.sqrt(sum(f * f for f in fars))
+        bound = F.min("far").over(Window.partitionBy("lat", "lon"))
+        opened = (
+            met.select("lat", "lon", *leaf, nearest_corner.alias("near"), farthest_corner.alias("far"))
+            .withColumn("bound", bound)
+            .where(F.col("near") <= F.col("bound") * (1 + _SLACK))
+            .select("lat", "lon", *leaf)
         )
-        cand_cells = cands.select("key", "clat", "clon", F.inline(around))
-        pt_cells = remaining.select("lat", "lon", *[e.alias(n) for e, n in zip(cells(c, "lat", "lon"), cnames)])
-        best = _arg_min(pt_cells.join(cand_cells, cnames), metric)
+        best = _arg_min(opened.join(cand_leaf, leaf), metric)
         if final:
             found.append(best)
             break
@@ -208,7 +250,7 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
         remaining = runtime.cut_lineage(remaining.join(exact.select("lat", "lon"), ["lat", "lon"], "left_anti"))
         if remaining.isEmpty():
             break
-        c = min(c * 4, whole)
+        ratio *= 4
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
