@@ -51,3 +51,28 @@ def test_with_geodistance_adds_miles(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (None, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
     got = [r.geodistance for r in with_geodistance(df, "a", "b", "c", "d").collect()]
     assert got[0] == pytest.approx(69.170323, abs=1e-6) and got[1] is None
+
+
+def test_clustered_layout_has_disjoint_key_ranges(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fieldhouse.sources.snapshots import write_clustered
+
+    fares = spark.read.parquet(f"{tables}/fare_markets.parquet").select("year", "quarter", "origin", "dest", "mktfare")
+    out = str(tmp_path / "fares")
+    stored = write_clustered(fares, ["origin", "dest"], out, partitions=4, partition_by=("year", "quarter"))
+    assert stored.columns == fares.columns
+    assert stored.count() == fares.count()
+    per_file = (
+        spark.read.parquet(out)
+        .groupBy(F.input_file_name().alias("f"), "year", "quarter")
+        .agg(F.min("origin").alias("lo"), F.max("origin").alias("hi"))
+        .collect()
+    )
+    by_folder = {}
+    for r in per_file:
+        by_folder.setdefault((r.year, r.quarter), []).append((r.lo, r.hi))
+    for ranges in by_folder.values():
+        ranges.sort()
+        for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+            assert hi1 <= lo2
