@@ -60,3 +60,39 @@ def test_distance_is_symmetric_and_bounded(spark, pairs):
         assert abs(r.ab - r.ba) <= 1e-9 * max(1.0, r.ab)
         assert 0 <= r.ab <= 12450.658217 + 1e-6
         assert r.aa == 0
+
+
+venue_rows = st.lists(
+    st.tuples(st.integers(0, 5), st.integers(0, 5), st.one_of(st.none(), st.integers(0, 3))), min_size=1, max_size=6
+)
+team_points = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1, max_size=25)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(venue_rows, team_points)
+def test_balanced_assignment_never_ends_over_capacity(spark, venues, points):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fieldhouse.operators import capacity as C
+
+    d = dt.date(2017, 3, 1)
+    # Invented regionals on a small grid and teams on the same grid.
+    events = spark.createDataFrame(
+        [(f"E{i}", "Regional", "US", 2017, d, cap, float(x), float(y), str(i)) for i, (x, y, cap) in enumerate(venues)],
+        "event_code string, event_subtype_moniker string, countrycode string, event_season int, date_start date, "
+        "capacity_total int, lat double, lon double, id string",
+    )
+    teams = spark.createDataFrame(
+        [(str(i), "251", "US", float(x), float(y)) for i, (x, y) in enumerate(points)],
+        "team_number_yearly string, fk_program_seasons string, countrycode string, lat double, lon double",
+    )
+    out = C.balanced_assignment(teams, events)
+    assert out.count() == len(points)
+    caps = C._venues(events).select("venue", "cap")
+    load = out.where(F.col("venue").isNotNull()).groupBy("venue").count()
+    assert load.join(caps, "venue").where(F.col("cap").isNotNull() & (F.col("count") > F.col("cap"))).count() == 0
+    for r in out.collect():
+        assert r.nearest_code is not None
+        assert r.moved == (r.venue != r.first_venue)
