@@ -39,10 +39,16 @@ def airport_departures(spark: SparkSession, root: str) -> DataFrame:
     return FA.airport_departures(_fares(spark, root))
 
 
-def unknown_fare_airports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def unknown_fare_airports(
+    spark: SparkSession, root: str, out: str | None = None, fare_snapshot: str | None = None
+) -> DataFrame:
     """Fare airport codes with no airport record, written as a validation
-    report (to ``out``, or a fresh folder beside the session's snapshots)."""
+    report: to ``out``; else beside ``fare_snapshot`` (the stored fare
+    table) as ``<fare_snapshot>_airport_check``; else to a fresh folder
+    under the session's checkpoint root."""
     report = FA.unknown_fare_airports(_fares(spark, root), read_table(spark, root, AIRPORT_RECORDS))
+    if out is None and fare_snapshot is not None:
+        out = f"{fare_snapshot.rstrip('/')}_airport_check"
     return write_snapshot(report, out or runtime.scratch_path(spark, "fare_airport_check"))
 
 

@@ -93,3 +93,11 @@ def test_route_quantiles_within_rank_tolerance(spark, tables):
             assert lo < hi, "the estimate is one of the route's fares"
             target = q * n
             assert lo - slack <= target <= hi + slack
+
+
+def test_fare_check_written_beside_snapshot(spark, tables, tmp_path):
+    import os
+
+    snap = str(tmp_path / "fare_markets")
+    FP.unknown_fare_airports(spark, tables, fare_snapshot=snap)
+    assert os.path.isdir(snap + "_airport_check")
