@@ -51,7 +51,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token sequences of at most 1024 ids, none of which needs padding."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -77,9 +77,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
     """Every document cut into sequences of at most 1024 token ids."""
-    return packing.pack(documents(spark, root), tokenizer_file or _tokenizer("byte_bpe_50k.json")).drop("ids")
+    return packing.pack(documents(spark, root), ranks_file or _tokenizer("byte_bpe_50k.tiktoken")).drop("ids")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
