@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.llm import decontamination, language, lines, minhash, near_duplicates, packing, quality, tokens, urls
+from fieldhouse.llm import decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
 from fieldhouse.llm.tables import BENCHMARK, LABELS, PAGES, documents, held_out
 from fieldhouse.sources.tables import read_table
 
@@ -31,6 +31,19 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that a smaller one already has, in strings of
+    50 bytes or more."""
+    found = repeats.remove_repeats(documents(spark, root))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document lie in 10-word benchmark windows."""
     found = decontamination.contamination(documents(spark, root).select("doc_id", "text"), read_table(spark, root, BENCHMARK))
