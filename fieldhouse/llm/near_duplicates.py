@@ -6,9 +6,10 @@ bands follow from the similarity and the recall asked for.  Nodes that agree
 in a band meet in a bucket and are compared on their full n-gram sets:
 
 1. Each node with the smallest one of its bucket (the pivot).
-2. Nodes that are in different groups after that, if their similarities to
-   the pivot allow it: ``1 - Jaccard`` is a distance, so two texts cannot be
-   closer than the difference of their distances to a third.
+2. Nodes that are in different groups after that, if two bounds allow it.
+   ``1 - Jaccard`` is a distance, so two texts cannot be closer than the
+   difference of their distances to the pivot.  And n-grams that no other
+   node of this step has cannot be shared.
 
 So a bucket of very many near copies costs one comparison each, and no link
 that would join two groups is lost.  Groups are connected components.
@@ -110,6 +111,16 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("u", "v", (shared / (F.size("gu") + F.size("gv") - shared)).alias("j")).groupBy("u", "v").agg(F.max("j").alias("j"))
 
 
+def _shareable(sets: DataFrame) -> DataFrame:
+    """Per ``node``: the size of its n-gram set, and how many of these
+    another node has too."""
+    grams = sets.select("doc_key", F.explode("grams").alias("gram"))
+    lone = grams.groupBy("gram").agg(F.min("doc_key").alias("node"), F.max("doc_key").alias("last")).where("node = last")
+    lone = lone.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
+    sizes = sets.groupBy(F.col("doc_key").alias("node")).agg(F.max(F.size("grams")).alias("size"))
+    return sizes.join(lone, "node", "left").select("node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("shareable"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, size: int = SHINGLE) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of at
     least ``similarity``.
@@ -147,12 +158,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     )
     mixed = apart.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
     apart = _stored(apart.join(mixed, "band"), "apart")
-    other = apart.select("band", F.col("node").alias("v"), F.col("component").alias("vc"), F.col("j").alias("vj"))
+    apart = apart.join(_shareable(sets.join(apart.select(F.col("node").alias("doc_key")).distinct(), "doc_key", "left_semi")), "node")
+    other = apart.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "j", "size", "shareable")))
+    most = F.least("shareable", "other_shareable")
     more = (
-        apart.withColumnRenamed("node", "u")
-        .join(other, "band")
-        .where((F.col("u") < F.col("v")) & (F.col("component") != F.col("vc")) & (F.abs(F.col("j") - F.col("vj")) <= 1 - similarity + 1e-9))
-        .select("u", "v")
+        apart.join(other, "band")
+        .where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
+        .where(F.abs(F.col("j") - F.col("other_j")) <= 1 - similarity + 1e-9)
+        .where(most >= (similarity - 1e-9) * (F.col("size") + F.col("other_size") - most))
+        .select(F.col("node").alias("u"), F.col("other_node").alias("v"))
         .distinct()
     )
     late = _stored(_compare(more, sets).where(F.col("j") >= similarity), "late-links")

@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 from fieldhouse.llm import text as T
 from fieldhouse.llm.tables import id_key
 
-BLOCK = 4 << 20
-NAMES_PER_BUCKET = 1 << 20
+BLOCK = 2 << 20
+PART = 1 << 18  # bytes of a block that are named at a time
+NAMES_PER_BUCKET = 1 << 19
 LONGEST_REACH = 63  # strings per anchor, one bit each
 
 
@@ -86,7 +87,7 @@ class Anchored:
         self.start = self.count = self.text = empty
         if n <= 0:
             return
-        short_names, self.full = _named(data, (short, length))
+        short_names, full = _named(data, (short, length))
         anchor = _smallest(short_names, length - short + 1)[:n]
         owner = np.repeat(np.arange(offsets.size - 1, dtype=np.int32), np.diff(offsets))
         inside = owner[:n] == owner[length - 1 :]
@@ -98,11 +99,11 @@ class Anchored:
         self.count = end - self.start + 1
         self.text = owner[self.start].astype(np.int64)
         self.name = short_names[anchor[self.start]]
-        self.content = T.mix(self.full[self.start] + T.mix(self.full[end] + self.count.astype(np.uint64)))
+        self.content = T.mix(full[self.start] + T.mix(full[end] + self.count.astype(np.uint64)))
 
 
 def _parts(table: pa.Table, length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Anchored]]:
-    for rows, data, offsets in T.column_blocks(iter(table.combine_chunks().to_batches())):
+    for rows, data, offsets in T.column_blocks(iter(table.combine_chunks().to_batches()), limit=PART):
         yield rows, rows.column("doc_key").to_numpy(), Anchored(data, offsets, length)
 
 
@@ -205,10 +206,18 @@ def _send_contexts(length: int, bits: int):
         parts, content, doc = _contexts(table, _shared(table, replies.to_pylist(), length), length)
         name, doc, run = _distinct_contexts(parts, content, doc)
         size = np.concatenate([a.count[k] for _, _, a, k in parts])[run] + length - 1
-        text = [a.data[s : s + n].tobytes() for _, _, a, k in parts for s, n in zip(a.start[k].tolist(), (a.count[k] + length - 1).tolist())]
+        whole = np.concatenate([a.data for _, _, a, _ in parts]).tobytes()
+        begins = np.cumsum([0, *(a.data.size for _, _, a, _ in parts)])
+        begin = np.concatenate([a.start[k] + at for (_, _, a, k), at in zip(parts, begins)])[run]
         block = table.column("block")[0].as_py()
         out = [
-            {"bucket": b, "block": block, "docs": doc[s].tobytes(), "sizes": size[s].astype(np.uint8).tobytes(), "bytes": b"".join(text[i] for i in run[s])}
+            {
+                "bucket": b,
+                "block": block,
+                "docs": doc[s].tobytes(),
+                "sizes": size[s].astype(np.uint8).tobytes(),
+                "bytes": b"".join(whole[i : i + n] for i, n in zip(begin[s].tolist(), size[s].tolist())),
+            }
             for b, s in _buckets(name, bits)
         ]
         return pa.Table.from_pylist(out, schema)
@@ -309,7 +318,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     names = by_block.applyInArrow(_send_names(length, bits), "bucket long, block long, names binary, twice binary")
     shared = names.groupBy("bucket").applyInArrow(_find_shared, REPLY_DDL)
     contexts = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        _send_contexts(length, bits), "bucket long, block long, docs binary, sizes binary, bytes binary"
+        _send_contexts(length, bits + 2), "bucket long, block long, docs binary, sizes binary, bytes binary"
     )
     repeats = contexts.groupBy("bucket").applyInArrow(_find_repeats(length), REPLY_DDL)
     result = T.widened(docs.select("doc_id").schema, n_bytes="long", spans="array<struct<start:long,stop:long>>", kept="binary")
