@@ -159,13 +159,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     mixed = apart.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
     apart = _stored(apart.join(mixed, "band"), "apart")
     apart = apart.join(_shareable(sets.join(apart.select(F.col("node").alias("doc_key")).distinct(), "doc_key", "left_semi")), "node")
-    other = apart.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "j", "size", "shareable")))
+    apart = apart.join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
+    other = apart.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "j", "size", "shareable", "bands")))
     most = F.least("shareable", "other_shareable")
     more = (
         apart.join(other, "band")
         .where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
         .where(F.abs(F.col("j") - F.col("other_j")) <= 1 - similarity + 1e-9)
         .where(most >= (similarity - 1e-9) * (F.col("size") + F.col("other_size") - most))
+        .where(F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("band"))  # once, in the first band they share
         .select(F.col("node").alias("u"), F.col("other_node").alias("v"))
         .distinct()
     )

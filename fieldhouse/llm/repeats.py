@@ -98,7 +98,8 @@ class Anchored:
         self.start, end = np.flatnonzero(first), np.flatnonzero(last)
         self.count = end - self.start + 1
         self.text = owner[self.start].astype(np.int64)
-        self.name = short_names[anchor[self.start]]
+        # Named anew: the smallest names all begin alike, and would share a bucket.
+        self.name = T.mix(short_names[anchor[self.start]] * T._factor(50))
         self.content = T.mix(full[self.start] + T.mix(full[end] + self.count.astype(np.uint64)))
 
 
@@ -107,12 +108,13 @@ def _parts(table: pa.Table, length: int) -> Iterator[tuple[pa.RecordBatch, np.nd
         yield rows, rows.column("doc_key").to_numpy(), Anchored(data, offsets, length)
 
 
-def _first_by(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the smallest document of each, and the largest."""
-    order = np.lexsort((doc, key))
-    key, doc = key[order], doc[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if key.size else np.zeros(0, np.int64)
-    return key[first], doc[first], doc[np.append(first[1:], key.size) - 1] if key.size else doc
+def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``key``, where each group of equals starts in
+    it, and the size of each group."""
+    order = np.argsort(key)
+    ordered = key[order]
+    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if key.size else order
+    return order, start, np.diff(start, append=key.size)
 
 
 def _buckets(names: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
@@ -127,8 +129,12 @@ def _block_names(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The block's distinct anchor names, sorted, and whether two of its
     documents have each.  Names keep 48 bits; the rest would not pay."""
     found = [(a.name >> np.uint64(16) << np.uint64(16), docs[a.text]) for _, docs, a in _parts(table, length)]
-    name, low, high = _first_by(*(np.concatenate(x) for x in zip(*found)))
-    return name, low != high
+    name, doc = (np.concatenate(x) for x in zip(*found))
+    order, start, _ = _groups(name)
+    if not start.size:
+        return name, np.zeros(0, bool)
+    doc = doc[order]
+    return name[order][start], np.minimum.reduceat(doc, start) != np.maximum.reduceat(doc, start)
 
 
 def _shared(table: pa.Table, replies: list[dict], length: int) -> np.ndarray:
@@ -242,8 +248,10 @@ def _find_repeats(length: int):
             names.append(full[begin + np.arange(begin.size)])
         names, owner = np.concatenate(names), np.repeat(np.arange(sizes.size), count)
         bit = np.arange(owner.size) - np.repeat(np.cumsum(count) - count, count)
-        key, low, _ = _first_by(names, docs[owner])
-        again = low[np.searchsorted(key, names)] < docs[owner]
+        order, start, size = _groups(names)
+        doc = docs[owner]
+        again = np.zeros(names.size, bool)
+        again[order] = np.repeat(np.minimum.reduceat(doc[order], start), size) < doc[order]
         masks = np.bitwise_or.reduceat(again.astype(np.uint64) << bit.astype(np.uint64), np.cumsum(count) - count)
         cuts = np.cumsum([0, *(len(r["sizes"]) for r in rows)])
         return pa.Table.from_pylist(
