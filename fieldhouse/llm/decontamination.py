@@ -97,11 +97,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
         .agg(F.countDistinct("word").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
     )
     # Written first, so that its true size decides how the join runs.
-    hits = runtime.cut_lineage(hits)
+    hits = runtime.cut_lineage(hits.withColumnsRenamed({"doc_key": "_doc", "text_key": "_text"}))
     return (
-        docs.withColumns({"doc_key": id_key(F.col("doc_id")), "text_key": F.xxhash64("text"), "n_words": F.size(words(F.col("text"))).cast("long")})
-        .join(F.broadcast(hits) if runtime.row_count_at_most(hits, runtime.BROADCAST_ROW_LIMIT) else hits, ["doc_key", "text_key"], "left")
-        .drop("doc_key", "text_key")
+        docs.withColumns({"_doc": id_key(F.col("doc_id")), "_text": F.xxhash64("text"), "n_words": F.size(words(F.col("text"))).cast("long")})
+        .join(F.broadcast(hits) if runtime.row_count_at_most(hits, runtime.BROADCAST_ROW_LIMIT) else hits, ["_doc", "_text"], "left")
+        .drop("_doc", "_text")
         .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long"))
         .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
         .withColumn("contaminated", F.col("n_hit") > 0)

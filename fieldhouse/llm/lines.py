@@ -124,21 +124,22 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5,
         lines.join(shared, HASHES)
         .where(F.col("doc_key") < F.col("last_doc"))
         .groupBy("doc_key")
-        .agg(F.collect_set(F.struct(*HASHES)).alias("gone"))
+        .agg(F.collect_set(F.struct(*HASHES)).alias("_gone"))
+        .withColumnRenamed("doc_key", "_doc")
     )
     drops = runtime.cut_lineage(drops)
     if runtime.row_count_at_most(drops, runtime.BROADCAST_ROW_LIMIT // 20):
         drops = F.broadcast(drops)
     all_lines = _lines(F.col("text"))
-    kept = F.when(F.col("gone").isNull(), all_lines).otherwise(
-        F.filter(all_lines, lambda line: ~((F.length(line_key(line)) >= min_length) & F.array_contains("gone", _hashes(line_key(line)))))
+    kept = F.when(F.col("_gone").isNull(), all_lines).otherwise(
+        F.filter(all_lines, lambda line: ~((F.length(line_key(line)) >= min_length) & F.array_contains("_gone", _hashes(line_key(line)))))
     )
     return (
-        docs.withColumn("doc_key", id_key(F.col("doc_id")))
-        .join(drops, "doc_key", "left")
-        .withColumn("kept_lines", kept)
+        docs.withColumn("_doc", id_key(F.col("doc_id")))
+        .join(drops, "_doc", "left")
+        .withColumn("_kept", kept)
         .withColumn("n_lines", F.size(all_lines).cast("long"))
-        .withColumn("n_dropped", F.col("n_lines") - F.size("kept_lines"))
-        .withColumn("kept_text", F.array_join("kept_lines", "\n"))
-        .drop("doc_key", "gone", "kept_lines")
+        .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
+        .withColumn("kept_text", F.array_join("_kept", "\n"))
+        .drop("_doc", "_gone", "_kept")
     )

@@ -189,12 +189,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 def keep_one(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the
     smallest id.  Every column of ``docs`` stays.  Repeated rows become one."""
-    found = near_duplicates(docs, similarity)
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(id_key(F.col("doc_id")).alias("doc_key"), "text_key").distinct()
-    repeated = found.groupBy("doc_id", "text_key").count().where("count > 1").select(id_key(F.col("doc_id")).alias("doc_key"), "text_key")
-    keyed = docs.withColumns({"doc_key": id_key(F.col("doc_id")), "text_key": F.coalesce(F.xxhash64("text"), F.lit(0))})
-    keys = ["doc_key", "text_key"]
-    state = runtime.cut_lineage(gone.withColumn("state", F.lit(2)).unionByName(repeated.withColumn("state", F.lit(1))).groupBy(*keys).agg(F.max("state").alias("state")))
-    marked = keyed.join(state, keys, "left")
-    once = marked.where("state is null").drop(*keys, "state")
-    return once.unionByName(marked.where("state = 1").dropDuplicates(keys).drop(*keys, "state"))
+    found = near_duplicates(docs, similarity).withColumn("doc_key", id_key(F.col("doc_id")))
+    copy = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    marks = (
+        found.groupBy(F.col("doc_key").alias("_doc"), F.coalesce("text_key", F.lit(0)).alias("_text"))
+        .agg(F.max(copy.cast("int")).alias("_copy"), F.count(F.lit(1)).alias("_rows"))
+        .where("_copy = 1 or _rows > 1")
+    )
+    marks = runtime.cut_lineage(marks)
+    keys = ["_doc", "_text"]
+    keyed = docs.withColumns({"_doc": id_key(F.col("doc_id")), "_text": F.coalesce(F.xxhash64("text"), F.lit(0))})
+    marked = keyed.join(marks, keys, "left")
+    once = marked.where("_rows is null")
+    repeated = marked.where("_rows > 1 and _copy = 0").dropDuplicates(keys)
+    return once.unionByName(repeated).select(*docs.columns)
