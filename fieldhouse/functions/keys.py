@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Match key pattern: four-digit year, event up to the next underscore, the
-# level up to the last "m" + digits, and that "m" with its digits.
-MATCH_KEY_PATTERN = r"([0-9]{4})(.*?)_(.*)(m[0-9]+)"
+# level up to the last "m" + digits, and that "m" with its digits.  The text
+# between may hold line breaks.
+MATCH_KEY_PATTERN = r"(?s)([0-9]{4})(.*?)_(.*)(m[0-9]+)"
 
 # The capture groups, in the order of the pattern.
 KEY_PARTS = ("year", "event", "level", "match")

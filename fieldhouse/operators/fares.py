@@ -155,37 +155,36 @@ def route_fare_quantiles(fares: DataFrame, accuracy: int = 1000) -> DataFrame:
 def origin_fare_means_sampled(
     fares: DataFrame,
     fraction: float = 0.01,
+    error: float = 0.007,
     min_fares: int = 1000,
-    target_sample: int = 20_000,
     seed: int = 17,
 ) -> DataFrame:
     """Mean fare per origin estimated from a Bernoulli sample of its rows.
 
-    Each origin is sampled at ``fraction``, raised where needed so that about
-    ``target_sample`` of its fares are drawn (all of them for a small
-    origin); that keeps the relative error near 1% for every origin while
-    large origins are read at the base rate.  Per-origin counts are exact and
-    come from one aggregate, which also sets the rates.
+    ``error`` is the relative standard error allowed for every mean.  With
+    ``n`` fares whose standard deviation is ``v`` times their mean, it takes
+    ``m = (v / error) ** 2`` draws from an endless supply, and so a share of
+    ``m / (m + n)`` of the fares at hand.  ``fraction`` is the least share to
+    draw of any origin.  Counts and spread come from one
+    aggregate; the counts are exact.
     """
     # The draw is made on the scan output, whose row order is fixed by the
     # input splits, so a retried task draws the same sample.
     located = fares.where(F.col("mktfare").isNotNull()).withColumn("_u", F.rand(seed))
     counts = fares.groupBy("origin").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("mktfare").alias("n_fares")
+        F.count(F.lit(1)).alias("rows"),
+        F.count("mktfare").alias("n_fares"),
+        F.coalesce((F.stddev_pop("mktfare") / F.nullif(F.avg("mktfare"), F.lit(0.0))) ** 2, F.lit(1.0)).alias("spread"),
     ).where(F.col("n_fares") >= min_fares)
-    rates = counts.select(
-        "origin",
-        F.greatest(F.lit(fraction), F.least(F.lit(1.0), F.lit(float(target_sample)) / F.col("n_fares"))).alias(
-            "rate"
-        ),
-    )
+    draws = F.greatest(F.col("spread"), F.lit(1e-4)) / F.lit(error**2)
+    rates = counts.select("origin", F.greatest(F.lit(fraction), draws / (draws + F.col("n_fares"))).alias("rate"))
     sample = located.join(rates, "origin").where(F.col("_u") < F.col("rate"))
     est = sample.groupBy("origin").agg(F.avg("mktfare").alias("est_fare"))
     return counts.join(est, "origin").select("origin", "rows", "est_fare")
 
 
 def fare_outliers(fares: DataFrame, factor: float = 10.0, accuracy: int = 10_000) -> DataFrame:
-    """Routes whose fares include values ``factor`` times their median.
+    """Routes whose fares include values of at least ``factor`` times their median.
 
     The median per route is an approximate percentile (rank error at most
     ``fares / accuracy``); the route table it produces is bounded by the
@@ -197,7 +196,7 @@ def fare_outliers(fares: DataFrame, factor: float = 10.0, accuracy: int = 10_000
     medians = priced.groupBy("origin", "dest").agg(
         F.count(F.lit(1)).alias("fares"), F.percentile_approx("mktfare", 0.5, accuracy).alias("median_fare")
     )
-    high = F.col("mktfare") > F.col("median_fare") * F.lit(factor)
+    high = F.col("mktfare") >= F.col("median_fare") * F.lit(factor)
     return (
         priced.join(medians.where(F.col("median_fare") > 0), ["origin", "dest"])
         .where(high)

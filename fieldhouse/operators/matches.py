@@ -395,12 +395,13 @@ def approx_teams_per_event(raw: DataFrame, lg_k: int = 12) -> DataFrame:
     """
     # Every parsed row yields exactly six slot rows (NULL slots included), so
     # one aggregate over the slots gives both the sketch and the row count;
-    # the sketch skips NULL slots.
+    # the sketch skips NULL slots.  It takes hashes, as it would also skip
+    # a team without a name.
     return (
         slot_rows(parse_match_keys(raw), keep=("year", "event"))
         .groupBy("year", "event")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("team", lg_k)).cast("long").alias("teams"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("team").isNotNull(), F.xxhash64("team")), lg_k)).cast("long").alias("teams"),
             (F.count(F.lit(1)) / 6).cast("long").alias("rows"),
         )
     )

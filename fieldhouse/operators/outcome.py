@@ -38,7 +38,7 @@ def prior_records(raw: DataFrame) -> DataFrame:
 def match_features(raw: DataFrame) -> DataFrame:
     """Decided matches with alliance features and the ``red_won`` label."""
     parsed = parse_match_keys(raw).where(
-        F.col("redscore").isNotNull() & F.col("bluescore").isNotNull() & (F.col("redscore") != F.col("bluescore"))
+        (F.col("redscore") >= 0) & (F.col("bluescore") >= 0) & (F.col("redscore") != F.col("bluescore"))
     ).withColumn("row_key", F.xxhash64(*raw.columns))
     prior = prior_records(raw)
     slots = parsed.select(

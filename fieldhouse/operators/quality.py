@@ -53,10 +53,10 @@ def write_checked_matches(raw: DataFrame, path: str) -> tuple[DataFrame, DataFra
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     checked.write.mode("overwrite").partitionBy("status").parquet(path)
-    spark = raw.sparkSession
-    clean = spark.read.parquet(f"{path}/status=clean") if _exists(spark, f"{path}/status=clean") else raw.limit(0)
-    bad = spark.read.parquet(f"{path}/status=quarantine")
-    return clean.drop("reason"), bad
+    # A given schema also reads a folder in which one of the two is missing.
+    stored = raw.sparkSession.read.schema(checked.schema).parquet(path)
+    clean = stored.where("status = 'clean'").drop("status", "reason")
+    return clean, stored.where("status = 'quarantine'").drop("status")
 
 
 def _exists(spark, path: str) -> bool:

@@ -9,6 +9,7 @@ over the tables (DuckDB dialect); the test suite runs both and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldhouse import runtime
 from fieldhouse.functions.keys import MATCH_KEY_PATTERN
@@ -48,11 +49,13 @@ def build_match_table(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def team_wins(spark: SparkSession, root: str) -> DataFrame:
-    return M.team_wins(_raw(spark, root))
+    """Wins per team, most first."""
+    return M.team_wins(_raw(spark, root)).orderBy(F.desc("wins"), "team")
 
 
 def team_plays(spark: SparkSession, root: str) -> DataFrame:
-    return M.team_plays(_raw(spark, root))
+    """Plays per team, most first."""
+    return M.team_plays(_raw(spark, root)).orderBy(F.desc("plays"), "team")
 
 
 def win_pct(

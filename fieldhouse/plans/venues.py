@@ -6,6 +6,8 @@ the same results in SQL over the tables (DuckDB dialect) for the tests.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.operators import capacity as C
@@ -49,8 +51,10 @@ def season_events(
     return D.season_events(_events(spark, root), year, program)
 
 
-def season_teams(spark: SparkSession, root: str) -> DataFrame:
-    return D.season_teams(_teams(spark, root))
+def season_teams(
+    spark: SparkSession, root: str, seasons: Sequence[str] = D.LISTED_SEASONS, program: str = "FRC"
+) -> DataFrame:
+    return D.season_teams(_teams(spark, root), seasons, program)
 
 
 def event_week_calendar(spark: SparkSession, root: str) -> DataFrame:

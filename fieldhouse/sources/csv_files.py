@@ -28,6 +28,7 @@ from fieldhouse.schemas import AIRPORTS, FARES, RAW_EVENTS, RAW_MATCHES, RAW_TEA
 # ``emptyValue``; a marker that never occurs in text keeps the two apart.
 _NULL_MARKER = "\u0000"
 
+DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:Z|[+-]\d{2}:?\d{2})?)?$"
 _KEEP_TEXT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -42,6 +43,15 @@ def _text_schema(ddl: str) -> str:
     return ", ".join(f"`{name}` string" for name, _ in split_ddl(ddl))
 
 
+def day_of(c: Column) -> Column:
+    """The day of a text that is a date or a date with a valid time; NULL
+    for anything else."""
+    day = F.regexp_extract(c, DATE_PATTERN, 1)
+    clock = F.coalesce(F.nullif(F.regexp_extract(c, DATE_PATTERN, 2), F.lit("")), F.lit("00:00"))
+    valid = F.concat(day, F.lit(" "), clock).try_cast("timestamp").isNotNull()
+    return F.when(c.rlike(DATE_PATTERN) & valid, day.try_cast("date"))
+
+
 def _strict_cast(c: Column, typ: str, name: str) -> Column:
     """Convert text to ``typ``; a value that does not convert fails the job."""
     if typ == "string":
@@ -53,7 +63,7 @@ def _strict_cast(c: Column, typ: str, name: str) -> Column:
             ok, low.isin("t", "true", "1", "y", "yes")
         ).otherwise(F.raise_error(F.concat(F.lit(f"bad boolean in {name}: "), c)).cast("boolean")).alias(name)
     if typ == "date":
-        parsed = F.to_date(F.substring(F.trim(c), 1, 10), "yyyy-MM-dd")
+        parsed = day_of(F.trim(c))
     else:
         parsed = F.trim(c).try_cast(typ) if hasattr(c, "try_cast") else F.trim(c).cast(typ)
     return F.when(c.isNull(), F.lit(None).cast(typ)).when(parsed.isNotNull(), parsed).otherwise(
@@ -142,7 +152,8 @@ def read_inferred(spark: SparkSession, path: str, overrides: dict[str, str] | No
     ddl = ", ".join(
         f"`{f.name}` {overrides.get(f.name, f.dataType.simpleString())}" for f in inferred.schema.fields
     )
-    return base.schema(ddl).csv(path)
+    # A value that does not fit its type fails the job instead of turning NULL.
+    return base.schema(ddl).option("mode", "FAILFAST").csv(path)
 
 
 def export_csv(

@@ -53,7 +53,7 @@ def test_fare_outliers(spark, tables):
         assert r.median_fare in fares
         rank = fares.index(r.median_fare)
         assert abs(rank - 0.5 * len(fares)) <= max(1, 0.01 * len(fares)) + fares.count(r.median_fare)
-        assert r.outliers == sum(1 for f in fares if f > 10 * r.median_fare) > 0
+        assert r.outliers == sum(1 for f in fares if f >= 10 * r.median_fare) > 0
 
 
 def test_sampled_origin_means_within_bound(spark, data_root):
@@ -71,6 +71,8 @@ def test_sampled_origin_means_within_bound(spark, data_root):
     assert set(got) == {o for o, *_ in exact}
     within = sum(1 for o, n, mean, _ in exact if got[o][0] == n and abs(got[o][1] - mean) <= 0.02 * abs(mean))
     assert within >= 0.95 * len(exact)
+    # The means come from samples, so hardly any can equal the exact one.
+    assert sum(abs(got[o][1] - mean) < 1e-9 for o, _, mean, _ in exact) < 0.1 * len(exact)
 
 
 def test_route_quantiles_within_rank_tolerance(spark, tables):
