@@ -6,12 +6,16 @@ bands follow from the similarity and the recall asked for.  Nodes that agree
 in a band meet in a bucket and are compared on their full n-gram sets:
 
 1. Each node with the smallest one of its bucket (the pivot).
-2. Nodes that are in different groups after that, if two bounds allow it.
+2. Where that leaves several groups in a bucket, each node with the centre:
+   the one with the smallest share of n-grams that no other node has.  Edited
+   copies of one text are mostly closer to the centre than to each other.
+3. Nodes that are still in different groups, if two bounds allow it.
    ``1 - Jaccard`` is a distance, so two texts cannot be closer than the
-   difference of their distances to the pivot.  And n-grams that no other
-   node of this step has cannot be shared.
+   difference of their distances to the centre.  And two texts share at most
+   what both share with the centre, plus what they have beyond it and some
+   other node has too.
 
-So a bucket of very many near copies costs one comparison each, and no link
+So a bucket of very many near copies costs two comparisons each, and no link
 that would join two groups is lost.  Groups are connected components.
 """
 
@@ -103,22 +107,78 @@ def gram_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity ``j`` of each pair ``u, v``."""
+    """Exact Jaccard similarity ``j`` of each pair ``u, v``, and how many
+    n-grams they share."""
     both = pairs.join(sets.select(F.col("doc_key").alias("u"), F.col("grams").alias("gu")), "u").join(
         sets.select(F.col("doc_key").alias("v"), F.col("grams").alias("gv")), "v"
     )
-    shared = F.size(F.array_intersect("gu", "gv"))
-    return both.select("u", "v", (shared / (F.size("gu") + F.size("gv") - shared)).alias("j")).groupBy("u", "v").agg(F.max("j").alias("j"))
+    both = both.withColumn("shared", F.size(F.array_intersect("gu", "gv")))
+    j = F.col("shared") / (F.size("gu") + F.size("gv") - F.col("shared"))
+    return both.groupBy("u", "v").agg(F.max(j).alias("j"), F.max("shared").alias("shared"))
 
 
 def _shareable(sets: DataFrame) -> DataFrame:
-    """Per ``node``: the size of its n-gram set, and how many of these
-    another node has too."""
+    """Per ``node``: the size of its n-gram set, how many of these another
+    node has too, and whether ``several`` texts have its id, so that no
+    bound holds."""
     grams = sets.select("doc_key", F.explode("grams").alias("gram"))
     lone = grams.groupBy("gram").agg(F.min("doc_key").alias("node"), F.max("doc_key").alias("last")).where("node = last")
     lone = lone.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
-    sizes = sets.groupBy(F.col("doc_key").alias("node")).agg(F.max(F.size("grams")).alias("size"))
-    return sizes.join(lone, "node", "left").select("node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("shareable"))
+    sizes = sets.groupBy(F.col("doc_key").alias("node")).agg(
+        F.max(F.size("grams")).alias("size"), (F.min(F.xxhash64("grams")) != F.max(F.xxhash64("grams"))).alias("several")
+    )
+    return sizes.join(lone, "node", "left").select("node", "size", "several", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("shareable"))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node, component``) after further links between them."""
+    ends = links.select("u", "v")
+    for end in ("u", "v"):
+        ends = ends.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")), end)
+    ends = _stored(ends.where("cu != cv").select(F.col("cu").alias("u"), F.col("cv").alias("v")).distinct(), "group-links")
+    if ends.isEmpty():
+        return groups
+    labels = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    moved = connected_components(ends, labels).select(F.col("node").alias("component"), F.col("component").alias("new"))
+    moved = _stored(moved, "joined-groups")
+    return _stored(groups.join(moved, "component", "left").select("node", F.coalesce("new", "component").alias("component")), "groups")
+
+
+def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (``band, node``) of the buckets that hold several groups,
+    without the pivots."""
+    apart = buckets.where("node > pivot").join(groups, "node").select("band", "node", "component")
+    mixed = apart.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
+    return _stored(apart.join(mixed, "band").drop("component"), "apart")
+
+
+def _possible_links(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``u, v`` of one bucket and different groups that the bounds
+    allow.  ``members`` has a row per bucket and node, with what it shares
+    with the centre."""
+    # No text is closer than the share of n-grams that some other text has.
+    members = members.where(F.col("several") | (F.col("shareable") >= (similarity - 1e-9) * F.col("size")))
+    # All that are linked to the centre are in one group already.
+    far = members.where(F.col("several") | (F.col("central_j") < similarity))
+    other = members.select("band", *(F.col(c).alias(f"other_{c}") for c in members.columns if c != "band"))
+
+    def least(column: str):
+        return F.least(column, f"other_{column}")
+
+    most = least("central") + least("beyond")
+    close = (
+        (F.abs(F.col("central_j") - F.col("other_central_j")) <= 1 - similarity + 1e-9)
+        & (most >= (similarity - 1e-9) * (F.col("size") + F.col("other_size") - most))
+        & (F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("band"))  # once, in the first band they share
+    )
+    both_far = F.col("other_several") | (F.col("other_central_j") < similarity)
+    return (
+        far.join(other, "band")
+        .where((F.col("component") != F.col("other_component")) & (~both_far | (F.col("node") < F.col("other_node"))))
+        .where(close | F.col("several") | F.col("other_several"))
+        .select(least("node").alias("u"), F.greatest("node", "other_node").alias("v"))
+        .distinct()
+    )
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, size: int = SHINGLE) -> DataFrame:
@@ -150,31 +210,28 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     links = compared.where(F.col("j") >= similarity)
     groups = connected_components(links.select("u", "v"), nodes.select("node").distinct())
 
-    apart = (
-        buckets.where("node > pivot")
-        .join(compared.select(F.col("u").alias("pivot"), F.col("v").alias("node"), "j"), ["pivot", "node"])
+    apart = _still_apart(buckets, groups)
+    shareable = _stored(_shareable(sets.join(apart.select(F.col("node").alias("doc_key")).distinct(), "doc_key", "left_semi")), "shareable")
+    apart = apart.join(shareable, "node")
+    inner = F.struct("several", (-F.col("shareable") / F.col("size")).alias("order"), "node")
+    centres = apart.groupBy("band").agg(F.min(inner)["node"].alias("centre"))
+    apart = _stored(apart.join(_stored(centres, "centres"), "band"), "around-centres")
+    pairs = apart.where("node != centre").select(F.col("centre").alias("u"), F.col("node").alias("v")).distinct()
+    central = _stored(_compare(pairs, sets), "compared-with-centres")
+    found = central.where(F.col("j") >= similarity).select("u", "v")
+    groups = _joined(groups, found)
+
+    members = (
+        apart.join(central.select(F.col("u").alias("centre"), F.col("v").alias("node"), F.col("j").alias("central_j"), F.col("shared").alias("central")), ["centre", "node"])
+        .withColumn("beyond", F.greatest(F.col("shareable") - F.col("central"), F.lit(0)))
         .join(groups, "node")
-        .select("band", "node", "component", "j")
-    )
-    mixed = apart.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
-    apart = _stored(apart.join(mixed, "band"), "apart")
-    apart = apart.join(_shareable(sets.join(apart.select(F.col("node").alias("doc_key")).distinct(), "doc_key", "left_semi")), "node")
-    apart = apart.join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
-    other = apart.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "j", "size", "shareable", "bands")))
-    most = F.least("shareable", "other_shareable")
-    more = (
-        apart.join(other, "band")
-        .where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")))
-        .where(F.abs(F.col("j") - F.col("other_j")) <= 1 - similarity + 1e-9)
-        .where(most >= (similarity - 1e-9) * (F.col("size") + F.col("other_size") - most))
-        .where(F.element_at(F.array_intersect("bands", "other_bands"), 1) == F.col("band"))  # once, in the first band they share
-        .select(F.col("node").alias("u"), F.col("other_node").alias("v"))
-        .distinct()
+        .join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
+        .drop("centre")
     )
-    late = _stored(_compare(more, sets).where(F.col("j") >= similarity), "late-links")
-    if not late.isEmpty():
-        links = links.unionByName(late).dropDuplicates(["u", "v"])
-        groups = connected_components(links.select("u", "v"), nodes.select("node").distinct())
+    late = _stored(_compare(_possible_links(_stored(members, "members"), similarity), sets).where(F.col("j") >= similarity), "late-links")
+    groups = _joined(groups, late)
+    ordered = found.unionByName(late.select("u", "v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    links = links.select("u", "v").unionByName(ordered).distinct()
 
     degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     found = _stored(nodes.drop("bands").join(groups, "node").join(degree, "node", "left"), "groups")
