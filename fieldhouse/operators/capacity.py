@@ -131,7 +131,7 @@ def top_venues(venues: DataFrame, k: int = 50) -> DataFrame:
 
 def _venues(events: DataFrame) -> DataFrame:
     """Located eligible event rows pooled into venue-and-date groups, each
-    named by its smallest code and start date, with summed capacity."""
+    named by its smallest code, start date and place, with summed capacity."""
     return (
         events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("lat", "lon", "date_start")
@@ -140,7 +140,7 @@ def _venues(events: DataFrame) -> DataFrame:
             F.sum(F.col("capacity_total").cast("long")).alias("cap"),
         )
         .select(
-            F.concat_ws("|", "code", F.col("date_start").cast("string")).alias("venue"),
+            F.concat_ws("|", "code", *(F.col(c).cast("string") for c in ("date_start", "lat", "lon"))).alias("venue"),
             "code",
             F.col("lat").alias("vlat"),
             F.col("lon").alias("vlon"),

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse import runtime
 from fieldhouse.functions.keys import key_parses
 from fieldhouse.operators.matches import SLOTS
 from fieldhouse.schemas import RAW_MATCHES, column_names
+from fieldhouse.sources.keyed import merge_buckets
 
 # A well-formed slot: "frc" and the team number, nothing else.
 TEAM_SLOT_PATTERN = r"^frc[0-9]+\z"
@@ -59,12 +59,6 @@ def write_checked_matches(raw: DataFrame, path: str) -> tuple[DataFrame, DataFra
     return clean, stored.where("status = 'quarantine'").drop("status")
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def conflicting_results(raw: DataFrame) -> DataFrame:
     """Match keys reported with more than one distinct (slots, scores)
     version; exact repeats alone are not a conflict.  NULLs compare equal
@@ -103,29 +97,17 @@ def merge_results(batch: DataFrame, target: str, buckets: int = 64) -> None:
     """Merge ``batch`` into the current-results table at ``target``.
 
     The table is partitioned by a hash bucket of the key.  Only buckets the
-    batch touches are read, merged and overwritten (dynamic partition
-    overwrite); the others are left as they are.  Because the winner of a
-    key is a total order over its rows, merging is idempotent and the
-    result does not depend on arrival order or batch boundaries.
+    batch touches are read, merged and rewritten; the others are left as
+    they are.  Because the winner of a key is a total order over its rows,
+    merging is idempotent and the result does not depend on arrival order or
+    batch boundaries.
     """
-    spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("matchid"), F.lit(buckets)).cast("int")
-    incoming = batch.select(*MATCH_COLUMNS).withColumn("bucket", bucket)
-    if _exists(spark, target):
-        touched = incoming.select("bucket").distinct()
-        current = spark.read.parquet(target).join(touched, "bucket", "left_semi")
-        incoming = incoming.unionByName(current)
-    # Reduce to one row per key first (map-side combined, so a key reported
-    # very often stays cheap), store it, then gather each bucket into one
-    # file; the second shuffle only moves one row per key.
-    merged = runtime.cut_lineage(latest_results(incoming).withColumn("bucket", bucket))
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_results(rows).withColumn("bucket", bucket)
+
+    merge_buckets(latest(batch), target, "bucket", lambda incoming, current: latest(incoming.unionByName(current)))
 
 
 def read_results(spark, target: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Keyed tables that streaming jobs update in place.
 
 ``upsert_by_key`` replaces the rows of the keys present in a batch and
-leaves every other row untouched.  The table is partitioned by a hash
-bucket of the key; a batch reads and rewrites only the buckets it touches
-(dynamic partition overwrite).  Replaying a batch writes the same rows
-again, so the sink is idempotent, which is what a ``foreachBatch`` sink
-needs for exactly-once results after a restart.
+leaves every other row untouched.  A batch reads and rewrites only the hash
+buckets it touches.  Replaying a batch writes the same rows again, so the
+sink is idempotent, which is what a ``foreachBatch`` sink needs for
+exactly-once results after a restart.
 """
 
 from __future__ import annotations
@@ -15,17 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse import runtime
+from fieldhouse.sources.keyed import merge_buckets
 
 BUCKET = "_bucket"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
@@ -35,25 +28,11 @@ def upsert_by_key(batch: DataFrame, target: str, keys: Sequence[str], buckets: i
 
     ``batch`` must hold at most one row per key (the new full value).
     """
-    spark = batch.sparkSession
-    incoming = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-    if path_exists(spark, target):
-        current = spark.read.parquet(target)
-        touched = incoming.select(BUCKET).distinct()
-        kept = (
-            current.join(touched, BUCKET, "left_semi")
-            .join(incoming.select(*keys), list(keys), "left_anti")
-            .select(*incoming.columns)
-        )
-        incoming = incoming.unionByName(kept)
-    merged = runtime.cut_lineage(incoming)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+
+    def combine(incoming: DataFrame, current: DataFrame) -> DataFrame:
+        return incoming.unionByName(current.join(incoming.select(*keys), list(keys), "left_anti"))
+
+    merge_buckets(batch.withColumn(BUCKET, key_bucket(keys, buckets)), target, BUCKET, combine)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:

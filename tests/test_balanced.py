@@ -1,6 +1,8 @@
 """The balanced assignment leaves no venue of known capacity over full and
 only moves teams off venues that were over capacity."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from fieldhouse.operators import capacity as C
@@ -25,8 +27,6 @@ def test_no_venue_over_capacity(spark, tables):
 
 
 def test_small_case(spark):
-    import datetime as dt
-
     d = dt.date(2017, 3, 1)
     events = spark.createDataFrame(
         [("A", "Regional", "US", 2017, d, 2, 0.0, 0.0, "1"), ("B", "Regional", "US", 2017, d, 5, 0.0, 10.0, "2")],
@@ -47,6 +47,21 @@ def test_small_case(spark):
     }
 
 
+def test_one_code_at_two_places(spark):
+    d = dt.date(2017, 3, 1)
+    events = spark.createDataFrame(
+        [("A", "Regional", "US", 2017, d, 2, 0.0, 0.0), ("A", "Regional", "US", 2017, d, 5, 0.0, 10.0)],
+        "event_code string, event_subtype_moniker string, countrycode string, event_season int, date_start date, "
+        "capacity_total int, lat double, lon double",
+    )
+    teams = spark.createDataFrame(
+        [(str(i), "251", "US", 0.0, float(i)) for i in range(1, 4)],
+        "team_number_yearly string, fk_program_seasons string, countrycode string, lat double, lon double",
+    )
+    got = sorted((r.teamid, r.event_code, r.moved, r.distance) for r in C.balanced_assignment(teams, events).collect())
+    assert got == [("frc1", "A", False, 1.0), ("frc2", "A", False, 2.0), ("frc3", "A", True, 7.0)]
+
+
 def test_overflow_report_adds_up(spark, tables):
     teams, events = read_table(spark, tables, TEAM_PROFILES), read_table(spark, tables, EVENT_LISTINGS)
     out = C.balanced_assignment(teams, events)

@@ -7,6 +7,7 @@ from compare import assert_matches_sql, assert_same_rows
 from fieldhouse.operators import quality as Q
 from fieldhouse.plans import quality as QP
 from fieldhouse.schemas import RAW_MATCHES
+from fieldhouse.sources import keyed
 
 CASES = [
     (QP.match_quarantine, QP.MATCH_QUARANTINE_SQL),
@@ -32,6 +33,34 @@ def test_upsert_order_and_replay(spark, tables, tmp_path):
     assert_same_rows(Q.read_results(spark, one).collect(), Q.read_results(spark, two).collect())
 
 
+def _result(key, score):
+    return (key, *[f"frc{i}" for i in range(1, 7)], score, 1, dt.datetime(2017, 3, 1, 0, score))
+
+
+def test_merge_leaves_other_buckets_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    table = tmp_path / "current"
+    schema = "matchid string, red1 string, red2 string, red3 string, blue1 string, blue2 string, blue3 string, redscore int, bluescore int, posted_at timestamp"
+    Q.merge_results(spark.createDataFrame([_result(f"m{i}", 1) for i in range(40)], schema), str(table), buckets=4)
+    before = {p: p.stat().st_mtime_ns for p in table.glob("bucket=*/*.parquet")}
+    change = spark.createDataFrame([_result("m7", 2)], schema)
+
+    def stop(spark, pending, target, bucket):
+        """The old bucket is gone and the new one is not there yet."""
+        (touched,) = {r.bucket for r in spark.read.parquet(pending).select("bucket").distinct().collect()}
+        (table / f"bucket={touched}").rename(tmp_path / "gone")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            Q.merge_results(change, str(table), buckets=4)
+    Q.merge_results(change, str(table), buckets=4)
+    got = {r.matchid: r.redscore for r in Q.read_results(spark, str(table)).collect()}
+    assert got == {f"m{i}": 2 if i == 7 else 1 for i in range(40)}
+    after = {p: p.stat().st_mtime_ns for p in table.glob("bucket=*/*.parquet")}
+    assert len(before.items() & after.items()) == 3
+
+
 def test_teams_per_event_estimates(spark, tables):
     got = {(r.year, r.event): (r.teams, r.rows) for r in QP.approx_teams_per_event(spark, tables).collect()}
     from fieldhouse.plans.league import PARSED_MATCHES_CTE
