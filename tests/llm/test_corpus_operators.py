@@ -122,6 +122,28 @@ def test_near_duplicates(rows, docs, no_docs):
     assert kept_ids[rows[0][0]] == 1
 
 
+def test_group_of_edited_copies(spark):
+    """Copies of one made-up text, many of them close to the threshold."""
+    draw = np.random.default_rng(5)
+    texts = []
+    for i in range(60):
+        w = [f"w{k}" for k in range(150)]
+        for p in draw.integers(0, 150, i % 7):
+            w[p] = f"x{i}y{p}"
+        texts.append(w)
+    sets = [{tuple(w[p : p + 5]) for p in range(146)} for w in texts[::-1]]
+    label = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert len(set(label)) > 1
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts[::-1])], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(label))
+
+
 def test_band_choice_reaches_the_recall():
     bands, size = near_duplicates.choose_bands(0.8, 0.999)
     assert bands * size <= 128 and (1 - 0.8**size) ** bands <= 0.001
