@@ -29,9 +29,10 @@ def nearest_event(
     best = nearest_neighbours(teams, cands, metric).select(
         "lat", "lon", F.col("key").alias("event_code")
     )
-    # Team rows keep their own order of columns; the join is on exact
-    # coordinates, and NULL coordinates never match, so they keep NULL.
-    return teams.join(best, ["lat", "lon"], "left")
+    # Rows without coordinates never match.  They stay out of the join, where
+    # they would all meet in one task.
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return teams.where(located).join(best, ["lat", "lon"], "left").unionByName(teams.where(~located), allowMissingColumns=True)
 
 
 def country_teams(teams: DataFrame, country: str = "US") -> DataFrame:

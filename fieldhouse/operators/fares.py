@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldhouse import runtime
+
 
 def _passengers():
     return F.col("passengers").cast("long")
@@ -129,7 +131,7 @@ def heavy_routes(fares: DataFrame, share: float = 0.01) -> DataFrame:
     costs no more than a sketch would.
     """
     per = fares.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("markets"))
-    total = fares.agg(F.count(F.lit(1)).alias("_n"))
+    total = per.agg(F.sum("markets").alias("_n"))
     return (
         per.crossJoin(F.broadcast(total))
         .where(F.col("markets") >= F.col("_n") * F.lit(share))
@@ -177,18 +179,18 @@ def origin_fare_means_sampled(
         F.coalesce((F.stddev_pop("mktfare") / F.nullif(F.avg("mktfare"), F.lit(0.0))) ** 2, F.lit(1.0)).alias("spread"),
     ).where(F.col("n_fares") >= min_fares)
     draws = F.greatest(F.col("spread"), F.lit(1e-4)) / F.lit(error**2)
-    rates = counts.select("origin", F.greatest(F.lit(fraction), draws / (draws + F.col("n_fares"))).alias("rate"))
+    rate = F.greatest(F.lit(fraction), draws / (draws + F.col("n_fares")))
+    rates = runtime.lookup_side(counts.select("origin", "rows", rate.alias("rate")))
     sample = located.join(rates, "origin").where(F.col("_u") < F.col("rate"))
-    est = sample.groupBy("origin").agg(F.avg("mktfare").alias("est_fare"))
-    return counts.join(est, "origin").select("origin", "rows", "est_fare")
+    return sample.groupBy("origin", "rows").agg(F.avg("mktfare").alias("est_fare"))
 
 
 def fare_outliers(fares: DataFrame, factor: float = 10.0, accuracy: int = 10_000) -> DataFrame:
     """Routes whose fares include values of at least ``factor`` times their median.
 
     The median per route is an approximate percentile (rank error at most
-    ``fares / accuracy``); the route table it produces is bounded by the
-    airport pairs, so the join back to the fare rows is cheap.  One row per
+    ``fares / accuracy``).  The medians, one per airport pair, are stored and
+    looked up, so a busy route's fares stay spread over tasks.  One row per
     route with at least one such fare: fares, median, outlier rows and the
     largest fare-to-median ratio.
     """
@@ -198,7 +200,7 @@ def fare_outliers(fares: DataFrame, factor: float = 10.0, accuracy: int = 10_000
     )
     high = F.col("mktfare") >= F.col("median_fare") * F.lit(factor)
     return (
-        priced.join(medians.where(F.col("median_fare") > 0), ["origin", "dest"])
+        priced.join(runtime.lookup_side(medians.where(F.col("median_fare") > 0)), ["origin", "dest"])
         .where(high)
         .groupBy("origin", "dest", "fares", "median_fare")
         .agg(

@@ -55,7 +55,8 @@ def nearest_airport_by(
 
     Returns ``key, airport, geodistance, airport_lat, airport_lon``.
     """
-    return _per_key(rows, key, nearest_neighbours(rows, _airport_candidates(airports, fares), HAVERSINE))
+    cands = runtime.cut_lineage(_airport_candidates(airports, fares))  # one pass over the fares
+    return _per_key(rows, key, nearest_neighbours(rows, cands, HAVERSINE))
 
 
 def nearest_airports(
@@ -130,13 +131,16 @@ def team_event_flight_costs(
     teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame
 ) -> DataFrame:
     """Mean fare for every team number and competition event code that both
-    have a nearest served airport; NULL where the route has no fare."""
+    have a nearest served airport; NULL where the route has no fare.
+
+    Route means and events are looked up, so the many rows that a hub
+    airport gives stay with the teams they come from."""
     team_air, event_air, small = nearest_airports(teams, events, airports, fares)
-    pairs = _airport_pair_fares(team_air, event_air, fares, small)
+    pairs = runtime.lookup_side(_airport_pair_fares(team_air, event_air, fares, small))
     t = team_air.where("airport IS NOT NULL").select(
         F.col("team_number_yearly").alias("team"), F.col("airport").alias("origin")
     )
-    e = event_air.where("airport IS NOT NULL").select("event_code", F.col("airport").alias("dest"))
+    e = runtime.lookup_side(event_air.where("airport IS NOT NULL").select("event_code", F.col("airport").alias("dest")))
     return (
         t.join(pairs, "origin")
         .join(e, "dest")
@@ -153,16 +157,18 @@ def flight_cost(
     fares: DataFrame,
 ) -> DataFrame:
     """One ``origin, dest, avg_fare`` row for a team and an event, or no row
-    when either has no served airport or the route has no fare."""
-    t = nearest_team_airport(teams.where(F.col("team_number_yearly") == team), airports, fares)
-    e = nearest_event_airport(events.where(F.col("event_code") == event_code), airports, fares)
-    pair = t.select(F.col("airport").alias("origin")).crossJoin(
-        e.select(F.col("airport").alias("dest"))
-    ).where("origin IS NOT NULL AND dest IS NOT NULL")
-    # The pair side holds at most one row: one team number and one code.
+    when either has no served airport or the route has no fare.
+
+    The two airports are found first and become literals of the fare scan,
+    so fares stored by origin and destination are read for one route only."""
+    t, e, _ = nearest_airports(
+        teams.where(F.col("team_number_yearly") == team), events.where(F.col("event_code") == event_code), airports, fares
+    )
+    # One team number and one event code have one airport each.
+    route = t.select("airport").crossJoin(e.select(F.col("airport").alias("dest"))).first()
+    origin, dest = route or (None, None)
     return (
-        fares.where(F.col("mktfare").isNotNull())
-        .join(F.broadcast(pair), ["origin", "dest"])
+        fares.where(F.col("mktfare").isNotNull() & (F.col("origin") == F.lit(origin)) & (F.col("dest") == F.lit(dest)))
         .groupBy("origin", "dest")
         .agg(F.avg("mktfare").alias("avg_fare"))
     )

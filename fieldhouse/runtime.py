@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest number of rows a side may have before it is broadcast to every
 # task.  Rows of the sides we broadcast are a handful of columns, so this
@@ -68,3 +69,17 @@ def bounded_count(df: DataFrame, limit: int) -> int:
     """The row count of ``df`` if it is at most ``limit``, else ``limit + 1``;
     never reads more than ``limit + 1`` rows."""
     return df.limit(limit + 1).count()
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """``df`` stored once, for a join in which rows of the other side pile up
+    on few keys.
+
+    It is broadcast if its row count proves small, so the other side stays
+    where it is.  Otherwise both sides are plain shuffles, which Spark can
+    split where a key is too large for one task.
+    """
+    path = scratch_path(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return F.broadcast(stored) if row_count_at_most(stored, BROADCAST_ROW_LIMIT) else stored

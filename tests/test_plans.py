@@ -43,3 +43,26 @@ def test_no_python_functions(spark, data_root, job):
 def test_nearest_search_broadcasts_candidates(spark, data_root):
     plan = _plan(venues.nearest_event_per_team(spark, f"{data_root}/sf0.001"))
     assert "BroadcastNestedLoopJoin" in plan
+
+
+@pytest.mark.parametrize("job", [fares.approx_origin_fare_means, fares.route_fare_outliers])
+def test_fare_rows_are_not_shuffled_by_hub(spark, data_root, job):
+    """Only aggregates move: each shuffle sits on a partial aggregate."""
+    lines = _plan(job(spark, f"{data_root}/sf0.001")).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert shuffles and all("partial_" in lines[i + 1] for i in shuffles)
+    assert sum("fare_markets" in line for line in lines) == 1
+
+
+def test_flight_cost_rows_stay_in_place(spark, data_root):
+    plan = _plan(travel.team_event_flight_costs(spark, f"{data_root}/sf0.001"))
+    assert "hashpartitioning(origin" not in plan and "hashpartitioning(dest" not in plan
+    assert "hashpartitioning(airport" not in plan
+
+
+def test_single_route_is_filtered_in_the_scan(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    team = travel.nearest_team_airport(spark, root).where("airport IS NOT NULL").first()[0]
+    event = travel.nearest_event_airport(spark, root).where("airport IS NOT NULL").first()[0]
+    plan = _plan(travel.flight_cost_lookup(spark, root, team, event))
+    assert "EqualTo(origin," in plan and "EqualTo(dest," in plan
