@@ -11,11 +11,13 @@ from fieldhouse import runtime
 from fieldhouse.functions.geo import EARTH_DIAMETER_MILES
 from fieldhouse.operators import dimensions as D
 from fieldhouse.operators import matches as M
+from fieldhouse.operators import travel as T
 from fieldhouse.sources.snapshots import write_snapshot
 from fieldhouse.sources.tables import (
     AIRPORT_RECORDS,
     EVENT_LISTINGS,
     FARE_MARKETS,
+    MARKET_ROUTES,
     MATCH_ROWS,
     TEAM_PROFILES,
     read_table,
@@ -70,6 +72,9 @@ VIEW_NAMES = (
     "most_plays",
     "airports",
     "fares",
+    "routes",
+    "team_airport",
+    "event_airport",
 )
 
 GEODISTANCE_FUNCTION = f"""
@@ -87,11 +92,13 @@ RETURN {EARTH_DIAMETER_MILES} * asin(sqrt(
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Register the league and travel tables, the win and play counts and
+    """Register the league and travel tables, the win and play counts, the
+    miles from every team and competition event to every active airport, and
     the ``geodistance(lat1, lon1, lat2, lon2)`` mileage function."""
     raw = read_table(spark, root, MATCH_ROWS)
     raw_teams = read_table(spark, root, TEAM_PROFILES)
     raw_events = read_table(spark, root, EVENT_LISTINGS)
+    airports = read_table(spark, root, AIRPORT_RECORDS)
     views = {
         "raw_matches": raw,
         "matches": M.build_matches(raw),
@@ -101,8 +108,11 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
         "league_events": D.event_dimension(raw_events),
         "most_wins": M.team_wins(raw).select("wins", "team"),
         "most_plays": M.team_plays(raw).select("plays", "team"),
-        "airports": read_table(spark, root, AIRPORT_RECORDS),
+        "airports": airports,
         "fares": read_table(spark, root, FARE_MARKETS),
+        "routes": read_table(spark, root, MARKET_ROUTES),
+        "team_airport": T.airport_distance_table(raw_teams, "team_number_yearly", airports),
+        "event_airport": T.airport_distance_table(D.competition_events(raw_events), "event_code", airports),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

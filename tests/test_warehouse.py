@@ -33,6 +33,12 @@ def test_views_and_mileage_function(spark, tables):
     plays = spark.sql("SELECT sum(plays) FROM most_plays").first()[0]
     assert plays == 6 * spark.sql("SELECT count(*) FROM matches").first()[0]
     assert W.register_sql_views(spark, tables).count() > 0
+    assert set(names) == set(W.VIEW_NAMES)
+    active = "(SELECT count(*) FROM airport_records WHERE NOT airport_is_closed AND airport_is_latest)"
+    for view, rows in (("team_airport", "team_profiles"), ("routes", "market_routes")):
+        pairs = active if view == "team_airport" else "1"
+        assert spark.table(view).count() == duck_rows(tables, f"SELECT count(*) * {pairs} FROM {rows}")[0][0]
+    assert spark.sql("SELECT min(geodistance) >= 0 FROM event_airport").first()[0]
 
 
 def test_refresh_tables_overwrites(spark, tmp_path):
