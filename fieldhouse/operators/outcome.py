@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldhouse import runtime
 from fieldhouse.operators.matches import BLUE_SLOTS, RED_SLOTS, parse_match_keys, slot_rows, team_records
 
 FEATURES = ("red_prior", "blue_prior", "prior_gap", "red_known", "blue_known")
@@ -75,7 +76,7 @@ def fit_outcome_model(raw: DataFrame, holdout_share: float = 0.2) -> DataFrame:
     """Fit on the training split and report held-out quality in one row:
     rows per split, held-out accuracy and area under ROC, the accuracy of
     always picking the majority side, and the model coefficients."""
-    feats = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(match_features(raw))
+    feats = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(runtime.cut_lineage(match_features(raw)))
     bucket = F.pmod(F.xxhash64("row_key"), F.lit(100))
     test_cut = int(round(holdout_share * 100))
     train = feats.where(bucket >= test_cut)

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from fieldhouse.functions.keys import MATCH_KEY_PATTERN
+from fieldhouse.operators.matches import BLUE_SLOTS, RED_SLOTS
+from fieldhouse.operators.outcome import fit_outcome_model
 from fieldhouse.plans import models as MP
 
 
@@ -97,13 +99,22 @@ def test_ratings_equal_dense_least_squares(spark, tables):
     assert len(got) == n_expected
 
 
-def test_outcome_model_beats_nothing_worse_than_chance(spark, data_root):
-    import os
-
-    res = MP.match_outcome_model(spark, os.path.join(data_root, "sf0.01")).first()
-    assert res.train_rows > 0 and res.test_rows > 0
-    assert 0.0 <= res.accuracy <= 1.0 and 0.0 <= res.auc <= 1.0
-    assert len(res.coefficients) == 5
+def test_outcome_model_learns_strong_teams(spark):
+    """Made-up seasons in which team strength decides nine matches of ten."""
+    draw = np.random.default_rng(5)
+    rows = []
+    for n in range(3000):
+        teams = [int(t) for t in draw.choice(60, 6, replace=False)]
+        red = sum(teams[:3]) > sum(teams[3:])
+        red ^= bool(draw.random() < 0.1)
+        year = 2014 + n % 4
+        rows.append((f"{year}aa_qm{n}", *(f"frc{t}" for t in teams), 50 if red else 20, 20 if red else 50))
+    # Unplayed matches have scores of -1 and must not count as decided.
+    rows += [(f"2017aa_qm{n}", *(f"frc{t}" for t in range(6)), 10, -1) for n in range(5000, 5400)]
+    raw = spark.createDataFrame(rows, f"matchid string, {', '.join(f'{s} string' for s in RED_SLOTS + BLUE_SLOTS)}, redscore int, bluescore int")
+    res = fit_outcome_model(raw).first()
+    assert res.train_rows + res.test_rows == 3000
+    assert res.accuracy > res.majority_accuracy + 0.1 and res.auc > 0.7
 
 
 def test_event_strength_matches_sql(spark, tables):
