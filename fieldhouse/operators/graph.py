@@ -5,7 +5,8 @@
   et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each
   round is a grouped minimum and a join, converges in O(log^2 n) rounds,
   and never gathers a node's neighbourhood in one task: the per-node
-  minimum is a map-side-combined aggregate.
+  minimum is a map-side-combined aggregate, stored before it is joined back,
+  so that Spark can split the edges of a centre with very many of them.
 * ``hop_distances`` is a breadth-first search from one node, one join per
   level, visiting each node once.
 
@@ -33,14 +34,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the minimum of ``u``'s
     closed neighbourhood."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = runtime.lookup_side(e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return _both_ways(e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect ``u`` and its smaller neighbours to the smallest of them."""
     smaller = e.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    m = runtime.lookup_side(smaller.groupBy("u").agg(F.min("v").alias("m")))
     moved = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select(F.col("u"), F.col("m").alias("v"))
     return _both_ways(moved.unionByName(own))

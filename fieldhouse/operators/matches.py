@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldhouse import runtime
 from fieldhouse.functions.keys import KEY_PARTS, key_part, key_parses
 from fieldhouse.operators.graph import connected_components
 
@@ -420,5 +421,5 @@ def team_components(raw: DataFrame) -> DataFrame:
     edges = per_row.select(hub.alias("u"), F.explode("t").alias("v")).where(F.col("u") != F.col("v")).distinct()
     nodes = per_row.select(F.explode("t").alias("node")).distinct()
     labels = connected_components(edges, nodes)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = runtime.lookup_side(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labels.join(sizes, "component").select(F.col("node").alias("team"), "component", "size")

@@ -81,5 +81,6 @@ def lookup_side(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "lookup")
     df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    return F.broadcast(stored) if row_count_at_most(stored, BROADCAST_ROW_LIMIT) else stored
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    # Counting stored rows reads no column, only the numbers in the files.
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored

@@ -5,8 +5,11 @@ from collections import defaultdict, deque
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fieldhouse import runtime
 from fieldhouse.functions.keys import MATCH_KEY_PATTERN
+from fieldhouse.operators.graph import connected_components
 from fieldhouse.operators.matches import BLUE_SLOTS, RED_SLOTS
 from fieldhouse.operators.outcome import fit_outcome_model
 from fieldhouse.plans import models as MP
@@ -73,6 +76,20 @@ def test_hops_equal_bfs(spark, tables):
     assert got == dist
 
 
+@pytest.mark.parametrize("broadcast_rows", [None, 0])
+def test_one_very_large_component(spark, monkeypatch, broadcast_rows):
+    """A centre with 20,000 neighbours, a chain that ends in it, and a pair
+    of its own, with and without broadcast lookups."""
+    if broadcast_rows is not None:
+        monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", broadcast_rows)
+    star = spark.range(1000, 21000).select(F.lit(500).cast("long").alias("u"), F.col("id").alias("v"))
+    chain = spark.createDataFrame([(500, 30), (30, 20), (20, 10), (7, 8)], "u long, v long")
+    edges = star.unionByName(chain)
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    sizes = {r.component: r["count"] for r in connected_components(edges, nodes).groupBy("component").count().collect()}
+    assert sizes == {10: 20_004, 7: 2}
+
+
 def test_ratings_equal_dense_least_squares(spark, tables):
     events = defaultdict(list)
     for y, e, level, *slots, rs, bs in _parsed_rows(tables):
