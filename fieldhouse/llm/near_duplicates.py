@@ -17,6 +17,10 @@ in a band meet in a bucket and are compared on their full n-gram sets:
 
 So a bucket of very many near copies costs two comparisons each, and no link
 that would join two groups is lost.  Groups are connected components.
+
+Links are counted afterwards, if asked for.  Both ends of a link are in one
+group, so all nodes of a group are compared with each other.  Large groups are
+dealt into blocks, and each pair of blocks returns a count per node only.
 """
 
 from __future__ import annotations
@@ -35,7 +39,10 @@ from fieldhouse.llm.minhash import SHINGLE, minima
 from fieldhouse.llm.tables import id_key
 from fieldhouse.operators.graph import connected_components
 
+RECALL = 0.999
 MOST_SLOTS = 128
+NODES_PER_BLOCK = 256
+GRAMS_PER_STEP = 8192
 TEXT = ["set1", "set2"]
 
 
@@ -59,6 +66,18 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _set_keys(grams: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """The two halves of a 128-bit key of each text's n-grams in order, null
+    for a text without words."""
+    place = (np.arange(grams.size) - np.repeat(at[:-1], np.diff(at))).astype(np.uint64)
+    has = np.diff(at) > 0
+    keys = np.zeros((2, has.size), np.uint64)
+    if has.any():
+        for k in range(2):
+            keys[k, has] = np.add.reduceat(T.mix(grams + T.mix(place + np.uint64(1 + (k << 40)))), at[:-1][has])
+    return [pa.array(k.view(np.int64), mask=~has) for k in keys]
+
+
 def sketches(docs: DataFrame, bands: int, rows: int, size: int = SHINGLE) -> DataFrame:
     """Per row: a 128-bit key of its n-grams and one hash per band, both
     null for a text without words."""
@@ -72,18 +91,11 @@ def sketches(docs: DataFrame, bands: int, rows: int, size: int = SHINGLE) -> Dat
             band = np.arange(1, bands + 1, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
             for k in range(rows):
                 band = T.mix(band + low[:, :, k])
-            place = (np.arange(grams.size) - np.repeat(at[:-1], np.diff(at))).astype(np.uint64)
-            has = np.diff(at) > 0
-            keys = np.zeros((2, has.size), np.uint64)
-            if has.any():
-                for k in range(2):
-                    keys[k, has] = np.add.reduceat(T.mix(grams + T.mix(place + np.uint64(1 + (k << 40)))), at[:-1][has])
-            hidden = ~has
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(c) for c in ("doc_id", "doc_key", "text_key")),
-                    *(pa.array(k.view(np.int64), mask=hidden) for k in keys),
-                    pa.ListArray.from_arrays(np.arange(has.size + 1, dtype=np.int32) * bands, band.view(np.int64).ravel()),
+                    *_set_keys(grams, at),
+                    pa.ListArray.from_arrays(np.arange(at.size, dtype=np.int32) * bands, band.view(np.int64).ravel()),
                 ],
                 names=schema.names,
             )
@@ -92,18 +104,19 @@ def sketches(docs: DataFrame, bands: int, rows: int, size: int = SHINGLE) -> Dat
 
 
 def gram_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """``doc_key`` and the sorted distinct n-gram hashes of each text."""
+    """``doc_key``, the key of the n-grams in order, and the sorted distinct
+    n-gram hashes of each text."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in T.column_blocks(batches):
             found, at = T.shingles(*T.word_hashes(data, offsets), size)
-            found = found.view(np.int64)
+            keys, found = _set_keys(found, at), found.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_key"), pa.array([np.unique(found[a:b]) for a, b in zip(at[:-1], at[1:])], pa.list_(pa.int64()))],
-                names=["doc_key", "grams"],
+                [part.column("doc_key"), *keys, pa.array([np.unique(found[a:b]) for a, b in zip(at[:-1], at[1:])], pa.list_(pa.int64()))],
+                names=["doc_key", *TEXT, "grams"],
             )
 
-    return docs.mapInArrow(grams, "doc_key long, grams array<long>")
+    return docs.mapInArrow(grams, "doc_key long, set1 long, set2 long, grams array<long>")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -181,17 +194,84 @@ def _possible_links(members: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, size: int = SHINGLE) -> DataFrame:
-    """Group documents whose n-gram sets have a Jaccard similarity of at
-    least ``similarity``.
-
-    Returns a row for each row of ``docs`` (``doc_id``, ``text``):
-    ``doc_id, text_key`` (hash of the text), ``class_id`` (smallest document
-    id of the group, which is its own for a document without near
-    duplicates) and ``n_links`` (documents with the same n-grams, plus
-    checked links to other texts).  A text without words has no links.  Rows
-    with the same id count as one document, and so do all null ids.
-    """
+def _linked(sets: list[np.ndarray], left: int, similarity: float) -> np.ndarray:
+    """Which of the first ``left`` sets are similar to which of the others,
+    or to which of all if there are no others."""
+    sizes = np.array([s.size for s in sets])
+    _, gram, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    column = (np.cumsum(common) - 1)[gram]
+    order = np.flatnonzero(common[gram])
+    order = order[np.argsort(column[order], kind="stable")]
+    column, owner = column[order], np.repeat(np.arange(sizes.size), sizes)[order]
+    right = left % sizes.size
+    shared = np.zeros((left, sizes.size - right))
+    for first in range(0, int(common.sum()), GRAMS_PER_STEP):
+        a, b = np.searchsorted(column, [first, first + GRAMS_PER_STEP])
+        has = np.zeros((sizes.size, column[b - 1] - first + 1), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        shared += has[:left] @ has[right:].T
+    return shared / (sizes[:left, None] + sizes[None, right:] - shared) >= similarity
+
+
+def _count_links(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Per text (``set1, set2``) that has any: ``links``, the number of rows
+    with another text of its group that is similar enough."""
+    several = texts.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = several.select("component", F.ceil(F.col("n") / NODES_PER_BLOCK).alias("blocks"))
+    members = (
+        texts.join(runtime.lookup_side(several), "component")
+        .join(sets.withColumnRenamed("doc_key", "node"), ["node", *TEXT])
+        .withColumn("block", F.pmod("set1", "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    )
+    pair = ["component", "low", "high"]
+    members = members.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", *TEXT, "copies", "grams")
+
+    def count(rows: pa.Table) -> pa.RecordBatch:
+        low, high, block, set1, set2, copies = (rows.column(c).to_numpy() for c in ("low", "high", "block", *TEXT, "copies"))
+        # Repeated rows of one document have the same text: one of them stands for all.
+        _, once = np.unique(np.stack([block, set1, set2]), axis=1, return_index=True)
+        grams = rows.column("grams").combine_chunks()
+        values, at = grams.values.to_numpy(), grams.offsets.to_numpy()
+        within = low[0] == high[0]
+        left = once.size if within else int((block[once] == low[0]).sum())
+        links = np.zeros(once.size, np.int64)
+        if 0 < left and (within or left < once.size):
+            linked = _linked([values[at[i] : at[i + 1]] for i in once], left, similarity)
+            if within:
+                np.fill_diagonal(linked, False)
+                links = linked @ copies[once]
+            else:
+                links = np.concatenate([linked @ copies[once[left:]], copies[once[:left]] @ linked])
+        return pa.RecordBatch.from_arrays([pa.array(set1[once]), pa.array(set2[once]), pa.array(links)], names=[*TEXT, "links"])
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # the last pair of blocks may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(c).to_numpy() for c in pair])
+            cuts = [0, *(np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1), batch.num_rows]
+            if held and any(held[0].column(c)[0] != batch.column(c)[0] for c in pair):
+                yield count(pa.Table.from_batches(held))
+                held = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                held.append(batch.slice(a, b - a))
+                if b < batch.num_rows:
+                    yield count(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield count(pa.Table.from_batches(held))
+
+    dealt = members.repartition(*pair).sortWithinPartitions(*pair)
+    return dealt.mapInArrow(counts, "set1 long, set2 long, links long").where("links > 0").groupBy(*TEXT).agg(F.sum("links").alias("links"))
+
+
+def _find_groups(docs: DataFrame, similarity: float, recall: float, size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketches of all rows; each distinct text with its ``node``,
+    ``copies`` and ``component``; and the n-gram sets of texts that may have
+    near duplicates."""
     seen = _stored(sketches(docs, *choose_bands(similarity, recall), size), "sketches")
     nodes = _stored(
         seen.where("set1 is not null").groupBy(*TEXT).agg(F.min("doc_key").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")),
@@ -218,8 +298,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     apart = _stored(apart.join(_stored(centres, "centres"), "band"), "around-centres")
     pairs = apart.where("node != centre").select(F.col("centre").alias("u"), F.col("node").alias("v")).distinct()
     central = _stored(_compare(pairs, sets), "compared-with-centres")
-    found = central.where(F.col("j") >= similarity).select("u", "v")
-    groups = _joined(groups, found)
+    groups = _joined(groups, central.where(F.col("j") >= similarity))
 
     members = (
         apart.join(central.select(F.col("u").alias("centre"), F.col("v").alias("node"), F.col("j").alias("central_j"), F.col("shared").alias("central")), ["centre", "node"])
@@ -230,23 +309,39 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     )
     late = _stored(_compare(_possible_links(_stored(members, "members"), similarity), sets).where(F.col("j") >= similarity), "late-links")
     groups = _joined(groups, late)
-    ordered = found.unionByName(late.select("u", "v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-    links = links.select("u", "v").unionByName(ordered).distinct()
-
-    degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    found = _stored(nodes.drop("bands").join(groups, "node").join(degree, "node", "left"), "groups")
-    return seen.join(found, TEXT, "left").select(
-        "doc_id",
-        "text_key",
-        F.coalesce(F.when(F.col("component") != F.lit(-(2**63)), F.col("component")), F.when(F.col("component").isNull(), F.col("doc_id"))).alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).cast("long").alias("n_links"),
-    )
+    return seen, _stored(nodes.drop("bands").join(groups, "node"), "groups"), sets
+
+
+def _with_class(seen: DataFrame, texts: DataFrame) -> DataFrame:
+    """``seen`` with the columns of ``texts`` and ``class_id``."""
+    own = F.when(F.col("component").isNull(), F.col("doc_id"))
+    return seen.join(texts, TEXT, "left").withColumn("class_id", F.coalesce(F.when(F.col("component") != F.lit(-(2**63)), F.col("component")), own))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = RECALL, size: int = SHINGLE) -> DataFrame:
+    """Group documents whose n-gram sets have a Jaccard similarity of at
+    least ``similarity``.
+
+    Returns a row for each row of ``docs`` (``doc_id``, ``text``):
+    ``doc_id, text_key`` (hash of the text), ``class_id`` (smallest document
+    id of the group, which is its own for a document without near
+    duplicates) and ``n_links`` (how many other rows of the group are that
+    similar to this one).  A text without words has no links.  For the
+    groups, rows with the same id count as one document, and so do all null
+    ids.
+    """
+    seen, texts, sets = _find_groups(docs, similarity, recall, size)
+    links = _stored(_count_links(texts, sets, similarity), "link-counts")
+    texts = _stored(texts.join(links, TEXT, "left"), "counted")
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    return _with_class(seen, texts).select("doc_id", "text_key", "class_id", n_links.cast("long").alias("n_links"))
 
 
 def keep_one(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the
     smallest id.  Every column of ``docs`` stays.  Repeated rows become one."""
-    found = near_duplicates(docs, similarity).withColumn("doc_key", id_key(F.col("doc_id")))
+    seen, texts, _ = _find_groups(docs, similarity, RECALL, SHINGLE)
+    found = _with_class(seen, texts)
     copy = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
     marks = (
         found.groupBy(F.col("doc_key").alias("_doc"), F.coalesce("text_key", F.lit(0)).alias("_text"))

@@ -144,6 +144,24 @@ def test_group_of_edited_copies(spark):
     assert got == dict(enumerate(label))
 
 
+@pytest.mark.parametrize("block", [256, 7])
+def test_links_are_counted_in_full(monkeypatch, spark, block):
+    """Edited copies of two made-up texts, some of them repeated exactly."""
+    monkeypatch.setattr(near_duplicates, "NODES_PER_BLOCK", block)
+    draw = np.random.default_rng(3)
+    texts = []
+    for i in range(60):
+        w = [f"w{i % 2}n{k}" for k in range(150)]
+        for p in draw.integers(0, 150, i % 5):
+            w[p] = f"x{i}y{p}"
+        texts += [" ".join(w)] * (1 + i % 3)
+    texts += ["one text like no other", None, ""]
+    sets = [{tuple(w[p : p + 5]) for p in range(max(1, len(w) - 4))} if (w := words(t)) else set() for t in texts]
+    want = {i: sum(i != j and len(s & t) / len(s | t) >= 0.8 for j, t in enumerate(sets) if s and t) for i, s in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in near_duplicates.near_duplicates(docs).collect()} == want
+
+
 def test_band_choice_reaches_the_recall():
     bands, size = near_duplicates.choose_bands(0.8, 0.999)
     assert bands * size <= 128 and (1 - 0.8**size) ** bands <= 0.001
