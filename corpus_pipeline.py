@@ -18,6 +18,8 @@ from fieldhouse.llm import decontamination, language, lines, near_duplicates, pa
 from fieldhouse.llm.tables import BENCHMARK, documents
 from fieldhouse.sources.tables import read_table
 
+WINDOW = 10  # words in a row that show benchmark text
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without any
@@ -44,8 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, root, BENCHMARK))
+    """Drop documents that hold ten consecutive words of a benchmark item.
+    Items of fewer words are no evidence: clean documents hold them too."""
+    items = read_table(spark, root, BENCHMARK).where(F.size(decontamination.words(F.col("text"))) >= WINDOW)
+    found = decontamination.contamination(docs, items, WINDOW)
     return found.where(~F.col("contaminated")).select(*docs.columns)
 
 

@@ -27,3 +27,10 @@ def test_stages(spark, tmp_path):
     assert not {200, 201, 202} & seen["near_duplicates"]
     assert seen["near_duplicates"] - seen["benchmark_text"] == {rows[1][0]}
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(seen["benchmark_text"])
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "a clean text with seven words"), (2, f"so {passage} it is")], "doc_id long, text string")
+    spark.createDataFrame([(1, "Seven"), (2, "it is"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()] == [1]
