@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.llm import text as T
@@ -160,6 +160,11 @@ def fit(
     return LanguageModel(languages, (10 * idf[:, None] * w[:-1] / t).astype(np.float32), w[-1] / t)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a null text has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``.
 
@@ -189,7 +194,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     if not model.languages:
         return docs.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    known = has_letters(F.col("text"))
     return (
         docs.mapInArrow(score, T.widened(docs.schema, lang_pred="string", score="double"))
         .withColumn("lang_pred", F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED))

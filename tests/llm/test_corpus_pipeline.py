@@ -34,3 +34,10 @@ def test_short_benchmark_items_drop_nothing(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a clean text with seven words"), (2, f"so {passage} it is")], "doc_id long, text string")
     spark.createDataFrame([(1, "Seven"), (2, "it is"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert [r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "été", None), (3, None, None), (4, "12 ...", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
