@@ -3,8 +3,7 @@
 The method is prefix doubling, as in building a suffix array: strings of
 length ``2h`` at a position are named by the pair of names of length ``h`` at
 that position and ``h`` further on, and a last pair reaches any length in
-between.  Positions whose name is unique drop out before the names grow to
-the full length.
+between.
 
 Names are hashes, so equal strings get equal names in every task, and Spark
 only has to bring equal names together.  To keep that small, not every
