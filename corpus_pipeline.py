@@ -24,7 +24,8 @@ WINDOW = 10  # words in a row that show benchmark text
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without any
     letter.  The model learns from the documents that name theirs; if none
-    does, every text with letters stays."""
+    does, every text with letters stays.  No text with letters is dropped for
+    the language or the score that the model gives it."""
     model = language.fit(docs.select("text", "lang", F.col("doc_id").alias("key")))
     if not model.languages:
         return docs.where(language.has_letters(F.col("text")))
