@@ -9,7 +9,8 @@ documents and none needs padding; pieces of equal length share a bucket
 A text is tokenised by its distinct words.  Byte-level BPE always splits
 before a single space or line break, so the ids of the words, each with the
 white space before it, are the ids of the text when laid end to end.  Texts
-with other white space are tokenised whole.
+with other white space are tokenised whole, and so are texts that hold the
+vocabulary's added token, which has an id of its own after all ranks.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 DOUBLE = re.compile(r"\s\s")
 CACHE_SIZE = 500_000
 END_OF_TEXT = 0
+ADDED = "<|endoftext|>"
 
 
 def _is_regular(text: str) -> bool:
@@ -51,14 +53,14 @@ class WordTokenizer:
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={ADDED: max(ranks.values()) + 1})
         self.begins = np.zeros(max(ranks.values()) + 1, bool)
         for token, rank in ranks.items():
             self.begins[rank] = token[:1] in (b" ", b"\n")
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special={ADDED}), "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Find the ids of all ``words`` in one go: a word starts wherever a
@@ -70,7 +72,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A line break stays with the word after it, a space does not.
-        words = [t.replace("\n", " \n").split(" ") if _is_regular(t) else None for t in texts]
+        words = [t.replace("\n", " \n").split(" ") if _is_regular(t) and ADDED not in t else None for t in texts]
         new = list(set().union(*(w[1:] for w in words if w)).difference(self.known))
         if new:
             self._learn(new)

@@ -237,8 +237,7 @@ def test_shared_lines(rows, docs, no_docs):
 def test_packing_is_an_exact_round_trip(docs, rows, no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    odd = ["a  b", "a   b", " a\tb", "a\x1cb !\x1c c", "don't\n'tis", "<|endoftext|> x", "a\u00a0 b\n\nc ", "\n"]
+    odd = ["a  b", "a   b", " a\tb", "a\x1cb !\x1c c", "don't\n'tis", "<|endoftext|> x", "a b <|endoftext|> c", "a  <|endoftext|>\n<|endoftext|><|endoftext|>b", "<|endoftext| >", "a\u00a0 b\n\nc ", "\n"]
     spark = docs.sparkSession
     docs = docs.unionByName(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], docs.schema))
     got = defaultdict(list)
