@@ -44,6 +44,42 @@ def team_dimension(raw_teams: DataFrame) -> DataFrame:
     )
 
 
+def team_directory(raw_teams: DataFrame) -> DataFrame:
+    """One current record per ``team_type`` and ``team_number_yearly``.
+
+    Each value is the latest one known: that of the latest profile, by
+    ``profile_year`` and then season, in which it is not NULL.  ``lat`` and
+    ``lon`` come from one profile.  "Latest known" is a maximum over (year,
+    season, value), which merges in any order, so the table is one aggregate
+    that folds a team's profiles map-side.
+    """
+
+    def latest(value: Column, known: Column) -> Column:
+        return F.max(F.when(known, F.struct("profile_year", "fk_program_seasons", value.alias("v"))))["v"]
+
+    texts = {
+        "nickname": "team_nickname",
+        "city": "team_city",
+        "postalcode": "team_postalcode",
+        "country": "countrycode",
+        "rookieyear": "team_rookieyear",
+        "sponsors": "program_name",
+    }
+    place = latest(F.struct("lat", "lon"), F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return (
+        raw_teams.groupBy("team_type", "team_number_yearly")
+        .agg(
+            F.max("profile_year").alias("mostrecentyear"),
+            F.min("profile_year").alias("first_year"),
+            F.size(F.collect_set("fk_program_seasons")).cast("long").alias("seasons"),
+            *[latest(F.col(c), F.col(c).isNotNull()).alias(name) for name, c in texts.items()],
+            place.alias("place"),
+        )
+        .select("*", F.col("place.lat").alias("lat"), F.col("place.lon").alias("lon"))
+        .drop("place")
+    )
+
+
 def event_dimension(raw_events: DataFrame) -> DataFrame:
     """Every raw event column plus ``location``."""
     return raw_events.withColumn("location", point())

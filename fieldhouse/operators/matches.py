@@ -112,6 +112,65 @@ def slot_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsed.select(*keep, F.inline(F.array(*slots)))
 
 
+def latest_matches(raw: DataFrame) -> DataFrame:
+    """One row per match of an event: ``year, event, level, match``, the slots,
+    scores and posting time of its latest posting.
+
+    Postings at the same time are ranked by red score, blue score and then the
+    slots, each the greater first and NULL last, so repeats and the order in
+    which rows arrive never matter.  The winner is an aggregate and folds
+    map-side, however often a match is posted.
+    """
+    ordered = F.struct("posted_at", "redscore", "bluescore", *SLOTS)
+    latest = parse_match_keys(raw).groupBy(*KEY_PARTS).agg(F.max(ordered).alias("w"))
+    return latest.select(*KEY_PARTS, "w.*")
+
+
+def event_visits(raw: DataFrame) -> DataFrame:
+    """The distinct ``year, event, team`` that played, over parsed rows."""
+    return slot_rows(parse_match_keys(raw), keep=("year", "event")).where(F.col("team").isNotNull()).select(
+        "year", "event", "team"
+    ).distinct()
+
+
+def event_champions(raw: DataFrame) -> DataFrame:
+    """The alliance that won more matches of an event's finals (levels such as
+    ``f1``) than the other, with all teams that stood on its side.
+
+    Every match counts once, by its latest posting.  Events without finals, or
+    with as many wins on both sides, give no row.
+    """
+    finals = latest_matches(raw).where(F.col("level").rlike(r"\Af[0-9]+\z"))
+    slots = F.array(*[
+        F.struct(F.col(r).alias("red"), F.col(b).alias("blue"), F.lit(i == 0).alias("first"))
+        for i, (r, b) in enumerate(zip(RED_SLOTS, BLUE_SLOTS))
+    ])
+
+    def won(side: Column) -> Column:
+        return F.count(F.when(side & F.col("first"), F.lit(1)))
+
+    per_event = (
+        finals.select("year", "event", red_won().alias("red_won"), blue_won().alias("blue_won"), F.inline(slots))
+        .groupBy("year", "event")
+        .agg(
+            won(F.col("red_won")).alias("red_wins"),
+            won(F.col("blue_won")).alias("blue_wins"),
+            F.collect_set("red").alias("reds"),
+            F.collect_set("blue").alias("blues"),
+        )
+        .where(F.col("red_wins") != F.col("blue_wins"))
+    )
+    red = F.col("red_wins") > F.col("blue_wins")
+    return per_event.select(
+        "year",
+        "event",
+        F.when(red, F.lit("red")).otherwise(F.lit("blue")).alias("alliance"),
+        F.greatest("red_wins", "blue_wins").alias("wins"),
+        F.least("red_wins", "blue_wins").alias("losses"),
+        F.sort_array(F.when(red, F.col("reds")).otherwise(F.col("blues"))).alias("teams"),
+    )
+
+
 def team_plays(raw: DataFrame) -> DataFrame:
     """Slot occurrences per team over parsed rows; NULL slots form a NULL team."""
     return (

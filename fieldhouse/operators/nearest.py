@@ -28,12 +28,13 @@ key.  It never builds a full Cartesian product of two large tables:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
-from fieldhouse.functions.geo import haversine_miles, planar_distance, unit_vector
+from fieldhouse.functions.geo import EARTH_DIAMETER_MILES, haversine_miles, planar_distance, unit_vector
 
 PLANAR = "planar"
 HAVERSINE = "haversine"
@@ -62,25 +63,26 @@ def distance(metric: str, alat, alon, blat, blon) -> Column:
     raise ValueError(f"unknown metric {metric!r}")
 
 
-def _located_points(points: DataFrame) -> DataFrame:
-    return points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
+def _located_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return points.select(*by, "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
 
 
-def _located_candidates(candidates: DataFrame) -> DataFrame:
+def _located_candidates(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         candidates.where(F.col("clat").isNotNull() & F.col("clon").isNotNull())
-        .groupBy("clat", "clon")
+        .groupBy(*by, "clat", "clon")
         .agg(F.min("key").alias("key"))
     )
 
 
-def _arg_min(pairs: DataFrame, metric: str) -> DataFrame:
+def _arg_min(pairs: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
     best = (
         pairs.withColumn("d", distance(metric, "lat", "lon", "clat", "clon"))
-        .groupBy("lat", "lon")
+        .groupBy(*by, "lat", "lon")
         .agg(F.min(F.struct("d", "key", "clat", "clon")).alias("b"))
     )
     return best.select(
+        *by,
         "lat",
         "lon",
         F.col("b.key").alias("key"),
@@ -97,6 +99,7 @@ def nearest_neighbours(
     broadcast_limit: int = BRUTE_FORCE_LIMIT,
     candidates_small: bool | None = None,
     cell_occupancy: int = CELL_OCCUPANCY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Nearest candidate of every distinct located point.
 
@@ -104,15 +107,18 @@ def nearest_neighbours(
     Returns ``lat, lon, key, distance, key_lat, key_lon``: one row per
     distinct point with both coordinates, provided any candidate is located.
     ``candidates_small`` passes on the outcome of that size check when the
-    caller already made it.
+    caller already made it.  With ``by``, columns of both tables, a point only
+    meets candidates with equal values there, such as those of its season; the
+    result then starts with these columns.
     """
-    pts = _located_points(points)
-    cands = _located_candidates(candidates)
+    pts = _located_points(points, by)
+    cands = _located_candidates(candidates, by)
     if candidates_small is None:
         candidates_small = runtime.row_count_at_most(cands, broadcast_limit)
     if candidates_small:
-        return _arg_min(pts.crossJoin(F.broadcast(cands)), metric)
-    return _grid_nearest(pts, cands, metric, cell_occupancy)
+        small = F.broadcast(cands)
+        return _arg_min(pts.join(small, list(by)) if by else pts.crossJoin(small), metric, by)
+    return _grid_nearest(pts, cands, metric, cell_occupancy, by)
 
 
 # -- grid search -------------------------------------------------------------
@@ -150,14 +156,14 @@ def _start_cell(cands: DataFrame, metric: str) -> float:
     return 2.0 * math.sqrt(area / max(n, 1))
 
 
-def _fitting_cell(cands: DataFrame, metric: str, c: float, cell_occupancy: int) -> float:
+def _fitting_cell(cands: DataFrame, metric: str, c: float, cell_occupancy: int, by: Sequence[str] = ()) -> float:
     """Shrink ``c`` fourfold until no cell holds more than ``cell_occupancy``
     candidates.  Each probe is one aggregate over the (deduplicated)
     candidates; at most a few dozen probes reach any real coordinate spacing."""
     cells = _planar_cells if metric == PLANAR else _sphere_cells
     for _ in range(40):
         busiest = (
-            cands.groupBy(*cells(c, "clat", "clon"))
+            cands.groupBy(*by, *cells(c, "clat", "clon"))
             .agg(F.count(F.lit(1)).alias("n"))
             .agg(F.max("n"))
             .first()[0]
@@ -176,7 +182,9 @@ def _coords(metric: str, lat: str, lon: str) -> list[Column]:
     return list(unit_vector(lat, lon))
 
 
-def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy: int = CELL_OCCUPANCY) -> DataFrame:
+def _grid_nearest(
+    pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy: int = CELL_OCCUPANCY, by: Sequence[str] = ()
+) -> DataFrame:
     """Exact nearest candidates through a two-level grid.
 
     Leaf cells have the side ``c0`` at which no cell holds more than
@@ -197,7 +205,8 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
     for _ in range(dims):
         offsets = [o + (d,) for o in offsets for d in (-1, 0, 1)]
 
-    c0 = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy)
+    point = [*by, "lat", "lon"]
+    c0 = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy, by)
     # Leaf boxes are widened a little so that rounding in the cell
     # arithmetic can only make the distance bounds looser, never wrong.
     margin = c0 * 1e-6
@@ -205,9 +214,9 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
     def leaf_ids(lat: str, lon: str) -> list[Column]:
         return [F.floor(v / c0).alias(n) for v, n in zip(_coords(metric, lat, lon), leaf)]
 
-    cand_leaf = runtime.cut_lineage(cands.select("key", "clat", "clon", *leaf_ids("clat", "clon")))
-    leaves = runtime.cut_lineage(cand_leaf.groupBy(*leaf).agg(F.count(F.lit(1)).alias("n")))
-    remaining = runtime.cut_lineage(pts.select("lat", "lon", *leaf_ids("lat", "lon")))
+    cand_leaf = runtime.cut_lineage(cands.select(*by, "key", "clat", "clon", *leaf_ids("clat", "clon")))
+    leaves = runtime.cut_lineage(cand_leaf.groupBy(*by, *leaf).agg(F.count(F.lit(1)).alias("n")))
+    remaining = runtime.cut_lineage(pts.select(*point, *leaf_ids("lat", "lon")))
     found: list[DataFrame] = []
     ratio = 1
     while True:
@@ -215,11 +224,11 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
         final = c >= whole
         home = [F.floor(F.col(n) / ratio) for n in leaf]
         around = F.array(*[F.struct(*[(h + d).alias(g) for h, d, g in zip(home, o, coarse)]) for o in offsets])
-        leaf_near = leaves.select(*leaf, F.inline(around))
+        leaf_near = leaves.select(*by, *leaf, F.inline(around))
         pt_coarse = remaining.select(
-            "lat", "lon", *[F.floor(F.col(n) / ratio).alias(g) for n, g in zip(leaf, coarse)]
+            *point, *[F.floor(F.col(n) / ratio).alias(g) for n, g in zip(leaf, coarse)]
         )
-        met = pt_coarse.join(leaf_near, coarse)
+        met = pt_coarse.join(leaf_near, [*by, *coarse])
         gaps, fars = [], []
         for x, n in zip(_coords(metric, "lat", "lon"), leaf):
             lo = F.col(n) * c0 - margin
@@ -228,14 +237,14 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
             fars.append(F.greatest(F.abs(x - lo), F.abs(x - hi)))
         nearest_corner = F.sqrt(sum(g * g for g in gaps))
         farthest_corner = F.sqrt(sum(f * f for f in fars))
-        bound = F.min("far").over(Window.partitionBy("lat", "lon"))
+        bound = F.min("far").over(Window.partitionBy(*point))
         opened = (
-            met.select("lat", "lon", *leaf, nearest_corner.alias("near"), farthest_corner.alias("far"))
+            met.select(*point, *leaf, nearest_corner.alias("near"), farthest_corner.alias("far"))
             .withColumn("bound", bound)
             .where(F.col("near") <= F.col("bound") * (1 + _SLACK))
-            .select("lat", "lon", *leaf)
+            .select(*point, *leaf)
         )
-        best = _arg_min(opened.join(cand_leaf, leaf), metric)
+        best = _arg_min(opened.join(cand_leaf, [*by, *leaf]), metric, by)
         if final:
             found.append(best)
             break
@@ -247,7 +256,7 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
             reach = F.sqrt((px - qx) ** 2 + (py - qy) ** 2 + (pz - qz) ** 2)
         exact = runtime.cut_lineage(best.where(reach <= c * (1 - _SLACK)))
         found.append(exact)
-        remaining = runtime.cut_lineage(remaining.join(exact.select("lat", "lon"), ["lat", "lon"], "left_anti"))
+        remaining = runtime.cut_lineage(remaining.join(exact.select(*point), point, "left_anti"))
         if remaining.isEmpty():
             break
         ratio *= 4
@@ -257,6 +266,44 @@ def _grid_nearest(pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy:
     return out
 
 
+# -- pairs within a distance -------------------------------------------------
+
+# Least side of a cell, well above the rounding error of unit vectors.
+_LEAST_CELL = 1e-4
+
+
+def pairs_within(points: DataFrame, candidates: DataFrame, miles: float) -> DataFrame:
+    """Every distinct located point with every candidate at most ``miles``
+    away, both as for ``nearest_neighbours``; gives ``lat, lon, key, miles``.
+
+    Two places that close differ by at most one cell in each direction on a
+    grid of unit vectors whose side is the straight line under that distance.
+    So candidates are copied into the 27 cells around theirs and joined by
+    cell, and only neighbours are ever compared.
+    """
+    reach = 2.0 * math.sin(min(max(miles, 0.0) / EARTH_DIAMETER_MILES, math.pi / 2))
+    c = max(reach * (1 + 1e-6), _LEAST_CELL)
+    cell = ["g0", "g1", "g2"]
+    around = F.array(*[
+        F.struct(*[(v + d).alias(g) for v, d, g in zip(_sphere_cells(c, "clat", "clon"), (i, j, k), cell)])
+        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)
+    ])
+    near = (
+        candidates.select("key", "clat", "clon")
+        .where(F.col("clat").isNotNull() & F.col("clon").isNotNull())
+        .distinct()
+        .select("key", "clat", "clon", F.inline(around))
+    )
+    at = [v.alias(g) for v, g in zip(_sphere_cells(c, "lat", "lon"), cell)]
+    return (
+        _located_points(points)
+        .select("lat", "lon", *at)
+        .join(near, cell)
+        .select("lat", "lon", "key", haversine_miles("lat", "lon", "clat", "clon").alias("miles"))
+        .where(F.col("miles") <= miles)
+    )
+
+
 # -- all-pairs tables --------------------------------------------------------
 
 

@@ -17,9 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
-from fieldhouse.functions.geo import haversine_miles
+from fieldhouse.functions.geo import haversine_miles, planar_distance
 from fieldhouse.operators.dimensions import active_airports, competition_events, eligible_events, served_airports
-from fieldhouse.operators.nearest import BRUTE_FORCE_LIMIT, HAVERSINE, PLANAR, nearest_neighbours, pair_table
+from fieldhouse.operators.matches import event_visits
+from fieldhouse.operators.nearest import (
+    BRUTE_FORCE_LIMIT,
+    HAVERSINE,
+    PLANAR,
+    nearest_neighbours,
+    pair_table,
+    pairs_within,
+)
 
 
 def _airport_candidates(airports: DataFrame, fares: DataFrame) -> DataFrame:
@@ -97,6 +105,17 @@ def route_fares(fares: DataFrame) -> DataFrame:
     )
 
 
+def _fares_between(fares: DataFrame, origins: DataFrame, dests: DataFrame) -> DataFrame:
+    """Mean fare per airport pair from one of ``origins`` to one of ``dests``."""
+    return (
+        fares.join(origins, "origin", "left_semi")
+        .join(dests, "dest", "left_semi")
+        .where(F.col("mktfare").isNotNull())
+        .groupBy("origin", "dest")
+        .agg(F.avg("mktfare").alias("avg_fare"))
+    )
+
+
 def _airport_pair_fares(
     team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool | None = None
 ) -> DataFrame:
@@ -117,13 +136,7 @@ def _airport_pair_fares(
 
     origins = codes(team_air, "origin", "o_lat", "o_lon")
     dests = codes(event_air, "dest", "d_lat", "d_lon")
-    used = (
-        fares.join(origins.select("origin"), "origin", "left_semi")
-        .join(dests.select("dest"), "dest", "left_semi")
-        .where(F.col("mktfare").isNotNull())
-        .groupBy("origin", "dest")
-        .agg(F.avg("mktfare").alias("avg_fare"))
-    )
+    used = _fares_between(fares, origins.select("origin"), dests.select("dest"))
     return pair_table(origins, dests, right_small=small).join(used, ["origin", "dest"], "left")
 
 
@@ -306,6 +319,114 @@ def event_travel_budget(
     )
 
 
+def season_travel_bill(
+    raw: DataFrame, teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame
+) -> DataFrame:
+    """Per season year and team: the events it played (``trips``), how many of
+    these trips have a fare (``priced``) and the sum of those fares.
+
+    A team flies from the served airport nearest to any of its profiles.  An
+    event of a season is reached through the served airport nearest to any of
+    the places listed for its code, in any case, in that season.  A trip
+    without an airport at either end, or without fares between them, counts
+    but has no price.
+
+    Team and event places share one nearest-airport search.  The airports of
+    events and the route means are looked up, so that the many trips to a
+    large event, or from a hub airport, stay where they are.
+    """
+    cands = runtime.cut_lineage(_airport_candidates(airports, fares))
+    stops = events.select(
+        F.struct(F.col("event_season").alias("season"), F.lower("event_code").alias("code")).alias("stop"), "lat", "lon"
+    )
+    points = teams.select("lat", "lon").unionByName(stops.select("lat", "lon"))
+    best = runtime.cut_lineage(nearest_neighbours(points, cands, HAVERSINE))
+    homes = runtime.cut_lineage(
+        _per_key(teams, "team_number_yearly", best)
+        .where("airport IS NOT NULL")
+        .select(F.concat(F.lit("frc"), "team_number_yearly").alias("team"), F.col("airport").alias("origin"))
+    )
+    venues = runtime.lookup_side(
+        _per_key(stops, "stop", best).where("airport IS NOT NULL").select("stop.*", F.col("airport").alias("dest"))
+    )
+    means = runtime.lookup_side(_fares_between(fares, homes.select("origin").distinct(), venues.select("dest").distinct()))
+    trips = event_visits(raw).withColumns({"season": F.col("year").cast("int"), "code": F.lower("event")})
+    return (
+        trips.join(homes, "team", "left")
+        .join(venues, ["season", "code"], "left")
+        .join(means, ["origin", "dest"], "left")
+        .groupBy("year", "team")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count("avg_fare").alias("priced"),
+            F.sum("avg_fare").alias("total_fare"),
+        )
+    )
+
+
+def nearest_event_premise(raw: DataFrame, teams: DataFrame, events: DataFrame) -> DataFrame:
+    """How far the venue study's premise holds: of the teams that played an
+    event, how many had no competition event of that season nearer to them.
+
+    Per ``year, event``: ``teams`` that can be placed, ``nearest_teams`` for
+    which no located regional or district event of the year was nearer in
+    degrees (events equally near all qualify), and the mean miles they
+    travelled.  Teams are placed by their profiles of that year, events by
+    their listings, whose codes may differ in case; where there are several,
+    the smallest distance holds.
+    """
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    venues = runtime.lookup_side(
+        competition_events(events)
+        .where(located)
+        .select(F.col("event_season").alias("season"), F.lower("event_code").alias("code"),
+                F.col("lat").alias("clat"), F.col("lon").alias("clon"))
+        .distinct()
+    )
+    homes = (
+        teams.where(located)
+        .select(F.col("profile_year").alias("season"), F.concat(F.lit("frc"), "team_number_yearly").alias("team"), "lat", "lon")
+        .distinct()
+    )
+    near = nearest_neighbours(homes, venues.withColumnRenamed("code", "key"), PLANAR, by=["season"])
+    nearest = homes.join(near, ["season", "lat", "lon"]).groupBy("season", "team").agg(F.min("distance").alias("nearest"))
+    visits = event_visits(raw).withColumns({"season": F.col("year").cast("int"), "code": F.lower("event")})
+    travelled = (
+        visits.join(homes, ["season", "team"])
+        .join(venues, ["season", "code"])
+        .groupBy("year", "event", "season", "team")
+        .agg(
+            F.min(planar_distance("lat", "lon", "clat", "clon")).alias("degrees"),
+            F.min(haversine_miles("lat", "lon", "clat", "clon")).alias("miles"),
+        )
+    )
+    return (
+        travelled.join(nearest, ["season", "team"])
+        .groupBy("year", "event")
+        .agg(
+            F.count(F.lit(1)).alias("teams"),
+            F.count(F.when(F.col("degrees") <= F.col("nearest"), F.lit(1))).alias("nearest_teams"),
+            F.avg("miles").alias("mean_miles"),
+        )
+    )
+
+
+def airports_in_reach(rows: DataFrame, key: str, airports: DataFrame, max_miles: float) -> DataFrame:
+    """The rows of ``airport_distance_table`` at most ``max_miles`` long, each
+    distinct ``key`` and airport code once with its fewest miles.  Only places
+    near each other are compared, not every row with every airport."""
+    cands = active_airports(airports).select(
+        F.col("airport").alias("key"), F.col("latitude").alias("clat"), F.col("longitude").alias("clon")
+    )
+    near = pairs_within(rows, cands, max_miles).select("lat", "lon", F.col("key").alias("airport"), "miles")
+    return (
+        rows.select(key, "lat", "lon").distinct()
+        .join(near, ["lat", "lon"])
+        .groupBy(key, "airport")
+        .agg(F.min("miles").alias("geodistance"))
+    )
+
+
 def airport_distance_table(rows: DataFrame, key: str, airports: DataFrame) -> DataFrame:
     """Miles from every row to every active airport, NULL where a
     coordinate is missing.  The airport side is the broadcast dimension."""

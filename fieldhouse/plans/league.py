@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldhouse import runtime
 from fieldhouse.functions.keys import MATCH_KEY_PATTERN
 from fieldhouse.operators import matches as M
+from fieldhouse.operators.elo import elo_ratings
 from fieldhouse.sources.snapshots import write_snapshot
 from fieldhouse.sources.tables import MATCH_ROWS, read_table
 
@@ -82,6 +83,16 @@ def season_leaderboard(spark: SparkSession, root: str, min_plays: int = 10) -> D
     return M.season_leaderboard(_raw(spark, root), min_plays)
 
 
+def event_champions(spark: SparkSession, root: str) -> DataFrame:
+    """The alliance that won each event's finals, and its teams."""
+    return M.event_champions(_raw(spark, root))
+
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's rating at the end of an event, moved match by match."""
+    return elo_ratings(_raw(spark, root))
+
+
 def event_level_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.event_level_summary(_raw(spark, root))
 
@@ -282,3 +293,25 @@ FROM slots
 WHERE team IS NOT NULL AND score IS NOT NULL AND conceded IS NOT NULL AND score >= 0 AND conceded >= 0
 GROUP BY team
 """
+
+EVENT_CHAMPIONS_SQL = f"""
+WITH {PARSED_MATCHES_CTE},
+latest AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY year, event, level, match
+    ORDER BY posted_at DESC, redscore DESC NULLS LAST, bluescore DESC NULLS LAST,
+             red1 DESC NULLS LAST, red2 DESC NULLS LAST, red3 DESC NULLS LAST,
+             blue1 DESC NULLS LAST, blue2 DESC NULLS LAST, blue3 DESC NULLS LAST) AS rn
+  FROM parsed WHERE regexp_full_match(level, 'f[0-9]+')
+),
+finals AS (SELECT * FROM latest WHERE rn = 1),
+sides AS (
+  SELECT year, event, count_if(redscore > bluescore) AS red, count_if(bluescore > redscore) AS blue,
+         flatten(list([red1, red2, red3])) AS reds, flatten(list([blue1, blue2, blue3])) AS blues
+  FROM finals GROUP BY year, event
+)
+SELECT year, event, CASE WHEN red > blue THEN 'red' ELSE 'blue' END AS alliance,
+       greatest(red, blue) AS wins, least(red, blue) AS losses,
+       list_sort(list_distinct(CASE WHEN red > blue THEN reds ELSE blues END)) AS teams
+FROM sides WHERE red <> blue
+"""

@@ -13,12 +13,14 @@ from fieldhouse import runtime
 from fieldhouse.operators import capacity as C
 from fieldhouse.operators import dimensions as D
 from fieldhouse.operators import travel as T
+from fieldhouse.plans.league import PARSED_MATCHES_CTE, SLOT_ROWS_CTE
 from fieldhouse.schemas import AIRPORTS, column_names
 from fieldhouse.sources.snapshots import write_clustered
 from fieldhouse.sources.tables import (
     AIRPORT_RECORDS,
     EVENT_LISTINGS,
     FARE_MARKETS,
+    MATCH_ROWS,
     TEAM_PROFILES,
     read_table,
 )
@@ -96,6 +98,17 @@ def event_travel_budget(spark: SparkSession, root: str) -> DataFrame:
     return T.event_travel_budget(assignment, teams, events, airports, fares)
 
 
+def season_travel_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team, the estimated fare to all events it played."""
+    return T.season_travel_bill(read_table(spark, root, MATCH_ROWS), *_inputs(spark, root))
+
+
+def nearest_event_premise(spark: SparkSession, root: str) -> DataFrame:
+    """Per event, how many of the teams that played it had none nearer."""
+    teams, events, _, _ = _inputs(spark, root)
+    return T.nearest_event_premise(read_table(spark, root, MATCH_ROWS), teams, events)
+
+
 def team_event_distances(spark: SparkSession, root: str) -> DataFrame:
     teams, events, _, _ = _inputs(spark, root)
     return T.team_event_distances(teams, events)
@@ -326,3 +339,41 @@ FROM team_profiles t
 LEFT JOIN ev ON ev.team_number_yearly = t.team_number_yearly AND ev.fk_program_seasons = t.fk_program_seasons AND ev.rn = 1
 LEFT JOIN air ON air.team_number_yearly = t.team_number_yearly AND air.fk_program_seasons = t.fk_program_seasons AND air.rn = 1
 """
+
+_VISITS_CTE = f"""{PARSED_MATCHES_CTE},{SLOT_ROWS_CTE},
+visits AS (SELECT DISTINCT year, event, team FROM slots WHERE team IS NOT NULL)"""
+
+SEASON_TRAVEL_BILL_SQL = f"""
+WITH {_VISITS_CTE},
+{NEAREST_CTE.strip()},
+route AS (SELECT origin, dest, avg(mktfare) AS avg_fare FROM fare_markets WHERE mktfare IS NOT NULL GROUP BY origin, dest),
+stops AS (
+  SELECT r.event_season AS season, lower(r.event_code) AS code, s.airport,
+         row_number() OVER (PARTITION BY r.event_season, lower(r.event_code) ORDER BY {_MILES}, s.airport) AS rn
+  FROM event_listings r JOIN served s
+    ON r.lat IS NOT NULL AND r.lon IS NOT NULL AND s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+)
+SELECT v.year, v.team, count(*) AS trips, count(avg_fare) AS priced, sum(avg_fare) AS total_fare
+FROM visits v
+LEFT JOIN team_air t ON 'frc' || t.team_number_yearly = v.team
+LEFT JOIN stops e ON e.rn = 1 AND e.season = CAST(v.year AS INTEGER) AND e.code = lower(v.event)
+LEFT JOIN route r ON r.origin = t.airport AND r.dest = e.airport
+GROUP BY v.year, v.team
+"""
+
+NEAREST_EVENT_PREMISE_SQL = f"""
+WITH {_VISITS_CTE},
+places AS (SELECT event_season AS season, lower(event_code) AS code, lat, lon FROM event_listings
+           WHERE event_subtype_moniker IN ('Regional', 'District Event') AND lat IS NOT NULL AND lon IS NOT NULL),
+homes AS (SELECT profile_year AS season, 'frc' || team_number_yearly AS team, lat, lon FROM team_profiles
+          WHERE lat IS NOT NULL AND lon IS NOT NULL),
+pairs AS (
+  SELECT r.season, r.team, p.code, min(sqrt((r.lat - p.lat) * (r.lat - p.lat) + (r.lon - p.lon) * (r.lon - p.lon))) AS degrees,
+         min({haversine_sql('r.lat', 'r.lon', 'p.lat', 'p.lon')}) AS miles
+  FROM homes r JOIN places p ON p.season = r.season GROUP BY r.season, r.team, p.code
+),
+ranked AS (SELECT *, min(degrees) OVER (PARTITION BY season, team) AS nearest FROM pairs)
+SELECT v.year, v.event, count(*) AS teams, count_if(degrees <= nearest) AS nearest_teams, avg(miles) AS mean_miles
+FROM visits v JOIN ranked r ON r.season = CAST(v.year AS INTEGER) AND r.team = v.team AND r.code = lower(v.event)
+GROUP BY v.year, v.event
+"""

@@ -31,6 +31,11 @@ def team_dimension(spark: SparkSession, root: str) -> DataFrame:
     return D.team_dimension(_teams(spark, root))
 
 
+def team_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per team, gaps filled from its earlier profiles."""
+    return D.team_directory(_teams(spark, root))
+
+
 def event_dimension(spark: SparkSession, root: str) -> DataFrame:
     return D.event_dimension(_events(spark, root))
 
@@ -230,3 +235,22 @@ def venue_overflow_report(spark: SparkSession, root: str, strict: bool = False)
     return C.venue_overflow(
         C.balanced_assignment(_teams(spark, root), _events(spark, root), strict=strict)
     )
+
+
+def _latest_known(column: str, known: str | None = None) -> str:
+    return (
+        f"first({column} ORDER BY profile_year DESC, fk_program_seasons DESC, {column} DESC) "
+        f"FILTER (WHERE {known or column + ' IS NOT NULL'})"
+    )
+
+
+TEAM_DIRECTORY_SQL = f"""
+SELECT team_type, team_number_yearly, max(profile_year) AS mostrecentyear, min(profile_year) AS first_year,
+       count(DISTINCT fk_program_seasons) AS seasons,
+       {_latest_known('team_nickname')} AS nickname, {_latest_known('team_city')} AS city,
+       {_latest_known('team_postalcode')} AS postalcode, {_latest_known('countrycode')} AS country,
+       {_latest_known('team_rookieyear')} AS rookieyear, {_latest_known('program_name')} AS sponsors,
+       {_latest_known('lat', 'lat IS NOT NULL AND lon IS NOT NULL')} AS lat,
+       {_latest_known('lon', 'lat IS NOT NULL AND lon IS NOT NULL')} AS lon
+FROM team_profiles GROUP BY team_type, team_number_yearly
+"""
