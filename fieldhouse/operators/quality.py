@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.keys import key_parses
 from fieldhouse.operators.matches import SLOTS
 from fieldhouse.schemas import RAW_MATCHES, column_names
-from fieldhouse.sources.keyed import merge_buckets
+from fieldhouse.sources.keyed import merge_buckets, read_buckets
 
 # A well-formed slot: "frc" and the team number, nothing else.
 TEAM_SLOT_PATTERN = r"^frc[0-9]+\z"
@@ -96,19 +96,17 @@ def latest_results(rows: DataFrame) -> DataFrame:
 def merge_results(batch: DataFrame, target: str, buckets: int = 64) -> None:
     """Merge ``batch`` into the current-results table at ``target``.
 
-    The table is partitioned by a hash bucket of the key.  Only buckets the
-    batch touches are read, merged and rewritten; the others are left as
-    they are.  Because the winner of a key is a total order over its rows,
-    merging is idempotent and the result does not depend on arrival order or
-    batch boundaries.
+    The table is kept in hash buckets of the key (``buckets`` of them at first;
+    they divide as the table grows).  Only buckets the batch touches are read,
+    merged and rewritten; the others are left as they are.  Because the winner
+    of a key is a total order over its rows, merging is idempotent and the
+    result does not depend on arrival order or batch boundaries.
     """
-    bucket = F.pmod(F.xxhash64("matchid"), F.lit(buckets)).cast("int")
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_results(rows).withColumn("bucket", bucket)
-
-    merge_buckets(latest(batch), target, "bucket", lambda incoming, current: latest(incoming.unionByName(current)))
+    merge_buckets(
+        latest_results(batch), target, ["matchid"], buckets,
+        lambda incoming, current: latest_results(incoming.unionByName(current)),
+    )
 
 
 def read_results(spark, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*MATCH_COLUMNS)
+    return read_buckets(spark, target).select(*MATCH_COLUMNS)

@@ -15,7 +15,7 @@ from fieldhouse.operators import dimensions as D
 from fieldhouse.operators import travel as T
 from fieldhouse.plans.league import PARSED_MATCHES_CTE, SLOT_ROWS_CTE
 from fieldhouse.schemas import AIRPORTS, column_names
-from fieldhouse.sources.snapshots import write_clustered
+from fieldhouse.sources.snapshots import write_interleaved
 from fieldhouse.sources.tables import (
     AIRPORT_RECORDS,
     EVENT_LISTINGS,
@@ -116,20 +116,20 @@ def team_event_distances(spark: SparkSession, root: str) -> DataFrame:
 
 def build_event_airport_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Miles from every competition event row to every active airport,
-    stored clustered for lookups by event, airport and distance."""
+    stored for lookups by event, by airport or by distance alone."""
     _, events, airports, _ = _inputs(spark, root)
     pairs = T.airport_distance_table(D.competition_events(events), "event_code", airports)
     path = out or runtime.scratch_path(spark, "event_airport")
-    return write_clustered(pairs, ["event_code", "airport", "geodistance"], path)
+    return write_interleaved(pairs, ["event_code", "airport", "geodistance"], path)
 
 
 def build_team_airport_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Miles from every team row to every active airport, stored clustered
-    for lookups by team, airport and distance."""
+    """Miles from every team row to every active airport, stored for lookups
+    by team, by airport or by distance alone."""
     teams, _, airports, _ = _inputs(spark, root)
     pairs = T.airport_distance_table(teams, "team_number_yearly", airports)
     path = out or runtime.scratch_path(spark, "team_airport")
-    return write_clustered(pairs, ["team_number_yearly", "airport", "geodistance"], path)
+    return write_interleaved(pairs, ["team_number_yearly", "airport", "geodistance"], path)
 
 
 # ---------------------------------------------------------------------------

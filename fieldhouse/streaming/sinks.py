@@ -14,26 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.sources.keyed import merge_buckets
-
-BUCKET = "_bucket"
-
-
-def key_bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+from fieldhouse.sources.keyed import BUCKET, merge_buckets, read_buckets
 
 
 def upsert_by_key(batch: DataFrame, target: str, keys: Sequence[str], buckets: int = 32) -> None:
     """Make ``target`` hold ``batch``'s row for each of its keys.
 
-    ``batch`` must hold at most one row per key (the new full value).
+    ``batch`` must hold at most one row per key (the new full value).  A NULL
+    in a key is a value like any other.
     """
 
     def combine(incoming: DataFrame, current: DataFrame) -> DataFrame:
-        return incoming.unionByName(current.join(incoming.select(*keys), list(keys), "left_anti"))
+        new = incoming.select([F.col(k).alias(f"_new_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+        return incoming.unionByName(current.join(new, same, "left_anti"))
 
-    merge_buckets(batch.withColumn(BUCKET, key_bucket(keys, buckets)), target, BUCKET, combine)
+    merge_buckets(batch, target, keys, buckets, combine)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    return read_buckets(spark, target).drop(BUCKET)
