@@ -6,13 +6,15 @@ operator to the whole table and returns a row per document, page or piece.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.llm import decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
-from fieldhouse.llm.tables import BENCHMARK, LABELS, PAGES, documents, held_out
+from fieldhouse import runtime
+from fieldhouse.llm import codebooks, decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
+from fieldhouse.llm.tables import BENCHMARK, EMBEDDINGS, LABELS, PAGES, documents, held_out
 from fieldhouse.sources.tables import read_table
 
 URL_RULES = [
@@ -110,3 +112,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text", "lang")
     found = language.predict(docs.select("doc_id", "text"), _language_model(docs))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's four-byte code, its error and the error of its label."""
+    coded, books = codebooks.compress(read_table(spark, root, EMBEDDINGS).select("vec_id", "embedding", "label"))
+    coded = runtime.cut_lineage(coded)
+    totals = runtime.lookup_side(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    numbers = ",".join(map(str, books.ravel().tolist()))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

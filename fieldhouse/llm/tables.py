@@ -11,6 +11,7 @@ DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 PAGES = "pages"
 LABELS = "labels"
+EMBEDDINGS = "embeddings"
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Stands for a null id wherever ids are compared; smaller than any real one.
