@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
-from fieldhouse.llm import codebooks, decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
+from fieldhouse.llm import bpe, codebooks, decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
 from fieldhouse.llm.tables import BENCHMARK, EMBEDDINGS, LABELS, PAGES, documents, held_out
 from fieldhouse.sources.tables import read_table
 
@@ -114,6 +114,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def encoded_documents(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
+    """Token ids of every text, and the text that they decode to."""
+    ranks_file = ranks_file or _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = bpe.encode(documents(spark, root).select("doc_id", "text"), ranks_file)
+    return bpe.decode(encoded, ranks_file).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     """Each vector's four-byte code, its error and the error of its label."""
     coded, books = codebooks.compress(read_table(spark, root, EMBEDDINGS).select("vec_id", "embedding", "label"))

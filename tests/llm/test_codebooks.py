@@ -80,7 +80,7 @@ def test_small_tables_and_large_numbers(spark):
     schema = "vec_id long, embedding array<float>, label int"
     coded, books = codebooks.compress(spark.createDataFrame([], schema))
     assert coded.collect() == [] and books.size == 0
-    rows = [(1, [100000.0, 0, 0, -1e5]), (3, [99999.0, 0, 0, 1e5]), (None, [0.0, 0, 0, 0]), (2, [0.0, 0, 0, 0]), (3, None)]
+    rows = [(1, [1e5, 0.0, 0.0, -1e5]), (3, [99999.0, 0.0, 0.0, 1e5]), (None, [0.0] * 4), (2, [0.0] * 4), (3, None)]
     coded, _ = codebooks.compress(spark.createDataFrame([(*r, None) for r in rows], schema), entries=2)
     expected, _ = plain_codes([(9 if i is None else i, v) for i, v in rows], entries=2)
     assert {9 if r.vec_id is None else r.vec_id: (r.code, r.error) for r in coded.collect()} == expected
