@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
-from fieldhouse.llm import bpe, codebooks, decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
+from fieldhouse.llm import bpe, codebooks, decontamination, filters, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
 from fieldhouse.llm.tables import BENCHMARK, EMBEDDINGS, LABELS, PAGES, documents, held_out
 from fieldhouse.sources.tables import read_table
 
@@ -114,6 +114,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, per source."""
+    docs = documents(spark, root).select("doc_id", "text", "source")
+    return filters.audit_orders(filters.count_failures(docs, read_table(spark, root, LABELS)))
+
+
 def encoded_documents(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
     ranks_file = ranks_file or _tokenizer("byte_bpe_multi_50k.tiktoken")
