@@ -243,7 +243,10 @@ def compress(
         raise ValueError("a code of two digits has 1 to 256 entries")
     vectors = usable(vectors, vector)
     start = vectors.select(id_column, F.col(vector).cast("array<double>").alias("v")).orderBy(F.asc_nulls_last(id_column), "v").limit(entries)
-    first = np.array([row.v for row in start.collect()])
+    first = [row.v for row in start.collect()]
+    if len({len(v) for v in first}) > 1 or any(len(v) % parts for v in first):
+        raise ValueError(f"vectors must have one length that {parts} divides")
+    first = np.array(first)
     if not first.size:
         books = np.zeros((parts, 0, 0), np.int64)
     else:
