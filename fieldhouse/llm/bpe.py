@@ -4,15 +4,16 @@ Byte-level BPE first splits a text into short pieces ("words", most with the
 space before them) and then merges the bytes of each piece by rank, which is the
 costly step.  A corpus repeats its words, so:
 
-1. tasks split their documents, in blocks of a few megabytes, and store for each
-   document the places of its words in the block's own word list;
-2. the word lists of all blocks are shuffled by word, and every distinct word of
-   the corpus is encoded once;
+1. tasks split their documents and store, for each block of them, a list of its
+   words and the places in this list that make up the texts;
+2. the lists of all blocks are shuffled by word, and every distinct word of the
+   corpus is encoded once;
 3. its ids go back to the blocks whose lists hold it, and each document is put
    together from them by position.
 
 A frequent word is one row per block, however often it occurs, so no task
-receives more of it than there are blocks.  Texts are never shuffled, only places.
+receives more of it than there are blocks.  Neither texts nor places are ever
+shuffled: blocks are stored in buckets, to which the encoded words come.
 
 Ids are stored as little-endian unsigned 32-bit integers (``numpy.frombuffer``
 with ``"<u4"``).
@@ -21,26 +22,28 @@ with ``"<u4"``).
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from fieldhouse import runtime
 from fieldhouse.llm.packing import PATTERN
 from fieldhouse.llm.text import column_blocks, widened
 
-# Texts that share a word list: large enough for words to repeat, small enough
-# for the memory of a task.
-BLOCK_BYTES = 4 << 20
+# Texts that share a word list: many enough for words to repeat, few enough for
+# the memory of a task.
+BLOCK_BYTES = 64 << 20
 
 # White space as Unicode defines it, which ``\s`` does not name in every library.
 WORDS = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
@@ -67,59 +70,95 @@ def _token_bytes(ranks_file: str) -> list[bytes]:
     return table
 
 
+def id_type(count: int) -> str:
+    """The smallest kind of whole number for ``count`` different ones."""
+    return "<u2" if count <= 1 << 16 else "<u4"
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Places by their first, second and further bytes, which compress better
+    than whole numbers, as most places are small."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
 def _split(docs: DataFrame, text: str) -> DataFrame:
-    """Documents and word lists in blocks, written to the shared folder.
+    """Documents in blocks with word lists, written to the shared folder.
 
-    A document is a row with its other columns (``doc``) and ``places``; a word
-    of a block's list is a row with ``place`` and ``word``.  Places take two
-    bytes each, or four in a block whose list is too long for that.
+    One row per block has the other columns of its documents (``docs``), their
+    numbers of words (``lengths``) and the places of these words.  A word of the
+    list is a row with ``place`` and ``word``.  All rows of a block lie in the
+    same bucket.
     """
+    spark = docs.sparkSession
     others = F.struct(*[F.col(c) for c in docs.columns if c != text])
     rows = docs.select(others.alias("doc"), F.col(text).alias("text"))
-    doc = StructField("doc", rows.schema["doc"].dataType)
-    schema = widened(StructType([doc]), block="long", places="binary", place="int", word="string")
+    held = StructField("docs", ArrayType(rows.schema["doc"].dataType))
+    schema = widened(StructType([held]), lengths="array<int>", places="binary", block="long", place="int", word="string")
     arrow_schema = to_arrow_schema(schema)
 
-    def columns(n: int, block: int, **given: pa.Array) -> pa.RecordBatch:
-        given["block"] = pa.array(np.full(n, block))
+    def columns(n: int, **given: pa.Array) -> pa.RecordBatch:
         filled = [given[f.name].cast(f.type) if f.name in given else pa.nulls(n, f.type) for f in arrow_schema]
         return pa.RecordBatch.from_arrays(filled, schema=arrow_schema)
 
+    def finished(block: int, docs: list[pa.Array], places: list[np.ndarray], known: dict[str, int]) -> Iterator[pa.RecordBatch]:
+        n = len(places)
+        listed = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.concat_arrays(docs))
+        lengths = pa.array([[len(p) for p in places]])
+        yield columns(1, block=pa.array([block]), docs=listed, lengths=lengths, places=pa.array([_packed(np.concatenate(places))]))
+        words = sorted(known)  # neighbours with equal beginnings take less room
+        for start in range(0, len(words), 100_000):
+            some = words[start : start + 100_000]
+            at = pa.array(list(map(known.__getitem__, some)))
+            yield columns(len(some), block=pa.array(np.full(len(some), block)), place=at, word=pa.array(some))
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for held, data, offsets in column_blocks(batches, limit=BLOCK_BYTES):
+        docs, places, known, size = [], [], {}, 0
+        for held, data, offsets in column_blocks(batches):
             content, cuts = data.tobytes(), offsets.tolist()
-            known: dict[str, int] = {}
-            found = []
             for start, stop in zip(cuts, cuts[1:]):
                 words = WORDS.findall(content[start:stop].decode())
-                found.append(np.array([known.setdefault(w, len(known)) for w in words], "<u4"))
-            kind = place_type(len(known))
-            places = pa.array([f.astype(kind).tobytes() for f in found], pa.binary())
-            yield columns(held.num_rows, block, doc=held.column("doc"), places=places)
-            if known:
-                yield columns(len(known), block, place=pa.array(range(len(known))), word=pa.array(known))
-            block += 1
-
-    path = runtime.scratch_path(docs.sparkSession, "words")
-    rows.mapInArrow(split, schema).write.parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
-
-
-def place_type(words: int) -> str:
-    return "<u2" if words <= 1 << 16 else "<u4"
-
-
-def _encode_words(words: DataFrame, ranks_file: str) -> DataFrame:
-    """The ids of every distinct ``word``."""
+                places.append(np.array([known.setdefault(w, len(known)) for w in words], "<u4"))
+            docs.append(held.column("doc"))
+            size += len(content)
+            if size >= BLOCK_BYTES:
+                yield from finished(block, docs, places, known)
+                block, docs, places, known, size = block + 1, [], [], {}, 0
+        if docs:
+            yield from finished(block, docs, places, known)
+
+    # A table is needed only to tell Spark of the buckets; its files stay.
+    name = f"split_words_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.mapInArrow(split, schema).write.bucketBy(buckets, "block").option("compression", "zstd")
+    writer.option("path", runtime.scratch_path(spark, "words")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _encode_words(lists: DataFrame, ranks_file: str) -> DataFrame:
+    """Replace each ``word`` by its ids.  Equal words come together in one task
+    and one after the other, so each is encoded once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_file)
+        encoding, last = _encoding(ranks_file), (None, b"")
+        kind = id_type(encoding.n_vocab)
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(w), "<u4").tobytes() for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "ids"])
+            out = []
+            for word in batch.column("word").to_pylist():
+                if word != last[0]:
+                    last = word, np.array(encoding.encode_ordinary(word), kind).tobytes()
+                out.append(last[1])
+            yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("place"), pa.array(out, pa.binary())], names=["of", "place", "ids"])
 
-    return words.select("word").distinct().mapInArrow(encode, "word string, ids binary")
+    sorted_words = lists.repartition("word").sortWithinPartitions("word")
+    return sorted_words.mapInArrow(encode, "of long, place int, ids binary")
 
 
 def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
@@ -132,30 +171,35 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     like the results are kept.
     """
     stored = _split(docs, text)
-    lists = stored.where(F.col("word").isNotNull()).select("block", "place", "word")
-    lists = lists.join(_encode_words(lists, ranks_file), "word").select(F.col("block").alias("of"), "place", "ids")
-    texts = stored.where(F.col("word").isNull()).select("block", "doc", "places")
-    schema = widened(StructType([stored.schema["doc"]]), ids="binary", n_tokens="long")
+    lists = stored.where(F.col("word").isNotNull()).select(F.col("block").alias("of"), "place", "word")
+    texts = stored.where(F.col("word").isNull()).select("block", "docs", "lengths", "places")
+    doc = StructField("doc", stored.schema["docs"].dataType.elementType)
+    schema = widened(StructType([doc]), ids="binary", n_tokens="long")
     arrow_schema = to_arrow_schema(schema)
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        """Replace each place of the documents by the ids of its word."""
+        """Replace each place of a block's documents by the ids of its word."""
         words = words.sort_by("place")
-        ids = words.column("ids").to_pylist()
-        length = np.array([len(i) // 4 for i in ids], np.int64)
-        first, flat = np.cumsum(length) - length, np.frombuffer(b"".join(ids), "<u4")
-        out, count = [], []
-        for places in texts.column("places").to_pylist():
-            at = np.frombuffer(places, place_type(len(ids)))
+        ids = words.column("ids").combine_chunks()
+        kind = id_type(_encoding(ranks_file).n_vocab)
+        size = np.dtype(kind).itemsize
+        length = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // size
+        first, flat = np.cumsum(length) - length, np.frombuffer(b"".join(ids.to_pylist()), kind)
+        counts = texts.column("lengths")[0].values.to_numpy()
+        places = _unpacked(texts.column("places")[0].as_py(), int(counts.sum()))
+        out, n_tokens, start = [], [], 0
+        for count in counts.tolist():
+            at = places[start : start + count]
             n = length[at]
-            shift = first[at] - (np.cumsum(n) - n)
-            found = flat[np.repeat(shift, n) + np.arange(n.sum())]
-            out.append(found.tobytes())
-            count.append(found.size)
-        doc = texts.column("doc").cast(arrow_schema.field("doc").type)
-        return pa.Table.from_arrays([doc, pa.array(out, pa.binary()), pa.array(count, pa.int64())], schema=arrow_schema)
-
-    blocks = texts.groupBy("block").cogroup(lists.groupBy("of")).applyInArrow(assemble, schema)
+            found = flat[np.repeat(first[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            out.append(found.astype("<u4").tobytes())
+            n_tokens.append(found.size)
+            start += count
+        held = texts.column("docs")[0].values.cast(arrow_schema.field("doc").type)
+        return pa.Table.from_arrays([held, pa.array(out, pa.binary()), pa.array(n_tokens, pa.int64())], schema=arrow_schema)
+
+    words = _encode_words(lists, ranks_file)
+    blocks = texts.groupBy("block").cogroup(words.groupBy("of")).applyInArrow(assemble, schema)
     return blocks.select("doc.*", "ids", "n_tokens")
 
 
