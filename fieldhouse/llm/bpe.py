@@ -5,13 +5,13 @@ space before them) and then merges the bytes of each piece by rank, which is the
 costly step.  A corpus repeats its words, so:
 
 1. tasks split their documents and store, for each block of them, a list of its
-   words and the places in this list that make up the texts;
-2. the lists of all blocks are shuffled by word, and every distinct word of the
-   corpus is encoded once;
+   distinct words and the places in this list that make up the texts;
+2. the lists are shuffled by word, in as many parts as there are partitions, and
+   every distinct word of the corpus is encoded once;
 3. its ids go back to the blocks whose lists hold it, and each document is put
    together from them by position.
 
-A frequent word is one row per block, however often it occurs, so no task
+A frequent word is listed once per block, however often it occurs, so no task
 receives more of it than there are blocks.  Neither texts nor places are ever
 shuffled: blocks are stored in buckets, to which the encoded words come.
 
@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import base64
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -45,6 +46,12 @@ from fieldhouse.llm.text import column_blocks, widened
 # the memory of a task.
 BLOCK_BYTES = 64 << 20
 
+# Documents that leave a task together.
+DOCS_AT_ONCE = 1000
+
+# Stands for the byte that separates the words of a list; no UTF-8 text holds it.
+ZERO = b"\xff"
+
 # White space as Unicode defines it, which ``\s`` does not name in every library.
 WORDS = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
@@ -70,72 +77,101 @@ def _token_bytes(ranks_file: str) -> list[bytes]:
     return table
 
 
-def id_type(count: int) -> str:
-    """The smallest kind of whole number for ``count`` different ones."""
-    return "<u2" if count <= 1 << 16 else "<u4"
+def _compressed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _expanded(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers by their first, second and further bytes, which compress better
+    than whole numbers, as most are small."""
+    return _compressed(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
-def _packed(places: np.ndarray) -> bytes:
-    """Places by their first, second and further bytes, which compress better
-    than whole numbers, as most places are small."""
-    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(_expanded(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
-def _unpacked(data: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * count, codec="zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
+class Block:
+    """Documents that share a word list."""
 
-def _split(docs: DataFrame, text: str) -> DataFrame:
+    def __init__(self):
+        self.docs: list[pa.Array] = []
+        self.places: list[np.ndarray] = []
+        self.words: dict[str, int] = {}
+        self.size = 0
+
+    def add(self, docs: pa.Array, data: np.ndarray, offsets: np.ndarray) -> None:
+        content, cuts, words = data.tobytes(), offsets.tolist(), self.words
+        for start, stop in zip(cuts, cuts[1:]):
+            found = WORDS.findall(content[start:stop].decode())
+            self.places.append(np.array([words.setdefault(w, len(words)) for w in found], "<u4"))
+        self.docs.append(docs)
+        self.size += len(content)
+
+    def parts(self, count: int) -> tuple[np.ndarray, list[list[bytes]]]:
+        """The part of every word, and the words of each part in the order of the list."""
+        encoded = [w.encode() for w in self.words]
+        part = np.fromiter(map(zlib.crc32, encoded), np.uint32, len(encoded)) % count
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(count + 1)).tolist()
+        order = order.tolist()
+        return part, [[encoded[i] for i in order[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _split(docs: DataFrame, text: str, parts: int) -> DataFrame:
     """Documents in blocks with word lists, written to the shared folder.
 
     One row per block has the other columns of its documents (``docs``), their
-    numbers of words (``lengths``) and the places of these words.  A word of the
-    list is a row with ``place`` and ``word``.  All rows of a block lie in the
-    same bucket.
+    numbers of words (``lengths``), the ``places`` of these words and the part
+    that each word of the list is in (``part_of``).  A further row per ``part``
+    has its ``words``.  All rows of a block lie in the same bucket.
     """
     spark = docs.sparkSession
     others = F.struct(*[F.col(c) for c in docs.columns if c != text])
     rows = docs.select(others.alias("doc"), F.col(text).alias("text"))
     held = StructField("docs", ArrayType(rows.schema["doc"].dataType))
-    schema = widened(StructType([held]), lengths="array<int>", places="binary", block="long", place="int", word="string")
+    schema = widened(
+        StructType([held]), lengths="array<int>", places="binary", part_of="binary", block="long", part="int", words="binary"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def columns(n: int, **given: pa.Array) -> pa.RecordBatch:
         filled = [given[f.name].cast(f.type) if f.name in given else pa.nulls(n, f.type) for f in arrow_schema]
         return pa.RecordBatch.from_arrays(filled, schema=arrow_schema)
 
-    def finished(block: int, docs: list[pa.Array], places: list[np.ndarray], known: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        n = len(places)
-        listed = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.concat_arrays(docs))
-        lengths = pa.array([[len(p) for p in places]])
-        yield columns(1, block=pa.array([block]), docs=listed, lengths=lengths, places=pa.array([_packed(np.concatenate(places))]))
-        words = sorted(known)  # neighbours with equal beginnings take less room
-        for start in range(0, len(words), 100_000):
-            some = words[start : start + 100_000]
-            at = pa.array(list(map(known.__getitem__, some)))
-            yield columns(len(some), block=pa.array(np.full(len(some), block)), place=at, word=pa.array(some))
+    def finished(number: int, block: Block) -> Iterator[pa.RecordBatch]:
+        part_of, lists = block.parts(parts)
+        yield columns(
+            1,
+            block=pa.array([number]),
+            docs=pa.ListArray.from_arrays(pa.array([0, len(block.places)], pa.int32()), pa.concat_arrays(block.docs)),
+            lengths=pa.array([[len(p) for p in block.places]]),
+            places=pa.array([_packed(np.concatenate(block.places))]),
+            part_of=pa.array([_packed(part_of)]),
+        )
+        filled = [(p, _compressed(b"\0".join(w.replace(b"\0", ZERO) for w in words))) for p, words in enumerate(lists) if words]
+        if filled:
+            part, words = zip(*filled)
+            yield columns(len(part), block=pa.array([number] * len(part)), part=pa.array(part), words=pa.array(words))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        docs, places, known, size = [], [], {}, 0
+        number, block = TaskContext.get().partitionId() << 32, Block()
         for held, data, offsets in column_blocks(batches):
-            content, cuts = data.tobytes(), offsets.tolist()
-            for start, stop in zip(cuts, cuts[1:]):
-                words = WORDS.findall(content[start:stop].decode())
-                places.append(np.array([known.setdefault(w, len(known)) for w in words], "<u4"))
-            docs.append(held.column("doc"))
-            size += len(content)
-            if size >= BLOCK_BYTES:
-                yield from finished(block, docs, places, known)
-                block, docs, places, known, size = block + 1, [], [], {}, 0
-        if docs:
-            yield from finished(block, docs, places, known)
+            block.add(held.column("doc"), data, offsets)
+            if block.size >= BLOCK_BYTES:
+                yield from finished(number, block)
+                number, block = number + 1, Block()
+        if block.docs:
+            yield from finished(number, block)
 
     # A table is needed only to tell Spark of the buckets; its files stay.
     name = f"split_words_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.mapInArrow(split, schema).write.bucketBy(buckets, "block").option("compression", "zstd")
+    writer = rows.mapInArrow(split, schema).write.bucketBy(parts, "block")
     writer.option("path", runtime.scratch_path(spark, "words")).saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
@@ -143,22 +179,30 @@ def _split(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _encode_words(lists: DataFrame, ranks_file: str) -> DataFrame:
-    """Replace each ``word`` by its ids.  Equal words come together in one task
-    and one after the other, so each is encoded once."""
+    """Replace the ``words`` of each row by ``ids``: how many each has, and all of
+    them.  The rows of a part come one after the other, and a word is encoded
+    where its part has it first."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, last = _encoding(ranks_file), (None, b"")
-        kind = id_type(encoding.n_vocab)
+        encoding, current, known = _encoding(ranks_file), None, {}
         for batch in batches:
-            out = []
-            for word in batch.column("word").to_pylist():
-                if word != last[0]:
-                    last = word, np.array(encoding.encode_ordinary(word), kind).tobytes()
-                out.append(last[1])
-            yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("place"), pa.array(out, pa.binary())], names=["of", "place", "ids"])
-
-    sorted_words = lists.repartition("word").sortWithinPartitions("word")
-    return sorted_words.mapInArrow(encode, "of long, place int, ids binary")
+            counts, ids = [], []
+            for part, data in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist()):
+                if part != current:
+                    current, known = part, {}
+                words = _expanded(data).split(b"\0")
+                for word in set(words).difference(known):
+                    known[word] = encoding.encode_ordinary(word.replace(ZERO, b"\0").decode())
+                found = list(map(known.__getitem__, words))
+                counts.append(_packed(np.fromiter(map(len, found), np.int64, len(found))))
+                ids.append(_packed(np.fromiter(chain.from_iterable(found), np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("of"), batch.column("part"), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
+                names=["of", "part", "counts", "ids"],
+            )
+
+    by_part = lists.repartition("part").sortWithinPartitions("part")
+    return by_part.mapInArrow(encode, "of long, part int, counts binary, ids binary")
 
 
 def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
@@ -170,33 +214,38 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     as an empty one and has no ids.  Repeated rows, null ids and columns named
     like the results are kept.
     """
-    stored = _split(docs, text)
-    lists = stored.where(F.col("word").isNotNull()).select(F.col("block").alias("of"), "place", "word")
-    texts = stored.where(F.col("word").isNull()).select("block", "docs", "lengths", "places")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = _split(docs, text, parts)
+    lists = stored.where(F.col("part").isNotNull()).select(F.col("block").alias("of"), "part", "words")
+    texts = stored.where(F.col("part").isNull()).select("block", "docs", "lengths", "places", "part_of")
     doc = StructField("doc", stored.schema["docs"].dataType.elementType)
     schema = widened(StructType([doc]), ids="binary", n_tokens="long")
     arrow_schema = to_arrow_schema(schema)
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Replace each place of a block's documents by the ids of its word."""
-        words = words.sort_by("place")
-        ids = words.column("ids").combine_chunks()
-        kind = id_type(_encoding(ranks_file).n_vocab)
-        size = np.dtype(kind).itemsize
-        length = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // size
-        first, flat = np.cumsum(length) - length, np.frombuffer(b"".join(ids.to_pylist()), kind)
-        counts = texts.column("lengths")[0].values.to_numpy()
-        places = _unpacked(texts.column("places")[0].as_py(), int(counts.sum()))
-        out, n_tokens, start = [], [], 0
-        for count in counts.tolist():
-            at = places[start : start + count]
-            n = length[at]
-            found = flat[np.repeat(first[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            out.append(found.astype("<u4").tobytes())
-            n_tokens.append(found.size)
-            start += count
-        held = texts.column("docs")[0].values.cast(arrow_schema.field("doc").type)
-        return pa.Table.from_arrays([held, pa.array(out, pa.binary()), pa.array(n_tokens, pa.int64())], schema=arrow_schema)
+        block = {name: texts.column(name)[0] for name in ("docs", "lengths", "places", "part_of")}
+        words = words.sort_by("part")
+        # Words in the order of their parts, and where each of the list is among them.
+        count = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, words.column("counts").to_pylist())]).astype(np.int64)
+        flat = np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, words.column("ids").to_pylist())])
+        order = np.argsort(_unpacked(block["part_of"].as_py()), kind="stable")
+        length, first = np.empty_like(count), np.empty_like(count)
+        length[order], first[order] = count, np.cumsum(count) - count
+        places, lengths = _unpacked(block["places"].as_py()), block["lengths"].values.to_numpy()
+        held, batches, start = block["docs"].values.cast(arrow_schema.field("doc").type), [], 0
+        for row in range(0, len(lengths), DOCS_AT_ONCE):
+            out, n_tokens = [], []
+            for size in lengths[row : row + DOCS_AT_ONCE].tolist():
+                at = places[start : start + size]
+                n = length[at]
+                found = flat[np.repeat(first[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+                out.append(found.tobytes())
+                n_tokens.append(found.size)
+                start += size
+            some = [held.slice(row, DOCS_AT_ONCE), pa.array(out, pa.binary()), pa.array(n_tokens, pa.int64())]
+            batches.append(pa.RecordBatch.from_arrays(some, schema=arrow_schema))
+        return pa.Table.from_batches(batches, arrow_schema)
 
     words = _encode_words(lists, ranks_file)
     blocks = texts.groupBy("block").cogroup(words.groupBy("of")).applyInArrow(assemble, schema)
@@ -211,18 +260,20 @@ def decode(encoded: DataFrame, ranks_file: str, ids: str = "ids") -> DataFrame:
     vocabulary lacks fails the job.  The bytes are UTF-8 wherever the ids come
     from whole texts.
     """
-    rows = encoded.select(F.struct(*encoded.columns).alias("row"), F.col(ids).alias("ids"))
+    rows = encoded.select(F.struct(*encoded.columns).alias("row"))
+    place = encoded.columns.index(ids)
     schema = widened(StructType([rows.schema.fields[0]]), decoded="binary")
     arrow_schema = to_arrow_schema(schema)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks_file)
         for batch in batches:
-            texts = [
-                None if i is None else b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist()))
-                for i in batch.column("ids").to_pylist()
-            ]
-            row = batch.column("row").cast(arrow_schema.field("row").type)
-            yield pa.RecordBatch.from_arrays([row, pa.array(texts, pa.binary())], schema=arrow_schema)
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                row = batch.column("row").slice(start, DOCS_AT_ONCE)
+                texts = [
+                    None if i is None else b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist()))
+                    for i in row.field(place).to_pylist()
+                ]
+                yield pa.RecordBatch.from_arrays([row.cast(arrow_schema.field("row").type), pa.array(texts, pa.binary())], schema=arrow_schema)
 
     return rows.mapInArrow(look_up, schema).select("row.*", "decoded")
