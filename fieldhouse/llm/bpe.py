@@ -44,10 +44,10 @@ from fieldhouse.llm.text import column_blocks, widened
 
 # Texts that share a word list: many enough for words to repeat, few enough for
 # the memory of a task.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 
 # Documents that leave a task together.
-DOCS_AT_ONCE = 1000
+DOCS_AT_ONCE = 500
 
 # Stands for the byte that separates the words of a list; no UTF-8 text holds it.
 ZERO = b"\xff"
@@ -166,8 +166,11 @@ def _split(docs: DataFrame, text: str, parts: int) -> DataFrame:
             if block.size >= BLOCK_BYTES:
                 yield from finished(number, block)
                 number, block = number + 1, Block()
+                pa.default_memory_pool().release_unused()  # for the other tasks of the executor
         if block.docs:
             yield from finished(number, block)
+        del block
+        pa.default_memory_pool().release_unused()
 
     # A table is needed only to tell Spark of the buckets; its files stay.
     name = f"split_words_{uuid.uuid4().hex}"
@@ -245,6 +248,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
                 start += size
             some = [held.slice(row, DOCS_AT_ONCE), pa.array(out, pa.binary()), pa.array(n_tokens, pa.int64())]
             batches.append(pa.RecordBatch.from_arrays(some, schema=arrow_schema))
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(batches, arrow_schema)
 
     words = _encode_words(lists, ranks_file)

@@ -28,7 +28,7 @@ def test_query_equals_the_tokenizer(spark, data_root, folder):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
-@pytest.mark.parametrize("limit", [1, 64 << 20])
+@pytest.mark.parametrize("limit", [1, 16 << 20])
 def test_odd_texts_in_small_and_large_blocks(spark, monkeypatch, limit):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", limit)
     rows = made_up_documents() + list(enumerate(ODD_TEXTS))
