@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse import runtime
 from fieldhouse.llm import text as T
 
 BITS = 16
@@ -102,6 +103,20 @@ def _logistic(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(max(b[0], 1e-3)), float(b[1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 100_000) -> DataFrame:
+    """``docs`` that ``labels`` (``doc_id``, ``label``) marks, with their label.
+
+    About ``most`` labels are drawn by a hash of the id, or all if there are
+    fewer.  So few are sent to every task, and no text is shuffled to find them.
+    Labels without a document count for nothing.
+    """
+    labels = runtime.cut_lineage(labels.select("doc_id", "label"))
+    share = min(1.0, most / max(1, labels.count()))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / F.lit(1_000_000)
+    drawn = runtime.cut_lineage(labels.where(draw < share).limit(2 * most))
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def fit(labelled: DataFrame, sample_per_class: int = 2500, epochs: int = 10, cost: float = 1.0) -> QualityModel:
     """Fit on ``labelled`` (columns ``text``, ``label`` 0 or 1, and ``key``,
     which only picks the sample).

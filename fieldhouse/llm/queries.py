@@ -87,7 +87,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of good quality."""
     docs = documents(spark, root).select("doc_id", "text").withColumn("held_out", held_out(F.col("doc_id")))
     labels = read_table(spark, root, LABELS).where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    model = quality.fit(docs.where("not held_out").join(labels, "doc_id").select("text", "label", F.col("doc_id").alias("key")))
+    known = quality.labelled_texts(docs.where("not held_out"), labels.where(~held_out(F.col("doc_id"))))
+    model = quality.fit(known.select("text", "label", F.col("doc_id").alias("key")))
     scored = quality.predict(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

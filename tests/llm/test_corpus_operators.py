@@ -303,3 +303,11 @@ def test_classifiers_on_held_out_texts(spark, docs, no_docs, data_root):
     scores = [r.score for r in quality.predict(docs, model).collect()]
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
     assert quality.predict(no_docs, model).count() == 0
+
+
+def test_labels_are_drawn_up_to_a_bound(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    labels = spark.range(1, 3001).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    assert quality.labelled_texts(docs, labels).count() == 1999
+    assert 300 < quality.labelled_texts(docs, labels, most=600).count() < 500
+    assert quality.labelled_texts(docs, labels.limit(0)).count() == 0
