@@ -281,7 +281,8 @@ def _find_groups(docs: DataFrame, similarity: float, recall: float, size: int) -
     pivots = members.groupBy("band").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = _stored(members.join(_stored(pivots.drop("n"), "pivots"), "band"), "buckets")
 
-    wanted = buckets.select(F.col("node").alias("doc_key")).distinct()
+    # Few enough of these ids are sent to every task, so that no text moves.
+    wanted = runtime.lookup_side(buckets.select(F.col("node").alias("doc_key")).distinct())
     texts = docs.select(id_key(F.col("doc_id")).alias("doc_key"), "text").join(wanted, "doc_key", "left_semi")
     sets = _stored(gram_sets(texts, size), "gram-sets")
 
@@ -337,12 +338,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = RE
     return _with_class(seen, texts).select("doc_id", "text_key", "class_id", n_links.cast("long").alias("n_links"))
 
 
-def keep_one(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def keep_one(docs: DataFrame, similarity: float = 0.8, last: bool = False) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the
-    smallest id.  Every column of ``docs`` stays.  Repeated rows become one."""
+    smallest id, or with ``last`` the largest.  Every column of ``docs`` stays.
+    Repeated rows become one."""
     seen, texts, _ = _find_groups(docs, similarity, RECALL, SHINGLE)
     found = _with_class(seen, texts)
-    copy = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    kept = F.col("class_id")
+    if last:
+        found = _stored(found.select("doc_id", "doc_key", "text_key", "class_id"), "classes")
+        ends = found.where("class_id is not null").groupBy("class_id").agg(F.max("doc_id").alias("end"), F.count(F.lit(1)).alias("n"))
+        found = found.join(runtime.lookup_side(ends.where("n > 1").drop("n")), "class_id", "left")
+        kept = F.coalesce("end", "class_id")
+    copy = ~F.col("doc_id").eqNullSafe(kept)
     marks = (
         found.groupBy(F.col("doc_key").alias("_doc"), F.coalesce("text_key", F.lit(0)).alias("_text"))
         .agg(F.max(copy.cast("int")).alias("_copy"), F.count(F.lit(1)).alias("_rows"))
