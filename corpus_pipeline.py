@@ -45,8 +45,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.keep_one(docs).select(*docs.columns)
+    """Keep the last document of each group of near duplicates, which is also
+    the one that the stage before left a shared line in."""
+    return near_duplicates.keep_one(docs, last=True).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
