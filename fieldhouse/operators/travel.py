@@ -105,17 +105,6 @@ def route_fares(fares: DataFrame) -> DataFrame:
     )
 
 
-def _fares_between(fares: DataFrame, origins: DataFrame, dests: DataFrame) -> DataFrame:
-    """Mean fare per airport pair from one of ``origins`` to one of ``dests``."""
-    return (
-        fares.join(origins, "origin", "left_semi")
-        .join(dests, "dest", "left_semi")
-        .where(F.col("mktfare").isNotNull())
-        .groupBy("origin", "dest")
-        .agg(F.avg("mktfare").alias("avg_fare"))
-    )
-
-
 def _airport_pair_fares(
     team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool | None = None
 ) -> DataFrame:
@@ -136,7 +125,13 @@ def _airport_pair_fares(
 
     origins = codes(team_air, "origin", "o_lat", "o_lon")
     dests = codes(event_air, "dest", "d_lat", "d_lon")
-    used = _fares_between(fares, origins.select("origin"), dests.select("dest"))
+    used = (
+        fares.join(origins.select("origin"), "origin", "left_semi")
+        .join(dests.select("dest"), "dest", "left_semi")
+        .where(F.col("mktfare").isNotNull())
+        .groupBy("origin", "dest")
+        .agg(F.avg("mktfare").alias("avg_fare"))
+    )
     return pair_table(origins, dests, right_small=small).join(used, ["origin", "dest"], "left")
 
 
@@ -349,7 +344,14 @@ def season_travel_bill(
     venues = runtime.lookup_side(
         _per_key(stops, "stop", best).where("airport IS NOT NULL").select("stop.*", F.col("airport").alias("dest"))
     )
-    means = runtime.lookup_side(_fares_between(fares, homes.select("origin").distinct(), venues.select("dest").distinct()))
+    # Fares are averaged where they lie, before any join by airport.
+    means = runtime.lookup_side(
+        route_fares(fares)
+        .where("avg_fare IS NOT NULL")
+        .join(homes.select("origin").distinct(), "origin", "left_semi")
+        .join(venues.select("dest").distinct(), "dest", "left_semi")
+        .select("origin", "dest", "avg_fare")
+    )
     trips = event_visits(raw).withColumns({"season": F.col("year").cast("int"), "code": F.lower("event")})
     return (
         trips.join(homes, "team", "left")
