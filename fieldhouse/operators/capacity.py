@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
-from fieldhouse.functions.geo import planar_distance
 from fieldhouse.operators.dimensions import eligible_events, point
-from fieldhouse.operators.nearest import PLANAR, nearest_neighbours, pair_table
+from fieldhouse.operators.nearest import PLANAR, nearest_neighbours
 
 
 def nearest_event(
@@ -29,10 +28,15 @@ def nearest_event(
     best = nearest_neighbours(teams, cands, metric).select(
         "lat", "lon", F.col("key").alias("event_code")
     )
-    # Rows without coordinates never match.  They stay out of the join, where
-    # they would all meet in one task.
+    return _join_places(teams, best)
+
+
+def _join_places(teams: DataFrame, found: DataFrame) -> DataFrame:
+    """Add what was found for each place (``lat``, ``lon``) to its teams.
+    Rows without coordinates never match.  They stay out of the join, where
+    they would all meet in one task."""
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return teams.where(located).join(best, ["lat", "lon"], "left").unionByName(teams.where(~located), allowMissingColumns=True)
+    return teams.where(located).join(found, ["lat", "lon"], "left").unionByName(teams.where(~located), allowMissingColumns=True)
 
 
 def country_teams(teams: DataFrame, country: str = "US") -> DataFrame:
@@ -160,88 +164,56 @@ def balanced_assignment(
     """Send each team to its nearest venue, then move teams off venues that
     are over capacity until none is.
 
-    A deferred-acceptance loop, one round per step: every over-capacity
-    venue keeps the teams nearest to it (ties by team) up to its capacity
-    and turns the rest away; each turned-away team then asks the nearest
-    venue with room that has not turned it away before.  A venue may be
-    asked by more teams than it has room for; the next round settles that
-    by distance again, so a nearer team can displace a farther one.  Every
-    round records at least one refusal, so the loop ends; a team that no
-    venue with room will take is left unplaced (NULL).  Venues of unknown
-    capacity keep their teams and take no one else.
-
-    The per-venue cut uses ``row_number() <= K`` with a literal ``K`` (the
-    largest capacity), which Spark trims per partition before the shuffle,
-    so a popular venue never gathers all of its teams in one task.  State
-    is checkpointed every round.
+    Each round, every over-capacity venue keeps the teams nearest to it
+    (ties by team) up to its capacity and turns the rest away; each of these
+    then asks the nearest venue that still has room.  A venue may be asked by
+    more teams than it has room for; the next round settles that by distance
+    again, so a nearer team can displace a farther one.  A venue that turned
+    a team away is full and stays full, so no team ever asks it again and
+    there are at most as many rounds as venues.  A team that finds no venue
+    with room is left unplaced (NULL).  Venues of unknown capacity keep their
+    teams and take no one else.
+
+    A round costs one nearest-neighbour search for the places of the teams
+    turned away; teams and venues are never multiplied.  The per-venue cut
+    uses ``row_number() <= K`` with a literal ``K`` (the largest capacity),
+    which Spark trims per partition before the shuffle, so a popular venue
+    never gathers all of its teams in one task.  State is checkpointed every
+    round.
     """
     us = country_teams(teams, country).select(
-        F.concat_ws("", F.lit("frc"), F.col("team_number_yearly")).alias("teamid"),
-        "fk_program_seasons",
-        "lat",
-        "lon",
-    ).withColumn("tkey", F.concat_ws("|", "teamid", "fk_program_seasons"))
+        F.concat_ws("", F.lit("frc"), F.col("team_number_yearly")).alias("teamid"), "fk_program_seasons", "lat", "lon"
+    )
     venues = runtime.cut_lineage(_venues(eligible_events(events, country, season, strict)))
-    cands = venues.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
-    first = nearest_neighbours(us, cands, PLANAR).select("lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist"))
-    start = us.join(first, ["lat", "lon"], "left")
-    base = runtime.cut_lineage(
-        start.select(
-            "tkey", "teamid", "fk_program_seasons", "lat", "lon",
-            F.col("venue").alias("first_venue"), F.col("dist").alias("first_distance"),
+
+    def nearest(places: DataFrame, among: DataFrame) -> DataFrame:
+        cands = among.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
+        return nearest_neighbours(places, cands, PLANAR).select(
+            "lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist")
         )
-    )
-    assign = runtime.cut_lineage(start.where(F.col("venue").isNotNull()).select("tkey", "lat", "lon", "venue", "dist"))
-    refused = None
-    caps = venues.select("venue", "cap")
+
+    # Rows are numbered, as a team may be listed twice; once stored, the numbers stay.
+    base = runtime.cut_lineage(_join_places(us, nearest(us, venues)).withColumn("row", F.monotonically_increasing_id()))
+    assign = base.where(F.col("venue").isNotNull())
+    w = Window.partitionBy("venue").orderBy("dist", "teamid", "fk_program_seasons", "lat", "lon", "row")
     while True:
         load = assign.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
-        over = load.join(caps, "venue").where(F.col("cap").isNotNull() & (F.col("n") > F.col("cap")))
-        over = runtime.cut_lineage(over)
-        if over.isEmpty():
-            break
-        k = int(over.agg(F.max("cap")).first()[0])
-        crowded = assign.join(over.select("venue", "cap"), "venue")
-        w = Window.partitionBy("venue").orderBy("dist", "tkey")
-        kept = crowded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k).where(F.col("rn") <= F.col("cap"))
-        turned = runtime.cut_lineage(
-            crowded.join(kept.select("tkey"), "tkey", "left_anti").select("tkey", "lat", "lon", "venue")
-        )
-        new_refusals = turned.select("tkey", "venue")
-        refused = runtime.cut_lineage(new_refusals if refused is None else refused.unionByName(new_refusals))
-        staying = assign.join(turned.select("tkey"), "tkey", "left_anti")
-        left = staying.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
-        room = (
-            caps.where(F.col("cap").isNotNull())
-            .join(left, "venue", "left")
-            .where(F.col("cap") - F.coalesce(F.col("n"), F.lit(0)) > 0)
-            .join(venues.select("venue", "vlat", "vlon"), "venue")
+        held = runtime.cut_lineage(
+            venues.where(F.col("cap").isNotNull()).join(load, "venue", "left").withColumn("n", F.coalesce("n", F.lit(0)))
         )
-        # Most turned-away teams take the nearest venue with room, found by
-        # the exact nearest-neighbour search; only teams whose nearest one
-        # already refused them compare all venues with room.
-        room = runtime.cut_lineage(room)
-        room_cands = room.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
-        nearest = nearest_neighbours(turned, room_cands, PLANAR).select(
-            "lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist")
-        )
-        first_ask = turned.select("tkey", "lat", "lon").join(nearest, ["lat", "lon"])
-        refused_pairs = refused.select("tkey", "venue")
-        direct = first_ask.join(refused_pairs, ["tkey", "venue"], "left_anti")
-        blocked = first_ask.join(refused_pairs, ["tkey", "venue"], "left_semi").select("tkey", "lat", "lon")
-        searched = (
-            pair_table(blocked, room.select(F.col("venue").alias("to"), "vlat", "vlon"))
-            .join(refused.select("tkey", F.col("venue").alias("to")), ["tkey", "to"], "left_anti")
-            .withColumn("d", planar_distance("lat", "lon", "vlat", "vlon"))
-            .groupBy("tkey", "lat", "lon")
-            .agg(F.min(F.struct("d", "to")).alias("b"))
-            .select("tkey", "lat", "lon", F.col("b.to").alias("venue"), F.col("b.d").alias("dist"))
-        )
-        asks = direct.select("tkey", "lat", "lon", "venue", "dist").unionByName(searched)
-        assign = runtime.cut_lineage(staying.unionByName(asks))
+        over = held.where(F.col("n") > F.col("cap")).select("venue", "cap")
+        k = over.agg(F.max("cap")).first()[0]
+        if k is None:
+            break
+        crowded = assign.join(over, "venue")
+        kept = crowded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= int(k)).where(F.col("rn") <= F.col("cap"))
+        turned = runtime.cut_lineage(crowded.join(kept.select("row"), "row", "left_anti").drop("venue", "cap", "dist"))
+        asks = turned.join(nearest(turned, held.where(F.col("n") < F.col("cap"))), ["lat", "lon"])
+        assign = runtime.cut_lineage(assign.join(turned.select("row"), "row", "left_anti").unionByName(asks))
     named = venues.select("venue", "code")
     return (
-        base.join(assign.select("tkey", "venue", "dist"), "tkey", "left")
+        base.withColumnsRenamed({"venue": "first_venue", "dist": "first_distance"})
+        .join(assign.select("row", "venue", "dist"), "row", "left")
         .join(named.withColumnRenamed("venue", "first_venue").withColumnRenamed("code", "nearest_code"), "first_venue", "left")
         .join(named, "venue", "left")
         .select(

@@ -2,6 +2,8 @@
 only moves teams off venues that were over capacity."""
 
 import datetime as dt
+import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -62,6 +64,44 @@ def test_one_code_at_two_places(spark):
     assert got == [("frc1", "A", False, 1.0), ("frc2", "A", False, 2.0), ("frc3", "A", True, 7.0)]
 
 
+def _by_hand(teams, venues):
+    """Rounds of cuts and asks in plain Python; venues are ``(name, x, capacity)``."""
+    def nearest(x, among):
+        return min(((abs(x - at), name) for name, at, _ in among), default=(None, None))
+
+    at = {i: nearest(x, venues) for i, (_, x) in enumerate(teams)}
+    while True:
+        held = {name: sorted((d, teams[i][0], i) for i, (d, v) in at.items() if v == name) for name, _, _ in venues}
+        turned = [i for name, _, cap in venues if cap is not None for _, _, i in held[name][cap:]]
+        if not turned:
+            return [(teams[i][0], v, d) for i, (d, v) in at.items()]
+        room = [v for v in venues if v[2] is not None and len(held[v[0]]) < v[2]]
+        at |= {i: nearest(teams[i][1], room) for i in turned}
+
+
+def test_equals_plain_rounds(spark):
+    """Venues are too few for all teams, and a third of the rows are repeated."""
+    rng = random.Random(3)
+    venues = [(f"V{i:02}", rng.randrange(0, 160) / 2, rng.choice([None, 0, 1, 2, 4, 9])) for i in range(20)]
+    venues = list({x: (name, x, cap) for name, x, cap in venues}.values())
+    teams = [(f"frc{i}", rng.randrange(0, 160) / 4) for i in range(80)]
+    teams += teams[:40]
+    events = spark.createDataFrame(
+        [(name, "Regional", "US", 2017, dt.date(2017, 3, 1), cap, 0.0, x) for name, x, cap in venues],
+        "event_code string, event_subtype_moniker string, countrycode string, event_season int, date_start date, "
+        "capacity_total int, lat double, lon double",
+    )
+    rows = spark.createDataFrame(
+        [(name[3:], "251", "US", 0.0, x) for name, x in teams],
+        "team_number_yearly string, fk_program_seasons string, countrycode string, lat double, lon double",
+    )
+    got = [(r.teamid, r.event_code, r.distance) for r in C.balanced_assignment(rows, events).collect()]
+    order = lambda r: (r[0], r[1] or "", r[2] or math.inf)
+    want = _by_hand(teams, venues)
+    assert any(v is None for _, v, _ in want)
+    assert sorted(got, key=order) == sorted(want, key=order)
+
+
 def test_overflow_report_adds_up(spark, tables):
     teams, events = read_table(spark, tables, TEAM_PROFILES), read_table(spark, tables, EVENT_LISTINGS)
     out = C.balanced_assignment(teams, events)
