@@ -9,7 +9,9 @@ window fixes where the window would begin; the length bound drops places
 where it would not fit, and the words there are compared one by one.
 
 Everything is DataFrame operations.  The windows are broadcast only if their
-number is small; otherwise Spark joins them by shuffling on the rare word.
+number is small.  Otherwise Spark joins them by shuffling on the rare word: only
+the places of words are dealt by it, and the words around them are compared
+where the documents are.
 """
 
 from __future__ import annotations
@@ -51,16 +53,13 @@ def find_windows(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame
     """
     windows = runtime.cut_lineage(item_windows(items, size))
     small = runtime.row_count_at_most(windows, runtime.BROADCAST_ROW_LIMIT)
-    side = F.broadcast if small else (lambda df: df)
 
     texts = docs.select(id_key(F.col("doc_id")).alias("doc_key"), F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    seen = (
-        texts.select(F.explode("w").alias("word"))
-        .join(side(vocabulary), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    spoken = texts.select(F.explode("w").alias("word"))
+    if small:
+        vocabulary = windows.select(F.explode("window").alias("word")).distinct()
+        spoken = spoken.join(F.broadcast(vocabulary), "word", "left_semi")
+    seen = spoken.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     # Words that no document has are the rarest: their windows find nothing.
     ranked = (
         windows.select("window", "items", F.posexplode("window").alias("place", "word"))
@@ -70,14 +69,18 @@ def find_windows(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame
         .where("rare.n > 0")
         .select("window", "items", F.col("rare.word").alias("word"), F.col("rare.place").alias("place"))
     )
-    at = F.col("at") - F.col("place")
-    return (
-        texts.select("doc_key", "text_key", "w", F.posexplode("w").alias("at", "word"))
-        .join(side(runtime.cut_lineage(ranked)), "word")
-        .where((at >= 0) & (at + F.size("window") <= F.size("w")))
-        .where(F.slice("w", F.greatest(at, F.lit(0)) + 1, F.size("window")) == F.col("window"))
-        .select("doc_key", "text_key", at.alias("start"), F.size("window").alias("n"), "items")
-    )
+    ranked = runtime.cut_lineage(ranked)
+    start, n = F.col("at") - F.col("place"), F.size("window")
+    fits = (start >= 0) & (start + n <= F.col("n_words"))
+    same = F.slice("w", F.greatest("start", F.lit(0)) + 1, n) == F.col("window")
+    place = ["doc_key", "text_key", F.size("w").alias("n_words"), F.posexplode("w").alias("at", "word")]
+    if small:
+        found = texts.select("w", *place).join(F.broadcast(ranked), "word").where(fits).withColumn("start", start)
+    else:
+        places = texts.select(*place).join(ranked, "word").where(fits)
+        places = runtime.cut_lineage(places.select("doc_key", "text_key", start.alias("start"), "window", "items").distinct())
+        found = texts.join(places, ["doc_key", "text_key"])
+    return found.where(same).select("doc_key", "text_key", "start", n.alias("n"), "items")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from corpus import made_up_documents
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldhouse import runtime
 from fieldhouse.llm import decontamination, language, lines, minhash, near_duplicates, packing, quality, repeats, tokens, urls
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -66,7 +67,9 @@ def test_repeated_strings(monkeypatch, rows, docs, no_docs, length, block):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
-def test_benchmark_windows(spark, rows, docs, no_docs):
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_benchmark_windows(monkeypatch, spark, rows, docs, no_docs, broadcast_rows):
+    monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", broadcast_rows)
     parts = [words(t) for _, t in rows]
     items = [(1, " ".join(parts[3][:14])), (2, " ".join(parts[5][:4]).upper()), (3, None), (4, "..."), (5, " ".join(parts[3][2:13])), (None, "ka")]
     want = []
