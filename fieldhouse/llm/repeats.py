@@ -220,7 +220,7 @@ def _send_contexts(length: int, bits: int):
                 "bucket": b,
                 "block": block,
                 "docs": doc[s].tobytes(),
-                "sizes": size[s].astype(np.uint8).tobytes(),
+                "sizes": (size[s] - length).astype(np.uint8).tobytes(),  # beyond the first string
                 "bytes": b"".join(whole[i : i + n] for i, n in zip(begin[s].tolist(), size[s].tolist())),
             }
             for b, s in _buckets(name, bits)
@@ -235,7 +235,7 @@ def _find_repeats(length: int):
         """For each context, one bit per string: a smaller document has it."""
         rows = table.to_pylist()
         docs = np.concatenate([np.frombuffer(r["docs"], np.int64) for r in rows])
-        sizes = np.concatenate([np.frombuffer(r["sizes"], np.uint8) for r in rows]).astype(np.int64)
+        sizes = np.concatenate([np.frombuffer(r["sizes"], np.uint8) for r in rows]).astype(np.int64) + length
         data = np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         count = sizes - length + 1

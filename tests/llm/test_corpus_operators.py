@@ -43,7 +43,7 @@ def key(doc_id):
     return NO_ID if doc_id is None else doc_id
 
 
-@pytest.mark.parametrize("length, block", [(50, 2 << 20), (50, 3000), (20, 3000)])
+@pytest.mark.parametrize("length, block", [(50, 2 << 20), (50, 3000), (20, 3000), (16, 3000), (200, 3000)])
 def test_repeated_strings(monkeypatch, rows, docs, no_docs, length, block):
     monkeypatch.setattr(repeats, "BLOCK", block)
     monkeypatch.setattr(repeats, "NAMES_PER_BUCKET", block)
