@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.geo import haversine_miles
 from fieldhouse.operators.dimensions import LISTED_SEASONS, season_events, season_teams
 from fieldhouse.schemas import RAW_EVENTS, RAW_TEAMS, column_names
 from fieldhouse.sources.search import (
@@ -153,3 +154,75 @@ def feed_listing_reconcile(feed: DataFrame, listings: DataFrame) -> DataFrame:
         "listing_start",
         F.when(F.col("_f") & F.col("_l"), F.col("feed_start") == F.col("listing_start")).alias("same_start"),
     )
+
+
+def repair_event_locations(listings: DataFrame, feed: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Listed events with coordinates, taken from the geocoded feed where the
+    listing has none, and the miles between the two where both exist.
+
+    Feed events belong to a listing of the same year and code, ignoring case.
+    Those without a city have no usable address; of several located ones the
+    smallest ``key`` counts.  A point is never put together from two sources.
+    """
+    found = geocode_events(feed.where(F.col("city").isNotNull()), gazetteer)
+    places = (
+        found.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+        .groupBy(F.col("year").alias("event_season"), F.lower("event_code").alias("_code"))
+        .agg(F.min(F.struct("key", "lat", "long")).alias("feed"))
+    )
+    own = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    located = F.col("feed").isNotNull()
+    return (
+        listings.select("id", "event_code", "event_season", "lat", "lon", F.lower("event_code").alias("_code"))
+        .join(places, ["event_season", "_code"], "left")
+        .select(
+            "id",
+            "event_code",
+            "event_season",
+            F.when(own, F.col("lat")).otherwise(F.col("feed.lat")).alias("lat"),
+            F.when(own, F.col("lon")).otherwise(F.col("feed.long")).alias("lon"),
+            F.when(own, F.lit("listing")).when(located, F.lit("feed")).alias("source"),
+            F.when(own & located, haversine_miles("lat", "lon", "feed.lat", "feed.long")).alias("off_miles"),
+        )
+    )
+
+
+PROFILE_KEY = ("team_number_yearly", "fk_program_seasons")
+
+
+def team_listing_changes(pages: DataFrame, teams: DataFrame) -> DataFrame:
+    """The profiles that a reload from saved pages would add, remove or change.
+
+    Both sides are the season team listing, matched by team number and
+    season; rows without a number have no match and are left out.  Of repeated
+    hits the one fetched last counts, then the greatest page and the last on
+    it.  Old and new rows meet in one aggregate that keeps a row per side and
+    key, so the comparison takes a single shuffle.
+    """
+    fields = sorted(set(column_names(RAW_TEAMS)) - set(PROFILE_KEY))
+    # The fetch time travels inside the page id, which every hit carries.
+    dated = pages.withColumn("page_id", F.struct("fetched_at", "page_id"))
+    hits = listing_fields(search_hits(dated, TEAM_DOC, "teams"), RAW_TEAMS, keep=("page_id", "position"))
+    new = season_teams(hits, LISTED_SEASONS).select(
+        *PROFILE_KEY,
+        F.struct("page_id.fetched_at", "page_id.page_id", "position", *fields).alias("new"),
+    )
+    old = season_teams(teams, LISTED_SEASONS).select(*PROFILE_KEY, F.struct(*fields).alias("old"))
+    sides = (
+        new.unionByName(old, allowMissingColumns=True)
+        .where(F.col("team_number_yearly").isNotNull())
+        .groupBy(*PROFILE_KEY)
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    )
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}")), F.lit(f)) for f in fields])
+    )
+    both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    return (
+        sides.select(
+            *PROFILE_KEY,
+            F.when(both, F.lit("changed")).when(F.col("old").isNull(), F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+            F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("fields"),
+        )
+        .where((F.col("change") != "changed") | (F.size("fields") > 0))
+    )

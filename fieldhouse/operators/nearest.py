@@ -27,6 +27,7 @@ key.  It never builds a full Cartesian product of two large tables:
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -304,6 +305,43 @@ def pairs_within(points: DataFrame, candidates: DataFrame, miles: float) -> Data
     )
 
 
+def pairs_closer(points: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every row of ``points`` (``lat, lon, reach``) with every row of
+    ``candidates`` (``clat, clon``) less than ``reach`` miles away; adds the
+    candidate's columns and ``miles``.
+
+    Reaches are rounded up to powers of four.  Each power has a grid whose
+    cells are at least that wide, so a point meets the candidates of its own
+    grid's 27 cells around it.  A point with a short reach is thus never
+    compared with candidates far beyond it.
+    """
+    cell = ["g0", "g1", "g2"]
+    widest = math.ceil(math.log(EARTH_DIAMETER_MILES * math.pi / 2, 4))
+    grids = range(widest + 1)
+    # The straight line on the unit sphere under 4 ** g miles.
+    sides = [2.0 * math.sin(min(4.0**g / EARTH_DIAMETER_MILES, math.pi / 2)) * (1 + 1e-6) for g in grids]
+
+    def cells(lat: str, lon: str, grid: int, shift: tuple[int, ...]) -> Column:
+        at = _sphere_cells(sides[grid], lat, lon)
+        return F.struct(F.lit(grid).alias("grid"), *[(v + d).alias(g) for v, d, g in zip(at, shift, cell)])
+
+    own = F.greatest(F.lit(0), F.ceil(F.log(4.0, F.greatest("reach", F.lit(1.0)))).cast("int"))
+    side = F.element_at(F.array(*[F.lit(s) for s in sides]), F.least(own, F.lit(widest)) + 1)
+    at = [F.floor(v / side) for v in unit_vector("lat", "lon")]
+    around = F.array(*[
+        F.struct(*[(v + d).alias(g) for v, d, g in zip(at, shift, cell)])
+        for shift in itertools.product((-1, 0, 1), repeat=3)
+    ])
+    near = points.where(F.col("reach") > 0).select("*", F.least(own, F.lit(widest)).alias("grid"), F.inline(around))
+    placed = candidates.select("*", F.inline(F.array(*[cells("clat", "clon", g, (0, 0, 0)) for g in grids])))
+    return (
+        near.join(placed, ["grid", *cell])
+        .drop("grid", *cell)
+        .withColumn("miles", haversine_miles("lat", "lon", "clat", "clon"))
+        .where(F.col("miles") < F.col("reach"))
+    )
+
+
 # -- all-pairs tables --------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.keys import key_parses
-from fieldhouse.operators.matches import SLOTS
+from fieldhouse.operators.matches import SLOTS, parse_match_keys
 from fieldhouse.schemas import RAW_MATCHES, column_names
 from fieldhouse.sources.keyed import merge_buckets, read_buckets
 
@@ -110,3 +110,47 @@ def merge_results(batch: DataFrame, target: str, buckets: int = 64) -> None:
 
 def read_results(spark, target: str) -> DataFrame:
     return read_buckets(spark, target).select(*MATCH_COLUMNS)
+
+
+# The level of a match that decides an event: "f" and the number of the final.
+FINAL_LEVEL_PATTERN = r"^f[0-9]+\z"
+
+
+def load_gaps(listings: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per listed event, what its match file lacks.
+
+    Qualification matches are numbered from 1, so a number missing below the
+    highest one is a hole; ``finals`` is 0 where the file stops before the
+    final.  Postings of one match are reduced to one row before anything is
+    counted, so repeats and corrections change nothing and a busy event's rows
+    fold in the tasks that read them.  Match numbers beyond 64 bits count as
+    unparsable.
+    """
+    number = F.when(F.col("level") == "q", F.expr("try_cast(substring(match, 2) AS BIGINT)"))
+    final = F.when(F.col("level").rlike(FINAL_LEVEL_PATTERN), F.struct("level", "match"))
+    present = (
+        parse_match_keys(raw)
+        .select(
+            F.col("year").cast("int").alias("year"),
+            F.lower("event").alias("event"),
+            F.when(number > 0, number).alias("number"),
+            final.alias("final"),
+        )
+        .where(F.col("number").isNotNull() | F.col("final").isNotNull())
+        .distinct()
+        .groupBy("year", "event")
+        .agg(F.count("number").alias("loaded"), F.max("number").alias("last"), F.count("final").alias("finals"))
+    )
+    return (
+        listings.select(F.col("event_season").alias("year"), F.lower("event_code").alias("event"))
+        .distinct()
+        .join(present, ["year", "event"], "left")
+        .select(
+            "year",
+            "event",
+            F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
+            "last",
+            (F.col("last") - F.col("loaded")).alias("missing"),
+            F.coalesce("finals", F.lit(0)).cast("long").alias("finals"),
+        )
+    )

@@ -13,7 +13,7 @@ served airports is bounded by the airport dimension, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
@@ -429,6 +429,57 @@ def airports_in_reach(rows: DataFrame, key: str, airports: DataFrame, max_miles:
     )
 
 
+def nearby_airport_savings(airports: DataFrame, fares: DataFrame, max_miles: float = 100.0) -> DataFrame:
+    """Pairs of served airports at most ``max_miles`` apart, with their mean
+    fares to the destinations that both serve and how many of these are
+    cheaper from the other airport.
+
+    Fares are averaged per route first, so what the joins carry is bounded by
+    the airports, not by the fares.  A pair is worked out once and then listed
+    from both ends, so both rows agree to the last digit.
+    """
+    places = served_airports(airports, fares).select(
+        F.col("airport").alias("key"), F.col("latitude").alias("clat"), F.col("longitude").alias("clon")
+    )
+    places = runtime.cut_lineage(places.dropna().distinct())
+    ends = places.select(F.col("key").alias("a"), F.col("clat").alias("lat"), F.col("clon").alias("lon"))
+    pairs = (
+        ends.join(pairs_within(ends, places, max_miles), ["lat", "lon"])
+        .where(F.col("a") < F.col("key"))
+        .groupBy("a", F.col("key").alias("b"))
+        .agg(F.min("miles").alias("miles"))
+    )
+    routes = route_fares(fares).where(F.col("avg_fare").isNotNull())
+    from_a = routes.select(F.col("origin").alias("a"), "dest", F.col("avg_fare").alias("fare_a"))
+    from_b = routes.select(F.col("origin").alias("b"), "dest", F.col("avg_fare").alias("fare_b"))
+    both = (
+        pairs.join(from_a, "a")
+        .join(from_b, ["b", "dest"])
+        .where((F.col("dest") != F.col("a")) & (F.col("dest") != F.col("b")))
+        .groupBy("a", "b")
+        .agg(
+            F.count(F.lit(1)).alias("shared"),
+            F.avg("fare_a").alias("fare_a"),
+            F.avg("fare_b").alias("fare_b"),
+            F.count_if(F.col("fare_b") < F.col("fare_a")).alias("b_cheaper"),
+            F.count_if(F.col("fare_a") < F.col("fare_b")).alias("a_cheaper"),
+        )
+    )
+
+    def seen_from(here: str, there: str) -> Column:
+        return F.struct(
+            F.col(here).alias("airport"),
+            F.col(there).alias("alternative"),
+            "miles",
+            F.coalesce("shared", F.lit(0)).cast("long").alias("shared"),
+            F.col(f"fare_{here}").alias("airport_fare"),
+            F.col(f"fare_{there}").alias("alternative_fare"),
+            F.coalesce(f"{there}_cheaper", F.lit(0)).cast("long").alias("cheaper"),
+        )
+
+    return pairs.join(both, ["a", "b"], "left").select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
+
+
 def airport_distance_table(rows: DataFrame, key: str, airports: DataFrame) -> DataFrame:
     """Miles from every row to every active airport, NULL where a
     coordinate is missing.  The airport side is the broadcast dimension."""

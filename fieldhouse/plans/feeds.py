@@ -12,8 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse import runtime
 from fieldhouse.operators import feeds as FE
+from fieldhouse.plans.travel import haversine_sql
 from fieldhouse.sources.csv_files import export_csv
-from fieldhouse.sources.tables import EVENT_FEED, EVENT_LISTINGS, GEO_CANDIDATES, SEARCH_PAGES, read_table
+from fieldhouse.sources.tables import (
+    EVENT_FEED,
+    EVENT_LISTINGS,
+    GEO_CANDIDATES,
+    SEARCH_PAGES,
+    TEAM_PROFILES,
+    read_table,
+)
 
 # Season year of the event listing export unless another is given.
 LISTING_YEAR = 2017
@@ -71,6 +79,16 @@ def feed_listing_reconcile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def event_location_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Listed events, those without coordinates placed by the geocoded feed."""
+    return FE.repair_event_locations(*[read_table(spark, root, t) for t in (EVENT_LISTINGS, EVENT_FEED, GEO_CANDIDATES)])
+
+
+def team_listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the saved search pages would change in the stored team profiles."""
+    return FE.team_listing_changes(read_table(spark, root, SEARCH_PAGES), read_table(spark, root, TEAM_PROFILES))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL.
 
@@ -117,3 +135,55 @@ SELECT coalesce(f.event_code, l.event_code) AS event_code, coalesce(f.year, l.ye
        CASE WHEN f.event_code IS NOT NULL AND l.event_code IS NOT NULL THEN feed_start = listing_start END AS same_start
 FROM f FULL OUTER JOIN l ON f.event_code = l.event_code AND f.year = l.year
 """
+
+_OFF_MILES = haversine_sql("l.lat", "l.lon", "f.lat", "f.long")
+
+EVENT_LOCATION_REPAIR_SQL = f"""
+WITH {_GEOCODE_CTE},
+f AS (
+  SELECT a.year, lower(a.event_code) AS code, b.latitude AS lat, b.longitude AS long,
+         row_number() OVER (PARTITION BY a.year, lower(a.event_code) ORDER BY a.key) AS rn
+  FROM addr a JOIN best b ON b.address = a.address AND b.rn = 1
+  WHERE a.city IS NOT NULL AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL
+)
+SELECT l.id, l.event_code, l.event_season,
+       CASE WHEN l.lat IS NOT NULL AND l.lon IS NOT NULL THEN l.lat ELSE f.lat END AS lat,
+       CASE WHEN l.lat IS NOT NULL AND l.lon IS NOT NULL THEN l.lon ELSE f.long END AS lon,
+       CASE WHEN l.lat IS NOT NULL AND l.lon IS NOT NULL THEN 'listing' WHEN f.code IS NOT NULL THEN 'feed' END AS source,
+       {_OFF_MILES} AS off_miles
+FROM event_listings l LEFT JOIN f ON f.rn = 1 AND f.year = l.event_season AND f.code = lower(l.event_code)
+"""
+
+_TEAM_FIELDS = sorted(set(FE.TEAM_LISTING_FIELDS) - set(FE.PROFILE_KEY))
+_NUMBERS = {"profile_year": "INTEGER", "team_rookieyear": "INTEGER"}
+_JSON_FIELDS = ", ".join(
+    f"CAST(doc->>'$.location[0].{c}' AS DOUBLE) AS {c}" if c in ("lat", "lon")
+    else f"CAST(doc->>'$.{'countryCode' if c == 'countrycode' else c}' AS {_NUMBERS.get(c, 'VARCHAR')}) AS {c}"
+    for c in FE.TEAM_LISTING_FIELDS
+)
+_DIFFERING = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _TEAM_FIELDS)
+
+TEAM_LISTING_CHANGES_SQL = f"""
+WITH docs AS (
+  SELECT fetched_at, page_id, unnest(json_extract(body, '$.hits.hits[*]._source')) AS doc,
+         unnest(range(len(json_extract(body, '$.hits.hits[*]._source')))) AS position
+  FROM search_pages WHERE index_name = 'teams'
+),
+fields AS (SELECT fetched_at, page_id, position, {_JSON_FIELDS} FROM docs),
+n AS (
+  SELECT * FROM fields
+  WHERE team_type = 'FRC' AND fk_program_seasons IN ('247', '249', '251', '253') AND team_number_yearly IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY team_number_yearly, fk_program_seasons
+                             ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+),
+o AS (SELECT * FROM team_profiles WHERE team_type = 'FRC' AND fk_program_seasons IN ('247', '249', '251', '253')),
+both_sides AS (
+  SELECT coalesce(n.team_number_yearly, o.team_number_yearly) AS team_number_yearly,
+         coalesce(n.fk_program_seasons, o.fk_program_seasons) AS fk_program_seasons,
+         CASE WHEN o.team_type IS NULL THEN 'added' WHEN n.team_type IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         CASE WHEN n.team_type IS NULL OR o.team_type IS NULL THEN [] ELSE
+           list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS fields
+  FROM n FULL JOIN o ON n.team_number_yearly = o.team_number_yearly AND n.fk_program_seasons = o.fk_program_seasons
+)
+SELECT * FROM both_sides WHERE change <> 'changed' OR len(fields) > 0
+"""

@@ -12,7 +12,8 @@ from fieldhouse import runtime
 from fieldhouse.functions.keys import MATCH_KEY_PATTERN
 from fieldhouse.operators import matches as M
 from fieldhouse.operators import quality as Q
-from fieldhouse.sources.tables import MATCH_ROWS, read_table
+from fieldhouse.plans.league import PARSED_MATCHES_CTE
+from fieldhouse.sources.tables import EVENT_LISTINGS, MATCH_ROWS, read_table
 
 
 def _raw(spark, root):
@@ -40,6 +41,11 @@ def approx_teams_per_event(spark: SparkSession, root: str) -> DataFrame:
     return M.approx_teams_per_event(_raw(spark, root))
 
 
+def match_load_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Listed events whose match file is missing, has holes or stops early."""
+    return Q.load_gaps(read_table(spark, root, EVENT_LISTINGS), _raw(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL.
 
@@ -76,3 +82,17 @@ FROM (
   FROM match_rows
 ) WHERE rn = 1
 """
+
+MATCH_LOAD_GAPS_SQL = f"""
+WITH {PARSED_MATCHES_CTE},
+m AS (
+  SELECT CAST(year AS INTEGER) AS year, lower(event) AS event, level, match,
+         CASE WHEN level = 'q' THEN nullif(TRY_CAST(substr(match, 2) AS BIGINT), 0) END AS n
+  FROM parsed
+)
+SELECT e.year, e.event, count(DISTINCT n) AS loaded, max(n) AS last, max(n) - count(DISTINCT n) AS missing,
+       count(DISTINCT CASE WHEN regexp_matches(level, '^f[0-9]+\\z') THEN level || ' ' || match END) AS finals
+FROM (SELECT DISTINCT event_season AS year, lower(event_code) AS event FROM event_listings) e
+LEFT JOIN m ON m.year = e.year AND m.event = e.event
+GROUP BY e.year, e.event
+"""

@@ -132,6 +132,11 @@ def build_team_airport_table(spark: SparkSession, root: str, out: str | None = N
     return write_interleaved(pairs, ["team_number_yearly", "airport", "geodistance"], path)
 
 
+def nearby_airport_savings(spark: SparkSession, root: str, max_miles: float = 100.0) -> DataFrame:
+    """Served airports with another one in driving distance, and both fares."""
+    return T.nearby_airport_savings(read_table(spark, root, AIRPORT_RECORDS), read_table(spark, root, FARE_MARKETS), max_miles)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the tables.
 
@@ -377,3 +382,21 @@ SELECT v.year, v.event, count(*) AS teams, count_if(degrees <= nearest) AS neare
 FROM visits v JOIN ranked r ON r.season = CAST(v.year AS INTEGER) AND r.team = v.team AND r.code = lower(v.event)
 GROUP BY v.year, v.event
 """
+
+_APART = haversine_sql("x.latitude", "x.longitude", "y.latitude", "y.longitude")
+
+NEARBY_AIRPORT_SAVINGS_SQL = f"""
+WITH {SERVED_CTE},
+pairs AS (
+  SELECT x.airport, y.airport AS alternative, min({_APART}) AS miles
+  FROM served x JOIN served y ON x.airport <> y.airport AND {_APART} <= 100 GROUP BY ALL
+),
+route AS (SELECT origin, dest, avg(mktfare) AS fare FROM fare_markets GROUP BY ALL HAVING count(mktfare) > 0)
+SELECT p.airport, p.alternative, p.miles, count(b.fare) AS shared,
+       avg(CASE WHEN b.fare IS NOT NULL THEN a.fare END) AS airport_fare, avg(b.fare) AS alternative_fare,
+       count_if(coalesce(b.fare < a.fare, false)) AS cheaper
+FROM pairs p
+LEFT JOIN route a ON a.origin = p.airport AND a.dest <> p.airport AND a.dest <> p.alternative
+LEFT JOIN route b ON b.origin = p.alternative AND b.dest = a.dest
+GROUP BY p.airport, p.alternative, p.miles
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.operators import capacity as C
 from fieldhouse.operators import dimensions as D
+from fieldhouse.operators import sites
 from fieldhouse.schemas import RAW_EVENTS, RAW_TEAMS, column_names
 from fieldhouse.sources.tables import EVENT_LISTINGS, TEAM_PROFILES, read_table
 
@@ -100,6 +101,11 @@ def venue_capacity_report(spark: SparkSession, root: str, k: int = 50) -> DataFr
     return C.top_venues(C.venue_capacity(_teams(spark, root), _events(spark, root)), k)
 
 
+def new_venue_sites(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The known venues that would bring teams closest to an event if added."""
+    return sites.new_venue_sites(_teams(spark, root), _events(spark, root), k)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over ``team_profiles`` and ``event_listings``.
 
