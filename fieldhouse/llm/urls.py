@@ -10,9 +10,10 @@ stack (the rules that are prefixes of it), and the last rule before a URL
 hands it over.
 
 A host has few parent domains, so each URL is looked up once for each of
-them, as ``net/en/..``, ``net.example/en/..`` and so on.  The sweep runs in
-buckets by a hash of the URL, each with a copy of the rules; there are few
-enough buckets that the copies never outnumber the URLs.
+them, as ``net/en/..``, ``net.example/en/..`` and so on.  URLs and rules are
+dealt together into ranges of keys, and each range is swept on its own.  All
+that a range needs from those before it is the stack of the last rule there.
+So no rule is copied, and the work spreads however many rules there are.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fieldhouse import runtime
 from fieldhouse.llm.tables import lower_ascii
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_RANGE = 100_000
 
 
 def _reversed(host):
@@ -67,34 +69,44 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     wins.  Rows with repeated or null URLs are all kept, and columns of
     ``pages`` with the added names are replaced.
     """
-    urls = with_host_and_path(pages.select("url").distinct())
-    n_rules, n_urls = rules.count(), urls.count()
-    buckets = max(1, n_urls // max(ROWS_PER_BUCKET, n_rules))
+    spark = pages.sparkSession
+    named = with_host_and_path(pages.drop("host", "path", "rule", "verdict"))
+    ranges = 1 + (pages.count() + rules.count()) // ROWS_PER_RANGE
     labels = F.split("host", r"\.", -1)
     # One probe for the host and one for each parent domain.
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.reverse(F.slice(labels, -n, n)), "."))
-    probes = urls.select(
-        F.pmod(F.xxhash64("url"), F.lit(buckets)).alias("bucket"),
-        "url",
-        F.explode(F.transform(hosts, lambda h: F.concat(h, F.lit(" "), F.col("path")))).alias("key"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("array<struct<size:int,key:string,rule:string,verdict:string>>").alias("stack"),
+    probes = named.select("host", "path").distinct().select(
+        "host", "path", F.explode(F.transform(hosts, lambda h: F.concat(h, F.lit(" "), F.col("path")))).alias("key"), F.lit(1).alias("kind")
     )
-    openings = _rule_stacks(rules).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("bucket"), F.lit(None).cast("string").alias("url"), "key", F.lit(0).alias("kind"), "stack"
+    openings = _rule_stacks(rules).withColumn("kind", F.lit(0))
+    dealt = (
+        probes.unionByName(openings, allowMissingColumns=True)
+        .repartitionByRange(ranges, "key", "kind")
+        .withColumn("range", F.spark_partition_id())
+    )
+    stored = runtime.scratch_path(spark, "url-ranges")
+    dealt.write.parquet(stored)
+    dealt = spark.read.schema(dealt.schema).parquet(stored)
+
+    # One row per range: the stack that the ranges before it leave open.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    left_open = (
+        dealt.groupBy("range")
+        .agg(F.max_by("stack", F.when(F.col("kind") == 0, F.col("key"))).alias("stack"))
+        .select("range", F.last("stack", ignorenulls=True).over(earlier).alias("stack"), F.lit(0).alias("kind"))
+    )
+    # These rows have no key, which sorts first.
+    sweep = Window.partitionBy("range").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = (
+        dealt.unionByName(left_open, allowMissingColumns=True)
+        .withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
+        .where("kind = 1")
     )
-    sweep = Window.partitionBy("bucket").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = probes.unionByName(openings).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where("kind = 1")
-    fitting = F.array_max(F.filter("stack", lambda r: F.col("key").startswith(r["key"])))
     judged = (
-        swept.withColumn("best", fitting)
+        swept.withColumn("best", F.array_max(F.filter("stack", lambda r: F.col("key").startswith(r["key"]))))
         .where("best is not null")
-        .groupBy("bucket", "url")
+        .groupBy("host", "path")
         .agg(F.max("best").alias("best"))
-        .select("url", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
-    )
-    return (
-        with_host_and_path(pages.drop("host", "path", "rule", "verdict"))
-        .join(judged, "url", "left")
-        .withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+        .select("host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
     )
+    return named.join(judged, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))

@@ -177,9 +177,9 @@ URLS = [
 ]
 
 
-@pytest.mark.parametrize("per_bucket", [1, 100_000])
-def test_url_rules(monkeypatch, spark, per_bucket):
-    monkeypatch.setattr(urls, "ROWS_PER_BUCKET", per_bucket)
+@pytest.mark.parametrize("per_range", [1, 100_000])
+def test_url_rules(monkeypatch, spark, per_range):
+    monkeypatch.setattr(urls, "ROWS_PER_RANGE", per_range)
 
     def judge(url):
         rest = url.partition("://")[2] if url else ""
@@ -198,6 +198,26 @@ def test_url_rules(monkeypatch, spark, per_bucket):
     assert urls.judge_urls(pages, spark.createDataFrame([], "rule string, verdict string"), "block").where("verdict = 'block'").count() == len(URLS)
 
 
+def test_as_many_url_rules_as_urls(monkeypatch, spark, tmp_path):
+    """Rules for half of the made-up sites and some of their folders: every
+    range of keys gets its share of both, and nested rules reach across ranges."""
+    monkeypatch.setattr(urls, "ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(urls.runtime, "scratch_path", lambda spark, name: str(tmp_path / name))
+    pages = [(f"http://www.s{i % 300}.net/{'abc'[i % 3]}/{i}?q={i}",) for i in range(900)]
+    rules = [("net/", "block"), *((f"s{i}.net/", "allow") for i in range(0, 300, 2)), *((f"s{i}.net/{c}/", "block") for i in range(300) for c in "ab")]
+    known = dict(rules)
+
+    def judge(url):
+        site, folder = re.match(r"http://www\.(s\d+\.net/)(\w/)", url).groups()
+        rule = next(r for r in (site + folder, site, "net/") if r in known)
+        return rule, known[rule]
+
+    got = urls.judge_urls(spark.createDataFrame(pages, "url string"), spark.createDataFrame(rules, "rule string, verdict string"))
+    assert {r.url: (r.rule, r.verdict) for r in got.collect()} == {u: judge(u) for u, in pages}
+    sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "url-ranges")).groupBy("range").count().collect()]
+    assert len(sizes) > 10 and max(sizes) < sum(sizes) / 4
+
+
 def test_unigram_counts(docs, rows):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scores = tokens.piece_scores(model)
