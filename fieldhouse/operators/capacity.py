@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse import runtime
 from fieldhouse.operators.dimensions import eligible_events, point
-from fieldhouse.operators.nearest import PLANAR, nearest_neighbours
+from fieldhouse.operators.nearest import BRUTE_FORCE_LIMIT, PLANAR, nearest_neighbours
 
 
 def nearest_event(
@@ -178,28 +178,32 @@ def balanced_assignment(
     turned away; teams and venues are never multiplied.  The per-venue cut
     uses ``row_number() <= K`` with a literal ``K`` (the largest capacity),
     which Spark trims per partition before the shuffle, so a popular venue
-    never gathers all of its teams in one task.  State is checkpointed every
-    round.
+    never gathers all of its teams in one task.  State is stored as a table
+    every round, which keeps planning short however many rounds there are.
     """
     us = country_teams(teams, country).select(
         F.concat_ws("", F.lit("frc"), F.col("team_number_yearly")).alias("teamid"), "fk_program_seasons", "lat", "lon"
     )
-    venues = runtime.cut_lineage(_venues(eligible_events(events, country, season, strict)))
+    venues = runtime.stored(_venues(eligible_events(events, country, season, strict)), "venues")
+    # If all venues are few, so are those with room; else each search counts its own.
+    few = runtime.row_count_at_most(venues, BRUTE_FORCE_LIMIT) or None
 
     def nearest(places: DataFrame, among: DataFrame) -> DataFrame:
         cands = among.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
-        return nearest_neighbours(places, cands, PLANAR).select(
+        return nearest_neighbours(places, cands, PLANAR, candidates_small=few).select(
             "lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist")
         )
 
     # Rows are numbered, as a team may be listed twice; once stored, the numbers stay.
-    base = runtime.cut_lineage(_join_places(us, nearest(us, venues)).withColumn("row", F.monotonically_increasing_id()))
+    base = runtime.stored(
+        _join_places(us, nearest(us, venues)).withColumn("row", F.monotonically_increasing_id()), "first-venues"
+    )
     assign = base.where(F.col("venue").isNotNull())
     w = Window.partitionBy("venue").orderBy("dist", "teamid", "fk_program_seasons", "lat", "lon", "row")
     while True:
         load = assign.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
-        held = runtime.cut_lineage(
-            venues.where(F.col("cap").isNotNull()).join(load, "venue", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+        held = runtime.stored(
+            venues.where(F.col("cap").isNotNull()).join(load, "venue", "left").withColumn("n", F.coalesce("n", F.lit(0))), "held"
         )
         over = held.where(F.col("n") > F.col("cap")).select("venue", "cap")
         k = over.agg(F.max("cap")).first()[0]
@@ -207,9 +211,9 @@ def balanced_assignment(
             break
         crowded = assign.join(over, "venue")
         kept = crowded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= int(k)).where(F.col("rn") <= F.col("cap"))
-        turned = runtime.cut_lineage(crowded.join(kept.select("row"), "row", "left_anti").drop("venue", "cap", "dist"))
+        turned = runtime.stored(crowded.join(kept.select("row"), "row", "left_anti").drop("venue", "cap", "dist"), "turned")
         asks = turned.join(nearest(turned, held.where(F.col("n") < F.col("cap"))), ["lat", "lon"])
-        assign = runtime.cut_lineage(assign.join(turned.select("row"), "row", "left_anti").unionByName(asks))
+        assign = runtime.stored(assign.join(turned.select("row"), "row", "left_anti").unionByName(asks), "assigned")
     named = venues.select("venue", "code")
     return (
         base.withColumnsRenamed({"venue": "first_venue", "dist": "first_distance"})

@@ -4,6 +4,7 @@ only moves teams off venues that were over capacity."""
 import datetime as dt
 import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -102,6 +103,27 @@ def test_equals_plain_rounds(spark):
     assert sorted(got, key=order) == sorted(want, key=order)
 
 
+def test_many_rounds(spark):
+    """Each venue in a row passes one team less to the next, so 14 rounds are
+    needed.  A round's cost must not multiply with the rounds before it."""
+    venues = [(f"V{i:02}", float(2**i), 1) for i in range(15)]
+    teams = [(f"frc{i}", i / 100) for i in range(15)]
+    events = spark.createDataFrame(
+        [(name, "Regional", "US", 2017, dt.date(2017, 3, 1), cap, 0.0, x) for name, x, cap in venues],
+        "event_code string, event_subtype_moniker string, countrycode string, event_season int, date_start date, "
+        "capacity_total int, lat double, lon double",
+    )
+    rows = spark.createDataFrame(
+        [(name[3:], "251", "US", 0.0, x) for name, x in teams],
+        "team_number_yearly string, fk_program_seasons string, countrycode string, lat double, lon double",
+    )
+    began = time.monotonic()
+    got = [(r.teamid, r.event_code, r.distance) for r in C.balanced_assignment(rows, events).collect()]
+    assert sorted(got) == sorted(_by_hand(teams, venues))
+    assert len({v for _, v, _ in got}) == 15
+    assert time.monotonic() - began < 150
+
+
 def test_overflow_report_adds_up(spark, tables):
     teams, events = read_table(spark, tables, TEAM_PROFILES), read_table(spark, tables, EVENT_LISTINGS)
     out = C.balanced_assignment(teams, events)
