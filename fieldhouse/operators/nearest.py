@@ -9,7 +9,8 @@ key.  It never builds a full Cartesian product of two large tables:
    rule).
 2. When the candidate side is proven small (at most ``BRUTE_FORCE_LIMIT``
    rows, a few thousand), it is broadcast and every point is compared with
-   every candidate inside its own task; the arg-min then folds map-side.
+   every candidate inside its own task, where the smallest distance folds as
+   the pairs arrive; a second pass names the candidates at that distance.
    The bound keeps both the broadcast and the work per point small.
 3. Otherwise both sides are bucketed into grid cells of side ``c`` and
    equi-joined on neighbouring cells (3 x 3 cells in the plane, 3 x 3 x 3
@@ -55,6 +56,10 @@ CELL_OCCUPANCY = 256
 # cell arithmetic and far below any real distance difference.
 _SLACK = 1e-9
 
+# Absolute slack on straight lines, for places so close that the rounding of
+# their coordinates counts.
+_ROUNDING = 1e-12
+
 
 def distance(metric: str, alat, alon, blat, blon) -> Column:
     if metric == PLANAR:
@@ -76,7 +81,43 @@ def _located_candidates(candidates: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def _coords(metric: str, lat: str, lon: str) -> list[Column]:
+    """Search coordinates: (lat, lon) degrees in the plane, unit vectors on
+    the sphere (where straight-line distance grows with great-circle miles)."""
+    if metric == PLANAR:
+        return [F.col(lat), F.col(lon)]
+    return list(unit_vector(lat, lon))
+
+
+def _with_coords(rows: DataFrame, metric: str, lat: str, lon: str, prefix: str) -> DataFrame:
+    return rows.select("*", *[v.alias(f"{prefix}{i}") for i, v in enumerate(_coords(metric, lat, lon))])
+
+
+def _apart(metric: str) -> Column:
+    """Squared straight line between a point's ``p`` and a candidate's ``q`` coordinates."""
+    gaps = [F.col(f"p{i}") - F.col(f"q{i}") for i in range(_dims(metric))]
+    return sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+
+
+def _dims(metric: str) -> int:
+    return 2 if metric == PLANAR else 3
+
+
+def _within(line: Column, bound: Column) -> Column:
+    """Whether a squared line is at most ``bound``, give or take rounding."""
+    return F.sqrt(line) <= F.sqrt(bound) * (1 + _SLACK) + _ROUNDING
+
+
+def _least(met: DataFrame, value: Column, name: str, point: Sequence[str], dims: int) -> DataFrame:
+    """The smallest ``value`` per point, which keeps its coordinates.  A
+    minimum of numbers folds as the rows arrive, so none of them is kept."""
+    own = [f"p{i}" for i in range(dims)]
+    return met.groupBy(*point).agg(F.min(value).alias(name), *[F.min(c).alias(c) for c in own])
+
+
 def _arg_min(pairs: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
+    """The nearest candidate per point, ties by key.  Spark sorts the rows for
+    this minimum, so ``pairs`` should hold little more than the nearest."""
     best = (
         pairs.withColumn("d", distance(metric, "lat", "lon", "clat", "clon"))
         .groupBy(*by, "lat", "lon")
@@ -93,6 +134,21 @@ def _arg_min(pairs: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _compare_all(pts: DataFrame, cands: DataFrame, metric: str, by: Sequence[str]) -> DataFrame:
+    """Every point with every candidate, twice: first for the smallest
+    distance alone, then for the candidates at that distance.  The points are
+    few bytes but much work, so they are dealt to all cores."""
+    small = F.broadcast(_with_coords(cands, metric, "clat", "clon", "q"))
+
+    def pairs(points: DataFrame) -> DataFrame:
+        return points.join(small, list(by)) if by else points.crossJoin(small)
+
+    point = [*by, "lat", "lon"]
+    pts = pts.repartition(pts.sparkSession.sparkContext.defaultParallelism, *point)
+    nearest = _least(pairs(_with_coords(pts, metric, "lat", "lon", "p")), _apart(metric), "best", point, _dims(metric))
+    return _arg_min(pairs(nearest).where(_within(_apart(metric), F.col("best"))), metric, by)
+
+
 def nearest_neighbours(
     points: DataFrame,
     candidates: DataFrame,
@@ -117,8 +173,7 @@ def nearest_neighbours(
     if candidates_small is None:
         candidates_small = runtime.row_count_at_most(cands, broadcast_limit)
     if candidates_small:
-        small = F.broadcast(cands)
-        return _arg_min(pts.join(small, list(by)) if by else pts.crossJoin(small), metric, by)
+        return _compare_all(pts, cands, metric, by)
     return _grid_nearest(pts, cands, metric, cell_occupancy, by)
 
 
@@ -175,14 +230,6 @@ def _fitting_cell(cands: DataFrame, metric: str, c: float, cell_occupancy: int,
     return c
 
 
-def _coords(metric: str, lat: str, lon: str) -> list[Column]:
-    """Search coordinates: (lat, lon) degrees in the plane, unit vectors on
-    the sphere (where straight-line distance grows with great-circle miles)."""
-    if metric == PLANAR:
-        return [F.col(lat), F.col(lon)]
-    return list(unit_vector(lat, lon))
-
-
 def _grid_nearest(
     pts: DataFrame, cands: DataFrame, metric: str, cell_occupancy: int = CELL_OCCUPANCY, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -197,14 +244,13 @@ def _grid_nearest(
     corner lies within that bound are opened.  A point whose best candidate
     lies within ``c`` is exact; the rest go to the next round.
     """
-    dims = 2 if metric == PLANAR else 3
+    dims = _dims(metric)
     # A cell side from which every candidate is a neighbour of every point.
     whole = 360.0 if metric == PLANAR else 2.0
     leaf = [f"l{i}" for i in range(dims)]
     coarse = [f"g{i}" for i in range(dims)]
-    offsets = [()]
-    for _ in range(dims):
-        offsets = [o + (d,) for o in offsets for d in (-1, 0, 1)]
+    own = [f"p{i}" for i in range(dims)]
+    offsets = list(itertools.product((-1, 0, 1), repeat=dims))
 
     point = [*by, "lat", "lon"]
     c0 = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy, by)
@@ -212,52 +258,50 @@ def _grid_nearest(
     # arithmetic can only make the distance bounds looser, never wrong.
     margin = c0 * 1e-6
 
-    def leaf_ids(lat: str, lon: str) -> list[Column]:
-        return [F.floor(v / c0).alias(n) for v, n in zip(_coords(metric, lat, lon), leaf)]
+    def leaf_ids(prefix: str) -> list[Column]:
+        return [F.floor(F.col(f"{prefix}{i}") / c0).alias(n) for i, n in enumerate(leaf)]
+
+    cand_leaf = runtime.lookup_side(_with_coords(cands, metric, "clat", "clon", "q").select("*", *leaf_ids("q")))
+    leaves = runtime.lookup_side(cand_leaf.select(*by, *leaf).distinct())
+    spread = pts.repartition(pts.sparkSession.sparkContext.defaultParallelism, *point)
+    remaining = runtime.cut_lineage(_with_coords(spread, metric, "lat", "lon", "p"))
+    gaps, fars = [], []
+    for x, n in zip(own, leaf):
+        lo = F.col(n) * c0 - margin
+        hi = (F.col(n) + 1) * c0 + margin
+        gap = F.greatest(lo - F.col(x), F.lit(0.0), F.col(x) - hi)
+        far = F.greatest(F.abs(F.col(x) - lo), F.abs(F.col(x) - hi))
+        gaps.append(gap * gap)
+        fars.append(far * far)
+    nearest_corner, farthest_corner = sum(gaps[1:], gaps[0]), sum(fars[1:], fars[0])
 
-    cand_leaf = runtime.cut_lineage(cands.select(*by, "key", "clat", "clon", *leaf_ids("clat", "clon")))
-    leaves = runtime.cut_lineage(cand_leaf.groupBy(*by, *leaf).agg(F.count(F.lit(1)).alias("n")))
-    remaining = runtime.cut_lineage(pts.select(*point, *leaf_ids("lat", "lon")))
     found: list[DataFrame] = []
     ratio = 1
     while True:
         c = c0 * ratio
         final = c >= whole
-        home = [F.floor(F.col(n) / ratio) for n in leaf]
-        around = F.array(*[F.struct(*[(h + d).alias(g) for h, d, g in zip(home, o, coarse)]) for o in offsets])
-        leaf_near = leaves.select(*by, *leaf, F.inline(around))
-        pt_coarse = remaining.select(
-            *point, *[F.floor(F.col(n) / ratio).alias(g) for n, g in zip(leaf, coarse)]
-        )
-        met = pt_coarse.join(leaf_near, [*by, *coarse])
-        gaps, fars = [], []
-        for x, n in zip(_coords(metric, "lat", "lon"), leaf):
-            lo = F.col(n) * c0 - margin
-            hi = (F.col(n) + 1) * c0 + margin
-            gaps.append(F.greatest(lo - x, F.lit(0.0), x - hi))
-            fars.append(F.greatest(F.abs(x - lo), F.abs(x - hi)))
-        nearest_corner = F.sqrt(sum(g * g for g in gaps))
-        farthest_corner = F.sqrt(sum(f * f for f in fars))
-        bound = F.min("far").over(Window.partitionBy(*point))
-        opened = (
-            met.select(*point, *leaf, nearest_corner.alias("near"), farthest_corner.alias("far"))
-            .withColumn("bound", bound)
-            .where(F.col("near") <= F.col("bound") * (1 + _SLACK))
-            .select(*point, *leaf)
-        )
-        best = _arg_min(opened.join(cand_leaf, [*by, *leaf]), metric, by)
+        around = F.array(*[F.struct(*[(F.col(f"h{g}") + d).alias(g) for d, g in zip(o, coarse)]) for o in offsets])
+        homes = leaves.select(*by, *leaf, *[F.floor(F.col(n) / ratio).alias(g) for n, g in zip(leaf, coarse)])
+
+        def meet(points: DataFrame) -> DataFrame:
+            at = [F.floor(F.floor(F.col(x) / c0) / ratio).alias(f"h{g}") for x, g in zip(own, coarse)]
+            cells = points.select("*", *at).select(*points.columns, F.inline(around))
+            return cells.join(homes, [*by, *coarse]).drop(*coarse)
+
+        def opened(points: DataFrame, bound: str) -> DataFrame:
+            near = meet(points).where(_within(nearest_corner, F.col(bound)))
+            return near.join(cand_leaf, [*by, *leaf])
+
+        bounded = _least(meet(remaining), farthest_corner, "bound", point, dims)
+        nearest = _least(opened(bounded, "bound"), _apart(metric), "best", point, dims)
+        if not final:
+            # Only candidates within ``c`` are sure to be in the cells around.
+            nearest = nearest.where(F.sqrt("best") <= c * (1 - _SLACK))
+        nearest = runtime.cut_lineage(nearest)
+        found.append(_arg_min(opened(nearest, "best").where(_within(_apart(metric), F.col("best"))), metric, by))
         if final:
-            found.append(best)
             break
-        if metric == PLANAR:
-            reach = F.col("distance")
-        else:
-            px, py, pz = unit_vector("lat", "lon")
-            qx, qy, qz = unit_vector("key_lat", "key_lon")
-            reach = F.sqrt((px - qx) ** 2 + (py - qy) ** 2 + (pz - qz) ** 2)
-        exact = runtime.cut_lineage(best.where(reach <= c * (1 - _SLACK)))
-        found.append(exact)
-        remaining = runtime.cut_lineage(remaining.join(exact.select(*point), point, "left_anti"))
+        remaining = runtime.cut_lineage(remaining.join(nearest.select(*point), point, "left_anti"))
         if remaining.isEmpty():
             break
         ratio *= 4

@@ -105,3 +105,13 @@ def test_dense_hot_spot_is_refined(spark, metric):
     assert len(brute) == len(grid)
     for x, y in zip(brute, grid):
         assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], rel=1e-12)
+
+
+def test_all_pairs_are_not_sorted(spark):
+    """A minimum of structs sorts its rows.  Only the nearest candidates may
+    get there, as all pairs of a large table would fill a task's memory."""
+    pts = spark.createDataFrame([(0.0, 0.0), (1.0, 5.0)], "lat double, lon double")
+    cands = spark.createDataFrame([("A", 0.0, 1.0), ("B", 3.0, 1.0)], "key string, clat double, clon double")
+    plan = nearest_neighbours(pts, cands)._jdf.queryExecution().sparkPlan().toString()
+    last, *others = [line for line in plan.splitlines() if "Join" in line]
+    assert "<=" in last and others
