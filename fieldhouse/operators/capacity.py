@@ -8,12 +8,17 @@ over capacity?
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fieldhouse import runtime
 from fieldhouse.operators.dimensions import eligible_events, point
-from fieldhouse.operators.nearest import BRUTE_FORCE_LIMIT, PLANAR, nearest_neighbours
+from fieldhouse.operators.nearest import PLANAR, nearest_neighbours
+
+# Most venues with room that are handed to every task as a list.
+_LISTED_VENUES = 16_384
 
 
 def nearest_event(
@@ -154,6 +159,31 @@ def _venues(events: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_listed(venues: list[Row]):
+    """A function of ``lat, lon`` that gives the nearest of ``venues``, ties by
+    name, with its distance in degrees and its capacity; NULL without a place."""
+    venues = sorted(venues, key=lambda v: v.venue)
+    vlat, vlon = (np.array([v[c] for v in venues], dtype=float) for c in ("vlat", "vlon"))
+    names = np.array([v.venue for v in venues] + [None], dtype=object)
+    caps = np.array([v.cap for v in venues] + [None], dtype=object)
+    block = max(1, 1_000_000 // max(len(venues), 1))
+
+    @F.pandas_udf("dist double, venue string, cap long")
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        best, dist = np.full(len(lat), -1), np.full(len(lat), np.nan)
+        asking = np.flatnonzero(lat.notna() & lon.notna()) if venues else np.empty(0, int)
+        for i in range(0, len(asking), block):
+            rows = asking[i : i + block]
+            dlat = lat.to_numpy(float)[rows, None] - vlat
+            dlon = lon.to_numpy(float)[rows, None] - vlon
+            apart = np.sqrt(dlat * dlat + dlon * dlon)
+            best[rows] = apart.argmin(axis=1)
+            dist[rows] = apart.min(axis=1)
+        return pd.DataFrame({"dist": dist, "venue": names[best], "cap": pd.array(caps[best], dtype="Int64")})
+
+    return nearest
+
+
 def balanced_assignment(
     teams: DataFrame,
     events: DataFrame,
@@ -174,50 +204,73 @@ def balanced_assignment(
     with room is left unplaced (NULL).  Venues of unknown capacity keep their
     teams and take no one else.
 
-    A round costs one nearest-neighbour search for the places of the teams
-    turned away; teams and venues are never multiplied.  The per-venue cut
-    uses ``row_number() <= K`` with a literal ``K`` (the largest capacity),
-    which Spark trims per partition before the shuffle, so a popular venue
-    never gathers all of its teams in one task.  State is stored as a table
-    every round, which keeps planning short however many rounds there are.
+    A round is one pass over the stored teams.  Only the first teams of each
+    venue are ranked, up to the largest capacity.  Spark trims them to that
+    number per partition before the shuffle, so a popular venue never gathers
+    all of its teams in one task.  Where a venue's last place falls says both
+    which teams it turns away and whether it has room.  Up to
+    ``_LISTED_VENUES`` with room are handed to every task, where the teams turned
+    away look through them without a shuffle; more are searched by
+    ``nearest_neighbours``.  Teams are stored as a table every round, which keeps
+    planning short however many rounds there are.
     """
     us = country_teams(teams, country).select(
         F.concat_ws("", F.lit("frc"), F.col("team_number_yearly")).alias("teamid"), "fk_program_seasons", "lat", "lon"
     )
     venues = runtime.stored(_venues(eligible_events(events, country, season, strict)), "venues")
-    # If all venues are few, so are those with room; else each search counts its own.
-    few = runtime.row_count_at_most(venues, BRUTE_FORCE_LIMIT) or None
-
-    def nearest(places: DataFrame, among: DataFrame) -> DataFrame:
-        cands = among.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
-        return nearest_neighbours(places, cands, PLANAR, candidates_small=few).select(
-            "lat", "lon", F.col("key").alias("venue"), F.col("distance").alias("dist")
-        )
 
-    # Rows are numbered, as a team may be listed twice; once stored, the numbers stay.
-    base = runtime.stored(
-        _join_places(us, nearest(us, venues)).withColumn("row", F.monotonically_increasing_id()), "first-venues"
+    def dealt(rows: DataFrame) -> DataFrame:
+        """The rows are few bytes but much work, so all cores get their share."""
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "row")
+
+    def sent(rows: DataFrame, among: DataFrame, name: str) -> DataFrame:
+        """Stored rows whose ``at`` is the nearest venue ``among`` those given where ``turned`` holds."""
+        listed = among.select("venue", "vlat", "vlon", "cap").limit(_LISTED_VENUES + 1).collect()
+        if len(listed) <= _LISTED_VENUES:
+            place = [F.when(F.col("turned"), F.col(c)) for c in ("lat", "lon")]
+            asked = rows.withColumn("ask", _nearest_listed(listed)(*place))
+        else:
+            rows = runtime.stored(rows, "judged")
+            cands = among.select(F.col("venue").alias("key"), F.col("vlat").alias("clat"), F.col("vlon").alias("clon"))
+            found = nearest_neighbours(rows.where("turned"), cands, PLANAR).withColumnRenamed("key", "venue")
+            found = found.join(venues.select("venue", "cap"), "venue")
+            found = found.select("lat", "lon", F.struct(F.col("distance").alias("dist"), "venue", "cap").alias("ask"))
+            asked = dealt(_join_places(rows.where("turned"), found).unionByName(rows.where("NOT turned"), allowMissingColumns=True))
+        at = F.when(~F.col("turned"), F.col("at")).when(F.col("ask.venue").isNotNull(), F.col("ask"))
+        return runtime.stored(asked.withColumn("at", at).drop("turned", "ask"), name)
+
+    # Rows are numbered in the order in which equally near teams are kept.  A
+    # team may be listed twice; once stored, the numbers stay.
+    numbered = runtime.stored(
+        us.orderBy("teamid", "fk_program_seasons", "lat", "lon").withColumn("row", F.monotonically_increasing_id()), "teams"
     )
-    assign = base.where(F.col("venue").isNotNull())
-    w = Window.partitionBy("venue").orderBy("dist", "teamid", "fk_program_seasons", "lat", "lon", "row")
+    nowhere = F.lit(None).cast("struct<dist: double, venue: string, cap: bigint>")
+    base = sent(dealt(numbered).withColumns({"at": nowhere, "turned": F.lit(True)}), venues, "first-venues")
+    most = venues.agg(F.max("cap")).first()[0] or 0
+    w = Window.partitionBy("at.venue").orderBy("at.dist", "row")
+    assign = base.select("row", "lat", "lon", "at")
     while True:
-        load = assign.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
-        held = runtime.stored(
-            venues.where(F.col("cap").isNotNull()).join(load, "venue", "left").withColumn("n", F.coalesce("n", F.lit(0))), "held"
+        # A full venue has a team in its last place, an overfull one also a team after it.
+        last = runtime.stored(
+            assign.where(F.col("at.cap").isNotNull())
+            .select("row", "at", F.row_number().over(w).alias("rn"))
+            .where(F.col("rn") <= int(most) + 1)
+            .select("at.*", "row", (F.col("rn") - F.col("at.cap")).alias("past"))
+            .where(F.col("past").isin(0, 1)),
+            "last-places",
         )
-        over = held.where(F.col("n") > F.col("cap")).select("venue", "cap")
-        k = over.agg(F.max("cap")).first()[0]
-        if k is None:
+        over = last.where("past = 1").select(F.col("venue").alias("over"), F.struct("dist", "row").alias("cut"))
+        if over.isEmpty():
             break
-        crowded = assign.join(over, "venue")
-        kept = crowded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= int(k)).where(F.col("rn") <= F.col("cap"))
-        turned = runtime.stored(crowded.join(kept.select("row"), "row", "left_anti").drop("venue", "cap", "dist"), "turned")
-        asks = turned.join(nearest(turned, held.where(F.col("n") < F.col("cap"))), ["lat", "lon"])
-        assign = runtime.stored(assign.join(turned.select("row"), "row", "left_anti").unionByName(asks), "assigned")
+        judged = assign.join(F.broadcast(over), F.col("at.venue") == F.col("over"), "left").select(
+            *assign.columns, F.coalesce(F.struct("at.dist", "row") >= F.col("cut"), F.lit(False)).alias("turned")
+        )
+        room = venues.where(F.col("cap") > 0).join(last.select("venue"), "venue", "left_anti")
+        assign = sent(judged, room, "assigned")
     named = venues.select("venue", "code")
     return (
-        base.withColumnsRenamed({"venue": "first_venue", "dist": "first_distance"})
-        .join(assign.select("row", "venue", "dist"), "row", "left")
+        base.select("row", "teamid", "fk_program_seasons", F.col("at.venue").alias("first_venue"), F.col("at.dist").alias("first_distance"))
+        .join(assign.select("row", "at.venue", "at.dist"), "row", "left")
         .join(named.withColumnRenamed("venue", "first_venue").withColumnRenamed("code", "nearest_code"), "first_venue", "left")
         .join(named, "venue", "left")
         .select(

@@ -6,6 +6,7 @@ import math
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldhouse.operators import capacity as C
@@ -80,8 +81,11 @@ def _by_hand(teams, venues):
         at |= {i: nearest(teams[i][1], room) for i in turned}
 
 
-def test_equals_plain_rounds(spark):
-    """Venues are too few for all teams, and a third of the rows are repeated."""
+@pytest.mark.parametrize("listed", [C._LISTED_VENUES, 0])
+def test_equals_plain_rounds(spark, monkeypatch, listed):
+    """Venues are too few for all teams, and a third of the rows are repeated.
+    Few venues are looked through in the tasks, many by the nearest search."""
+    monkeypatch.setattr(C, "_LISTED_VENUES", listed)
     rng = random.Random(3)
     venues = [(f"V{i:02}", rng.randrange(0, 160) / 2, rng.choice([None, 0, 1, 2, 4, 9])) for i in range(20)]
     venues = list({x: (name, x, cap) for name, x, cap in venues}.values())
@@ -118,7 +122,10 @@ def test_many_rounds(spark):
         "team_number_yearly string, fk_program_seasons string, countrycode string, lat double, lon double",
     )
     began = time.monotonic()
+    spark.sparkContext.setJobGroup("many-rounds", "balanced assignment of 14 rounds")
     got = [(r.teamid, r.event_code, r.distance) for r in C.balanced_assignment(rows, events).collect()]
+    # Small rounds take as long as their jobs are many.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-rounds")) < 14 * 12
     assert sorted(got) == sorted(_by_hand(teams, venues))
     assert len({v for _, v, _ in got}) == 15
     assert time.monotonic() - began < 150
