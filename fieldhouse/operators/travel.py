@@ -29,6 +29,9 @@ from fieldhouse.operators.nearest import (
     pairs_within,
 )
 
+# Blocks into which events are dealt when every team is priced to every event.
+_EVENT_BLOCKS = 16
+
 
 def _airport_candidates(airports: DataFrame, fares: DataFrame) -> DataFrame:
     return served_airports(airports, fares).select(
@@ -105,34 +108,36 @@ def route_fares(fares: DataFrame) -> DataFrame:
     )
 
 
-def _airport_pair_fares(
-    team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool | None = None
-) -> DataFrame:
-    """Mean fare for every (team airport, event airport) pair in use.
-
-    Fares are first cut to the origins and destinations in use (semi joins
-    against small distinct code lists), then averaged per pair.  Each code
-    appears once, with one location, even if two active records share it.
-    """
+def _airport_places(df: DataFrame, name: str, lat: str, lon: str) -> DataFrame:
+    """The airports in use, each code once with one location, even if two
+    active records share it."""
+    return (
+        df.where(F.col("airport").isNotNull())
+        .groupBy(F.col("airport").alias(name))
+        .agg(F.min(F.struct("airport_lat", "airport_lon")).alias("p"))
+        .select(name, F.col("p.airport_lat").alias(lat), F.col("p.airport_lon").alias(lon))
+    )
 
-    def codes(df: DataFrame, name: str, lat: str, lon: str) -> DataFrame:
-        return (
-            df.where(F.col("airport").isNotNull())
-            .groupBy(F.col("airport").alias(name))
-            .agg(F.min(F.struct("airport_lat", "airport_lon")).alias("p"))
-            .select(name, F.col("p.airport_lat").alias(lat), F.col("p.airport_lon").alias(lon))
-        )
 
-    origins = codes(team_air, "origin", "o_lat", "o_lon")
-    dests = codes(event_air, "dest", "d_lat", "d_lon")
-    used = (
+def _used_fares(origins: DataFrame, dests: DataFrame, fares: DataFrame) -> DataFrame:
+    """Mean fare per route between the origins and destinations in use.
+    Fares are first cut to these (semi joins against small distinct code lists)."""
+    return (
         fares.join(origins.select("origin"), "origin", "left_semi")
         .join(dests.select("dest"), "dest", "left_semi")
         .where(F.col("mktfare").isNotNull())
         .groupBy("origin", "dest")
         .agg(F.avg("mktfare").alias("avg_fare"))
     )
-    return pair_table(origins, dests, right_small=small).join(used, ["origin", "dest"], "left")
+
+
+def _airport_pair_fares(
+    team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool | None = None
+) -> DataFrame:
+    """Mean fare for every (team airport, event airport) pair in use."""
+    origins = _airport_places(team_air, "origin", "o_lat", "o_lon")
+    dests = _airport_places(event_air, "dest", "d_lat", "d_lon")
+    return pair_table(origins, dests, right_small=small).join(_used_fares(origins, dests, fares), ["origin", "dest"], "left")
 
 
 def team_event_flight_costs(
@@ -141,18 +146,33 @@ def team_event_flight_costs(
     """Mean fare for every team number and competition event code that both
     have a nearest served airport; NULL where the route has no fare.
 
-    Route means and events are looked up, so the many rows that a hub
-    airport gives stay with the teams they come from."""
-    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
-    pairs = runtime.lookup_side(_airport_pair_fares(team_air, event_air, fares, small))
-    t = team_air.where("airport IS NOT NULL").select(
-        F.col("team_number_yearly").alias("team"), F.col("airport").alias("origin")
-    )
-    e = runtime.lookup_side(event_air.where("airport IS NOT NULL").select("event_code", F.col("airport").alias("dest")))
+    Only routes with fares are joined, never all pairs of airports.  Events
+    are dealt into blocks by airport.  A team meets the fares of its airport
+    block by block, so the many rows that a hub airport gives are spread, and
+    then looks up each event of the block."""
+    team_air, event_air, _ = nearest_airports(teams, events, airports, fares)
+    team_air, event_air = (runtime.cut_lineage(a.where("airport IS NOT NULL")) for a in (team_air, event_air))
+    origins = _airport_places(team_air, "origin", "o_lat", "o_lon")
+    dests = _airport_places(event_air, "dest", "d_lat", "d_lon")
+    block = F.pmod(F.hash("dest"), F.lit(_EVENT_BLOCKS)).alias("block")
+    routes = (
+        _used_fares(origins, dests, fares)
+        .groupBy("origin", block)
+        .agg(F.map_from_entries(F.collect_list(F.struct("dest", "avg_fare"))).alias("fares"))
+    )
+    t = (
+        team_air.select(F.col("team_number_yearly").alias("team"), F.col("airport").alias("origin"))
+        .join(runtime.lookup_side(origins), "origin")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(_EVENT_BLOCKS - 1))).alias("block"))
+        .repartition(teams.sparkSession.sparkContext.defaultParallelism * 4, "team", "block")
+    )
+    e = event_air.select("event_code", F.col("airport").alias("dest")).join(dests, "dest").select("*", block)
     return (
-        t.join(pairs, "origin")
-        .join(e, "dest")
-        .select("team", "event_code", "origin", "dest", "avg_fare", "o_lat", "o_lon", "d_lat", "d_lon")
+        t.join(runtime.lookup_side(routes), ["origin", "block"], "left")
+        .join(runtime.lookup_side(e), "block")
+        .select(
+            "team", "event_code", "origin", "dest", F.col("fares")[F.col("dest")].alias("avg_fare"), "o_lat", "o_lon", "d_lat", "d_lon"
+        )
     )
 
 

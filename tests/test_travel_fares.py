@@ -1,6 +1,7 @@
 import pytest
 
 from compare import assert_matches_sql
+from fieldhouse.operators import travel as T
 from fieldhouse.plans import fares as FP
 from fieldhouse.plans import travel as TP
 
@@ -36,6 +37,20 @@ def test_matches_sql(spark, tables, job, sql):
     assert_matches_sql(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (TP.team_event_flight_costs, TP.TEAM_EVENT_FLIGHT_COSTS_SQL),
+    (TP.flight_cost_with_estimate, TP.FLIGHT_COST_WITH_ESTIMATE_SQL),
+])
+def test_costs_need_no_airport_pairs(spark, data_root, monkeypatch, job, sql):
+    """Airports grow with the tables, so their pairs would outgrow the fares."""
+    def no_pairs(*args, **kwargs):
+        raise AssertionError("all pairs of airports are built")
+
+    monkeypatch.setattr(T, "pair_table", no_pairs)
+    root = f"{data_root}/sf0.001"
+    assert_matches_sql(job(spark, root), root, sql)
+
+
 def test_fare_outliers(spark, tables):
     got = FP.route_fare_outliers(spark, tables).collect()
     import duckdb
