@@ -6,9 +6,9 @@ version) and is the origin of at least one fare.  Distances are haversine
 miles; ties go to the smaller airport code.  A flight's cost is the
 unweighted mean of the non-NULL market fares from origin to destination.
 
-Everything that would be a team-by-event product is computed per airport
-pair instead: fares depend only on the two airports, and the number of
-served airports is bounded by the airport dimension, not by the data.
+Everything that would be a team-by-event product is computed per route
+instead: fares depend only on the two airports, and only routes with fares are
+joined, which are never more than the fares.
 """
 
 from __future__ import annotations
@@ -119,25 +119,32 @@ def _airport_places(df: DataFrame, name: str, lat: str, lon: str) -> DataFrame:
     )
 
 
-def _used_fares(origins: DataFrame, dests: DataFrame, fares: DataFrame) -> DataFrame:
+def _used_fares(origins: DataFrame, dests: DataFrame, fares: DataFrame, small: bool) -> DataFrame:
     """Mean fare per route between the origins and destinations in use.
-    Fares are first cut to these (semi joins against small distinct code lists)."""
+
+    Fares are first cut to these by semi joins.  ``small`` says that the codes
+    are few enough to be broadcast, so that fares are averaged where they lie
+    and a hub airport's do not meet in one task.  Routes without fares are
+    left out: all pairs of airports would grow with the square of the tables."""
+    origins, dests = origins.select("origin").distinct(), dests.select("dest").distinct()
+    if small:
+        origins, dests = F.broadcast(origins), F.broadcast(dests)
     return (
-        fares.join(origins.select("origin"), "origin", "left_semi")
-        .join(dests.select("dest"), "dest", "left_semi")
-        .where(F.col("mktfare").isNotNull())
+        fares.where(F.col("mktfare").isNotNull())
+        .join(origins, "origin", "left_semi")
+        .join(dests, "dest", "left_semi")
         .groupBy("origin", "dest")
         .agg(F.avg("mktfare").alias("avg_fare"))
     )
 
 
 def _airport_pair_fares(
-    team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool | None = None
+    team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool
 ) -> DataFrame:
     """Mean fare for every (team airport, event airport) pair in use."""
     origins = _airport_places(team_air, "origin", "o_lat", "o_lon")
     dests = _airport_places(event_air, "dest", "d_lat", "d_lon")
-    return pair_table(origins, dests, right_small=small).join(_used_fares(origins, dests, fares), ["origin", "dest"], "left")
+    return pair_table(origins, dests, right_small=small).join(_used_fares(origins, dests, fares, small), ["origin", "dest"], "left")
 
 
 def team_event_flight_costs(
@@ -150,13 +157,13 @@ def team_event_flight_costs(
     are dealt into blocks by airport.  A team meets the fares of its airport
     block by block, so the many rows that a hub airport gives are spread, and
     then looks up each event of the block."""
-    team_air, event_air, _ = nearest_airports(teams, events, airports, fares)
+    team_air, event_air, small = nearest_airports(teams, events, airports, fares)
     team_air, event_air = (runtime.cut_lineage(a.where("airport IS NOT NULL")) for a in (team_air, event_air))
     origins = _airport_places(team_air, "origin", "o_lat", "o_lon")
     dests = _airport_places(event_air, "dest", "d_lat", "d_lon")
     block = F.pmod(F.hash("dest"), F.lit(_EVENT_BLOCKS)).alias("block")
     routes = (
-        _used_fares(origins, dests, fares)
+        _used_fares(origins, dests, fares, small)
         .groupBy("origin", block)
         .agg(F.map_from_entries(F.collect_list(F.struct("dest", "avg_fare"))).alias("fares"))
     )
@@ -306,11 +313,12 @@ def flight_costs(
     airport or a fare keep a NULL fare.  Gives ``team, event_code, origin,
     dest, avg_fare``."""
     team_air, event_air, small = nearest_airports(teams, events, airports, fares)
-    pair_fares = _airport_pair_fares(team_air, event_air, fares, small).select("origin", "dest", "avg_fare")
+    team_air = team_air.select("team_number_yearly", F.col("airport").alias("origin"))
+    event_air = event_air.select("event_code", F.col("airport").alias("dest"))
     return (
-        pairs.join(team_air.select("team_number_yearly", F.col("airport").alias("origin")), "team_number_yearly", "left")
-        .join(event_air.select("event_code", F.col("airport").alias("dest")), "event_code", "left")
-        .join(pair_fares, ["origin", "dest"], "left")
+        pairs.join(team_air, "team_number_yearly", "left")
+        .join(event_air, "event_code", "left")
+        .join(_used_fares(team_air, event_air, fares, small), ["origin", "dest"], "left")
         .select(F.col("team_number_yearly").alias("team"), "event_code", "origin", "dest", "avg_fare")
     )
 
