@@ -138,15 +138,6 @@ def _used_fares(origins: DataFrame, dests: DataFrame, fares: DataFrame, small: b
     )
 
 
-def _airport_pair_fares(
-    team_air: DataFrame, event_air: DataFrame, fares: DataFrame, small: bool
-) -> DataFrame:
-    """Mean fare for every (team airport, event airport) pair in use."""
-    origins = _airport_places(team_air, "origin", "o_lat", "o_lon")
-    dests = _airport_places(event_air, "dest", "d_lat", "d_lon")
-    return pair_table(origins, dests, right_small=small).join(_used_fares(origins, dests, fares, small), ["origin", "dest"], "left")
-
-
 def team_event_flight_costs(
     teams: DataFrame, events: DataFrame, airports: DataFrame, fares: DataFrame
 ) -> DataFrame:
@@ -236,22 +227,24 @@ def cheapest_event_per_team(
     fare, ties by event code, and how many events have a fare.
 
     The choice depends only on the team's airport, so it is made once per
-    origin airport and then handed to that airport's teams.
+    origin airport and then handed to that airport's teams.  Events at one
+    airport cost the same, so only their first code and their number count.
     """
     team_air, event_air, small = nearest_airports(teams, events, airports, fares)
-    pairs = _airport_pair_fares(team_air, event_air, fares, small).where("avg_fare IS NOT NULL")
-    e = event_air.where("airport IS NOT NULL").select("event_code", F.col("airport").alias("dest"))
-    per_origin = (
-        pairs.join(e, "dest")
-        .groupBy("origin")
-        .agg(
-            F.min(F.struct("avg_fare", "event_code")).alias("b"),
-            F.count(F.lit(1)).alias("options"),
-        )
-    )
     t = team_air.where("airport IS NOT NULL").select(
         F.col("team_number_yearly").alias("team"), F.col("airport").alias("origin")
     )
+    e = (
+        event_air.where("airport IS NOT NULL")
+        .groupBy(F.col("airport").alias("dest"))
+        .agg(F.min("event_code").alias("event_code"), F.count(F.lit(1)).alias("events"))
+    )
+    per_origin = (
+        _used_fares(t, e, fares, small)
+        .join(e, "dest")
+        .groupBy("origin")
+        .agg(F.min(F.struct("avg_fare", "event_code")).alias("b"), F.sum("events").alias("options"))
+    )
     return t.join(per_origin, "origin").select(
         "team", F.col("b.event_code").alias("event_code"), F.col("b.avg_fare").alias("avg_fare"), "options"
     )

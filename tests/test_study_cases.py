@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fieldhouse.operators import capacity as C
 from fieldhouse.operators import travel as T
 
@@ -78,7 +80,6 @@ def _travel(spark):
         AIRPORTS,
     )
     from fieldhouse.schemas import AIRPORTS as FULL, column_names
-    from pyspark.sql import functions as F
 
     airports = airports.select(
         *[F.col(c) if c in airports.columns else F.lit(None).cast("string").alias(c) for c in column_names(FULL)]
@@ -115,3 +116,10 @@ def test_flight_costs(spark):
     one = T.flight_cost("T", "EV1", teams, events, airports, fares).collect()
     assert [(r.origin, r.dest, r.avg_fare) for r in one] == [("AAA", "BBB", 200.0)]
     assert T.flight_cost("T", "EV2", teams, events, airports, fares).count() == 0
+
+
+def test_events_at_one_airport_are_all_options(spark):
+    teams, events, airports, fares = _travel(spark)
+    twin = events.where("event_code = 'EV1'").withColumn("event_code", F.lit("EV0"))
+    got = T.cheapest_event_per_team(teams, events.unionByName(twin), airports, fares).collect()
+    assert [tuple(r) for r in got] == [("T", "EV0", 200.0, 2)]
