@@ -188,6 +188,23 @@ def _sphere_cells(c: float, lat: str, lon: str) -> list[Column]:
     return [F.floor(v / c) for v in unit_vector(lat, lon)]
 
 
+def _cells_around(rows: DataFrame, home: Sequence[str], cell: Sequence[str]) -> DataFrame:
+    """Every row once for each cell next to its ``home``, and for that one,
+    whose numbers then stand in ``cell`` instead.
+
+    The steps to these cells are one constant.  Written out as expressions of
+    the row they would make a method so long that Java leaves it uncompiled.
+    """
+    kept = [c for c in rows.columns if c not in home]
+    steps = F.array(*[
+        F.struct(*[F.lit(d).alias(f"step{i}") for i, d in enumerate(step)])
+        for step in itertools.product((-1, 0, 1), repeat=len(cell))
+    ])
+    return rows.select("*", F.inline(steps)).select(
+        *kept, *[(F.col(h) + F.col(f"step{i}")).alias(g) for i, (h, g) in enumerate(zip(home, cell))]
+    )
+
+
 def _start_cell(cands: DataFrame, metric: str) -> float:
     """A cell side that puts a few candidates in each occupied cell."""
     if metric == PLANAR:
@@ -250,7 +267,7 @@ def _grid_nearest(
     leaf = [f"l{i}" for i in range(dims)]
     coarse = [f"g{i}" for i in range(dims)]
     own = [f"p{i}" for i in range(dims)]
-    offsets = list(itertools.product((-1, 0, 1), repeat=dims))
+    home = [f"h{i}" for i in range(dims)]
 
     point = [*by, "lat", "lon"]
     c0 = _fitting_cell(cands, metric, min(_start_cell(cands, metric), whole), cell_occupancy, by)
@@ -280,13 +297,11 @@ def _grid_nearest(
     while True:
         c = c0 * ratio
         final = c >= whole
-        around = F.array(*[F.struct(*[(F.col(f"h{g}") + d).alias(g) for d, g in zip(o, coarse)]) for o in offsets])
         homes = leaves.select(*by, *leaf, *[F.floor(F.col(n) / ratio).alias(g) for n, g in zip(leaf, coarse)])
 
         def meet(points: DataFrame) -> DataFrame:
-            at = [F.floor(F.floor(F.col(x) / c0) / ratio).alias(f"h{g}") for x, g in zip(own, coarse)]
-            cells = points.select("*", *at).select(*points.columns, F.inline(around))
-            return cells.join(homes, [*by, *coarse]).drop(*coarse)
+            at = [F.floor(F.floor(F.col(x) / c0) / ratio).alias(h) for x, h in zip(own, home)]
+            return _cells_around(points.select("*", *at), home, coarse).join(homes, [*by, *coarse]).drop(*coarse)
 
         def opened(points: DataFrame, bound: str) -> DataFrame:
             near = meet(points).where(_within(nearest_corner, F.col(bound)))
@@ -328,17 +343,14 @@ def pairs_within(points: DataFrame, candidates: DataFrame, miles: float) -> Data
     """
     reach = 2.0 * math.sin(min(max(miles, 0.0) / EARTH_DIAMETER_MILES, math.pi / 2))
     c = max(reach * (1 + 1e-6), _LEAST_CELL)
-    cell = ["g0", "g1", "g2"]
-    around = F.array(*[
-        F.struct(*[(v + d).alias(g) for v, d, g in zip(_sphere_cells(c, "clat", "clon"), (i, j, k), cell)])
-        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)
-    ])
-    near = (
+    home, cell = ["h0", "h1", "h2"], ["g0", "g1", "g2"]
+    placed = (
         candidates.select("key", "clat", "clon")
         .where(F.col("clat").isNotNull() & F.col("clon").isNotNull())
         .distinct()
-        .select("key", "clat", "clon", F.inline(around))
+        .select("*", *[v.alias(h) for v, h in zip(_sphere_cells(c, "clat", "clon"), home)])
     )
+    near = _cells_around(placed, home, cell)
     at = [v.alias(g) for v, g in zip(_sphere_cells(c, "lat", "lon"), cell)]
     return (
         _located_points(points)
@@ -359,25 +371,23 @@ def pairs_closer(points: DataFrame, candidates: DataFrame) -> DataFrame:
     grid's 27 cells around it.  A point with a short reach is thus never
     compared with candidates far beyond it.
     """
-    cell = ["g0", "g1", "g2"]
+    home, cell = ["h0", "h1", "h2"], ["g0", "g1", "g2"]
     widest = math.ceil(math.log(EARTH_DIAMETER_MILES * math.pi / 2, 4))
     grids = range(widest + 1)
     # The straight line on the unit sphere under 4 ** g miles.
     sides = [2.0 * math.sin(min(4.0**g / EARTH_DIAMETER_MILES, math.pi / 2)) * (1 + 1e-6) for g in grids]
 
-    def cells(lat: str, lon: str, grid: int, shift: tuple[int, ...]) -> Column:
-        at = _sphere_cells(sides[grid], lat, lon)
-        return F.struct(F.lit(grid).alias("grid"), *[(v + d).alias(g) for v, d, g in zip(at, shift, cell)])
+    def cells(grid: int) -> Column:
+        return F.struct(F.lit(grid).alias("grid"), *[F.floor(F.col(f"q{i}") / sides[grid]).alias(g) for i, g in enumerate(cell)])
 
     own = F.greatest(F.lit(0), F.ceil(F.log(4.0, F.greatest("reach", F.lit(1.0)))).cast("int"))
-    side = F.element_at(F.array(*[F.lit(s) for s in sides]), F.least(own, F.lit(widest)) + 1)
-    at = [F.floor(v / side) for v in unit_vector("lat", "lon")]
-    around = F.array(*[
-        F.struct(*[(v + d).alias(g) for v, d, g in zip(at, shift, cell)])
-        for shift in itertools.product((-1, 0, 1), repeat=3)
-    ])
-    near = points.where(F.col("reach") > 0).select("*", F.least(own, F.lit(widest)).alias("grid"), F.inline(around))
-    placed = candidates.select("*", F.inline(F.array(*[cells("clat", "clon", g, (0, 0, 0)) for g in grids])))
+    side = F.element_at(F.array(*[F.lit(s) for s in sides]), F.col("grid") + 1)
+    at = [F.floor(F.col(f"p{i}") / side).alias(h) for i, h in enumerate(home)]
+    reaching = points.where(F.col("reach") > 0).withColumn("grid", F.least(own, F.lit(widest)))
+    near = _cells_around(_with_coords(reaching, HAVERSINE, "lat", "lon", "p").select(*reaching.columns, *at), home, cell)
+    placed = _with_coords(candidates, HAVERSINE, "clat", "clon", "q").select(
+        *candidates.columns, F.inline(F.array(*[cells(g) for g in grids]))
+    )
     return (
         near.join(placed, ["grid", *cell])
         .drop("grid", *cell)

@@ -130,3 +130,14 @@ def test_pairs_closer_equal_all_pairs(spark):
     )
     expected = [(*p, *c, miles(p[:2], c)) for p in points for c in cands if miles(p[:2], c) < p[2]]
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_search_for_closer_places_is_compiled(spark):
+    """Where code cannot be compiled, Spark goes on with slow, interpreted expressions."""
+    points = spark.createDataFrame([(40.0, -75.0, 90.0)], "lat double, lon double, reach double")
+    cands = spark.createDataFrame([(40.5, -75.0), (44.0, -75.0)], "clat double, clon double")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert [r.clat for r in pairs_closer(points, cands).collect()] == [40.5]
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
